@@ -1,0 +1,23 @@
+"""Join helpers that broadcast a side only after checking its size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A dimension side of up to this many rows is shipped to every task; above it the join
+# is left to the sort-merge path, where AQE splits skewed keys.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "inner",
+                   row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join a large fact table to a dimension table.
+
+    The dimension is counted first (a metadata-cheap scan for Parquet catalogs). Within
+    ``row_limit`` rows it is broadcast, which keeps a hot fact key out of any single
+    shuffle partition; beyond it the plan falls back to a shuffle join.
+    """
+    if dim.count() <= row_limit:
+        dim = F.broadcast(dim)
+    return fact.join(dim, on, how)
