@@ -70,13 +70,17 @@ def hasher(numeric: list[str], categorical: list[str], size: int = 1 << 18,
                          numFeatures=size, outputCol=out)
 
 
+_VECTOR_FIELDS = "v struct<type:int,size:int,indices:array<int>,values:array<double>>"
+
+
 def sparse_parts(df: DataFrame, vector_col: str) -> DataFrame:
-    """Split a sparse vector column into sorted ``indices`` and ``values`` arrays."""
-    arr = vector_to_array(vector_col)
-    slots = F.filter(F.transform(arr, lambda v, i: F.struct(i.alias("i"), v.alias("v"))),
-                     lambda e: e["v"] != 0)
-    return df.withColumns({"indices": F.transform(slots, lambda e: e["i"]),
-                           "values": F.transform(slots, lambda e: e["v"])})
+    """Split a vector column into ``indices`` (ascending) and ``values`` arrays of its
+    stored entries without densifying it: the vector's JSON form carries its sparse
+    layout, which ``from_json`` reads back inside the JVM."""
+    parsed = F.from_json(F.to_json(F.struct(F.col(vector_col).alias("v"))), _VECTOR_FIELDS)["v"]
+    dense_idx = F.sequence(F.lit(0), F.size(parsed["values"]) - 1)
+    indices = F.when(parsed["type"] == 0, parsed["indices"]).otherwise(dense_idx)
+    return df.withColumns({"indices": indices, "values": parsed["values"]})
 
 
 def dummy_columns(df: DataFrame, col: str, prefix: str | None = None,

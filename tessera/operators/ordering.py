@@ -64,3 +64,10 @@ def exact_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     total = df.agg(F.count(F.lit(1))).scalar()
     return ranked.where(F.col("_rank") <= F.floor(total * F.lit(float(fraction)))) \
         .drop("_rank")
+
+
+def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """Keep each row with probability ``fraction`` by a seeded hash of its values, so
+    identical rows share their fate and the sample never depends on partitioning."""
+    from tessera.functions.keys import unit_interval
+    return df.where(unit_interval(row_hash(seed, df.columns)) < float(fraction))

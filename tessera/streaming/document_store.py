@@ -1,0 +1,113 @@
+"""A keyed document store on Parquet: one current document per key, newest write wins.
+
+Parquet has no upsert, and a job must not overwrite the files it is reading. Documents
+are therefore spread over a fixed number of key-hash buckets, and every write adds a new
+*version* of only the buckets it touches:
+
+    root/bucket=<b>/version=<v>/part-*.parquet     documents
+    root/_commits/version=<v>/                     one row per committed bucket version
+
+A version becomes visible only after its commit rows are written, so a failed or
+half-finished write is never read. ``reset`` commits an empty generation: later reads
+ignore everything committed before it. Readers pick, per bucket, the newest committed
+version, which Spark turns into partition pruning over the bucket/version folders.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tessera.session import ensure_checkpoint_dir
+
+COMMIT_SCHEMA = "version long, bucket int, reset boolean"
+
+
+class DocumentStore:
+    def __init__(self, spark: SparkSession, root: str, key: str = "uuid", buckets: int = 64):
+        self.spark, self.root, self.key, self.buckets = spark, root.rstrip("/"), key, buckets
+        ensure_checkpoint_dir(spark)
+
+    # -- commit log ------------------------------------------------------------------
+
+    def _commits(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/_commits")
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return None
+            raise
+
+    def _state(self) -> tuple[int, int, list[tuple[int, int]]]:
+        """(last version, last reset version, [(bucket, version)] visible now).
+
+        The commit log has one row per committed bucket version, a small table."""
+        commits = self._commits()
+        if commits is None:
+            return 0, 0, []
+        rows = commits.collect()
+        if not rows:
+            return 0, 0, []
+        last = max(r.version for r in rows)
+        reset = max([r.version for r in rows if r.reset] or [0])
+        newest: dict[int, int] = {}
+        for r in rows:
+            if r.version >= reset and r.bucket is not None and not r.reset:
+                newest[r.bucket] = max(newest.get(r.bucket, 0), r.version)
+        return last, reset, sorted(newest.items())
+
+    def _commit(self, version: int, buckets: list[int], reset: bool = False) -> None:
+        rows = [(version, b, reset) for b in buckets] or [(version, None, reset)]
+        (self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write
+         .mode("errorifexists").parquet(f"{self.root}/_commits/version={version}"))
+
+    # -- public API ------------------------------------------------------------------
+
+    def bucket_of(self):
+        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
+
+    def reset(self) -> None:
+        """Empty the store: later reads see only what is written after this call."""
+        last, _, _ = self._state()
+        self._commit(last + 1, [], reset=True)
+
+    def read(self, schema: str | None = None) -> DataFrame:
+        """The current document of every key."""
+        _, _, visible = self._state()
+        if not visible:
+            if schema is None:
+                raise ValueError("the store is empty; pass a schema to read it")
+            return self.spark.createDataFrame([], schema)
+        pick = self.spark.createDataFrame(visible, "bucket int, version long")
+        data = self.spark.read.parquet(self.root)
+        return data.join(F.broadcast(pick), ["bucket", "version"]).drop("bucket", "version")
+
+    def upsert(self, docs: DataFrame, newest_first: list | None = None) -> int:
+        """Store ``docs``; a key already present is replaced. Within ``docs`` one row per key
+        is kept: the first by ``newest_first`` (default: any). Returns the new version."""
+        last, _, visible = self._state()
+        version = last + 1
+        if newest_first:
+            rank = F.row_number().over(Window.partitionBy(self.key).orderBy(*newest_first))
+            docs = docs.withColumn("_r", rank).where("_r = 1").drop("_r")
+        else:
+            docs = docs.dropDuplicates([self.key])
+        incoming = docs.withColumn("bucket", self.bucket_of()).checkpoint()
+        touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]
+        if not touched:
+            return last
+        current = dict(visible)
+        keep = [(b, current[b]) for b in touched if b in current]
+        merged = incoming
+        if keep:
+            pick = self.spark.createDataFrame(keep, "bucket int, version long")
+            old = (self.spark.read.parquet(self.root)
+                   .join(F.broadcast(pick), ["bucket", "version"]).drop("version"))
+            survivors = old.join(incoming.select(self.key, "bucket"), [self.key, "bucket"],
+                                 "left_anti")
+            merged = incoming.unionByName(survivors.select(*incoming.columns))
+        (merged.withColumn("version", F.lit(version).cast("long"))
+         .repartition("bucket").write.mode("append")
+         .partitionBy("bucket", "version").parquet(self.root))
+        self._commit(version, touched)
+        return version
