@@ -134,35 +134,55 @@ def label_density(df: DataFrame, cols: list[str], label: str, points: int = 1000
                        .alias("density"))
 
 
-def _pair_stats(a: str, b: str):
-    ok = (F.col(a).isNotNull() & ~F.isnan(a) & F.col(b).isNotNull() & ~F.isnan(b))
-    xa, xb = F.when(ok, F.col(a)), F.when(ok, F.col(b))
-    cov = F.covar_samp(xa, xb)
-    return F.try_divide(cov, F.stddev_samp(xa) * F.stddev_samp(xb)), F.stddev_samp(xa)
+def _sql_str(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _ident(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _pair_correlations(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+    """(a, b, r) for the given column pairs in one pass.
+
+    Each row is exploded into one (a, b, x, y) entry per pair where both values are
+    present and not NaN; grouping by the pair then needs one partial aggregate per pair
+    in each task, whatever the number of rows. r is null for a constant side or fewer
+    than two rows, and exactly 1 on the diagonal of a varying column.
+    """
+    cols = sorted({c for p in pairs for c in p})
+    typed = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    # One SQL expression for all pairs: building hundreds of Column objects one by one
+    # costs a driver round trip each.
+    entries = F.expr("array(" + ", ".join(
+        f"named_struct('a', {_sql_str(a)}, 'b', {_sql_str(b)}, 'x', {_ident(a)}, 'y', {_ident(b)})"
+        for a, b in pairs) + ")")
+    cells = typed.select(F.explode(entries).alias("e")).select("e.*")
+    usable = cells.where(F.col("x").isNotNull() & ~F.isnan("x")
+                         & F.col("y").isNotNull() & ~F.isnan("y"))
+    stats = usable.groupBy("a", "b").agg(F.covar_samp("x", "y").alias("cov"),
+                                        F.stddev_samp("x").alias("sx"),
+                                        F.stddev_samp("y").alias("sy"))
+    r = F.when(F.col("a") == F.col("b"), F.when(F.col("sx") > 0, F.lit(1.0))) \
+        .otherwise(F.try_divide(F.col("cov"), F.col("sx") * F.col("sy")))
+    found = stats.select("a", "b", r.alias("r"))
+    spark = df.sparkSession
+    every = spark.createDataFrame(pairs, "a string, b string")
+    return every.join(found, ["a", "b"], "left")
 
 
 def correlations_with(df: DataFrame, cols: list[str], target: str) -> DataFrame:
     """(column, r): Pearson r of each column with ``target`` over rows where both are
     present and not NaN; null for a constant side or fewer than two rows. One pass."""
-    aggs = [_pair_stats(c, target)[0].alias(c) for c in cols]
-    return df.select(*[F.col(c).cast("double") for c in set(cols + [target])]) \
-        .agg(*aggs).unpivot([], cols, "column", "r")
+    pairs = [(c, target) for c in cols]
+    return _pair_correlations(df, pairs).select(F.col("a").alias("column"), "r")
 
 
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
-    """(a, b, r) for every ordered pair; one triangle is aggregated in one pass and
-    mirrored, and the diagonal is exactly 1 where the column varies."""
-    typed = df.select(*[F.col(c).cast("double") for c in cols])
-    aggs = []
-    for i, a in enumerate(cols):
-        aggs.append(F.when(_pair_stats(a, a)[1] > 0, F.lit(1.0)).alias(f"{i}_{i}"))
-        for j in range(i + 1, len(cols)):
-            aggs.append(_pair_stats(a, cols[j])[0].alias(f"{i}_{j}"))
-    wide = typed.agg(*aggs)
-    cells = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            key = f"{min(i, j)}_{max(i, j)}"
-            cells.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"),
-                                  F.col(key).cast("double").alias("r")))
-    return wide.select(F.explode(F.array(*cells)).alias("c")).select("c.*")
+    """(a, b, r) for every ordered pair; one triangle is aggregated and mirrored."""
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
+    tri = _pair_correlations(df, pairs)
+    both = F.when(F.col("a") == F.col("b"), F.array(F.struct("a", "b", "r"))).otherwise(
+        F.array(F.struct("a", "b", "r"),
+                F.struct(F.col("b").alias("a"), F.col("a").alias("b"), "r")))
+    return tri.select(F.explode(both).alias("c")).select("c.*")

@@ -15,6 +15,9 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Skip recording the Python call site of every Column operation; building wide
+    # expressions otherwise costs several driver round trips per operation.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
