@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import cluster, trips
-from tessera.plans.trips import DEFAULT_CENTERS
+from tessera.plans.trips import DEFAULT_CENTERS, TRIP_DOCUMENTS_SQL, _nearest_sql
 from tessera.session import new_run_dir
 from tessera.sources.messages import MessageSink, MessageSource
 from tessera.sources.tables import read_table
@@ -92,3 +92,38 @@ def index_trip_stream(spark: SparkSession, data_dir: str, model_path: str | None
                                          model_path or default_model(spark), store,
                                          f"{run}/checkpoint")
     return docs.drop("partition", "offset")
+
+
+# ---- reference SQL (DuckDB dialect) --------------------------------------------------
+
+_TEXT = "decode(value)"
+_FIELD = "CASE WHEN json_valid({t}) THEN json_extract_string({t}, '$.\"{k}\"') END"
+
+
+def _num(expr: str) -> str:
+    t = f"trim({expr}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))"
+    return (f"(CASE WHEN {t} = 'NaN' THEN CAST('NaN' AS DOUBLE) "
+            f"WHEN regexp_full_match({t}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+            f"THEN TRY_CAST({t} AS DOUBLE) END)")
+
+
+DECODE_TRIP_MESSAGES_SQL = f"""
+WITH m AS (SELECT "partition", "offset", "timestamp", {_TEXT} AS t FROM ride_messages)
+SELECT "partition", "offset", "timestamp",
+       CASE WHEN json_valid(t) THEN TRY_CAST(json_extract(t, '$.uuid') AS BIGINT) END AS uuid,
+       {_FIELD.format(t="t", k="Date/Time")} AS "Date/Time",
+       {_num(_FIELD.format(t="t", k="Lat"))} AS Lat,
+       {_num(_FIELD.format(t="t", k="Lon"))} AS Lon,
+       {_FIELD.format(t="t", k="Base")} AS Base
+FROM m"""
+
+READ_MESSAGE_STREAM_SQL = f"""
+SELECT "partition", "offset", "timestamp", {_TEXT} AS text FROM ride_messages"""
+
+SCORE_TRIP_STREAM_SQL = f"""
+SELECT "partition", "offset", uuid, Lat, Lon, Base,
+       {_nearest_sql(DEFAULT_CENTERS, "Lat", "Lon")} AS cluster
+FROM ({DECODE_TRIP_MESSAGES_SQL}) WHERE Lat IS NOT NULL AND Lon IS NOT NULL"""
+
+BACKFILL_TRIP_DOCUMENTS_SQL = f"""
+SELECT *, {_nearest_sql(DEFAULT_CENTERS)} AS prediction FROM ({TRIP_DOCUMENTS_SQL})"""

@@ -177,3 +177,102 @@ def trip_cluster_training(spark: SparkSession, csv_path: str, model_path: str |
     finally:
         hashed.unpersist()
     return spark.createDataFrame(rows, "k int, cost double, silhouette double")
+
+
+# ---- reference SQL (DuckDB dialect) --------------------------------------------------
+
+_MDY = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}):(\d{2})$"
+_ISO = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2}(\.\d{1,6})?)$"
+
+
+def _stamp(pattern: str, y: int, mo: int, d: int, h: int, mi: int, s: int) -> str:
+    def g(i: int) -> str:
+        return f"regexp_extract(date_time, '{pattern}', {i})"
+    return (f"TRY_CAST(printf('%s-%s-%s %s:%s:%s', {g(y)}, lpad({g(mo)}, 2, '0'), "
+            f"lpad({g(d)}, 2, '0'), lpad({g(h)}, 2, '0'), {g(mi)}, {g(s)}) AS TIMESTAMP)")
+
+
+_TS = (f"CASE WHEN regexp_matches(date_time, '{_MDY}') THEN {_stamp(_MDY, 3, 1, 2, 4, 5, 6)} "
+       f"WHEN regexp_matches(date_time, '{_ISO}') THEN {_stamp(_ISO, 1, 2, 3, 4, 5, 6)} END")
+
+PARSE_TRIP_TIMES_SQL = f"""
+WITH t AS (SELECT *, {_TS} AS ts FROM ride_pickups)
+SELECT date_time, lat, lon, base, ts, CAST(floor(epoch(ts)) AS BIGINT) AS epoch_s FROM t"""
+
+TRIP_CALENDAR_PARTS_SQL = f"""
+SELECT date_time, strftime(ts, '%Y-%m-%d') AS date, CAST(day(ts) AS VARCHAR) AS day,
+       strftime(ts, '%H:%M:%S') AS time
+FROM ({PARSE_TRIP_TIMES_SQL})"""
+
+ASSIGN_TRIP_SEQUENCE_SQL = f"""
+SELECT ROW_NUMBER() OVER (ORDER BY ts NULLS LAST, date_time NULLS LAST, base NULLS LAST,
+                                   lat NULLS LAST, lon NULLS LAST) AS uuid,
+       date_time, lat, lon, base
+FROM ({PARSE_TRIP_TIMES_SQL})"""
+
+_LOC = ("CAST(CAST(lat AS DECIMAL(20,4)) AS VARCHAR) || ',' || "
+        "CAST(CAST(lon AS DECIMAL(20,4)) AS VARCHAR)")
+
+TRIP_DOCUMENTS_SQL = f"""
+WITH s AS (SELECT ROW_NUMBER() OVER (ORDER BY ts NULLS LAST, date_time NULLS LAST,
+                  base NULLS LAST, lat NULLS LAST, lon NULLS LAST) AS uuid, *
+           FROM ({PARSE_TRIP_TIMES_SQL}))
+SELECT uuid, lat, lon, date_time, strftime(ts, '%Y-%m-%d') AS date,
+       CAST(day(ts) AS VARCHAR) AS day, strftime(ts, '%H:%M:%S') AS time,
+       ts AS timestamp, epoch_s, {_LOC} AS location
+FROM s"""
+
+
+def _nearest_sql(centers, lat: str = "lat", lon: str = "lon") -> str:
+    d = [f"(({lat} - ({c[0]!r})) * ({lat} - ({c[0]!r})) + ({lon} - ({c[1]!r})) * ({lon} - ({c[1]!r})))"
+         for c in centers]
+    cases = []
+    for i in range(len(centers) - 1):
+        cond = " AND ".join(f"{d[i]} <= {d[j]}" for j in range(i + 1, len(centers)))
+        cases.append(f"WHEN {cond} THEN {i}")
+    return (f"CAST(CASE WHEN {lat} IS NULL OR {lon} IS NULL THEN NULL "
+            + " ".join(cases) + f" ELSE {len(centers) - 1} END AS INTEGER)")
+
+
+def _least_sql(centers) -> str:
+    return "least(" + ", ".join(
+        f"(lat - ({c[0]!r})) * (lat - ({c[0]!r})) + (lon - ({c[1]!r})) * (lon - ({c[1]!r}))"
+        for c in centers) + ")"
+
+
+ASSIGN_TRIP_CLUSTERS_SQL = f"""
+SELECT date_time, lat, lon, base, {_nearest_sql(DEFAULT_CENTERS)} AS cluster FROM ride_pickups"""
+
+TRIP_CLUSTER_SIZES_SQL = f"""
+SELECT cluster, COUNT(*) AS n FROM ({ASSIGN_TRIP_CLUSTERS_SQL})
+WHERE cluster IS NOT NULL GROUP BY cluster"""
+
+TRIP_CLUSTER_COST_SQL = f"""
+SELECT SUM({_least_sql(DEFAULT_CENTERS)}) AS cost FROM ride_pickups
+WHERE lat IS NOT NULL AND lon IS NOT NULL"""
+
+TRIP_CLUSTER_SILHOUETTE_SQL = f"""
+WITH p AS (SELECT ROW_NUMBER() OVER () AS id, lat, lon, cluster
+           FROM ({ASSIGN_TRIP_CLUSTERS_SQL}) WHERE cluster IS NOT NULL),
+sizes AS (SELECT cluster, COUNT(*) AS n FROM p GROUP BY cluster),
+d AS (SELECT a.id, a.cluster AS ca, b.cluster AS cb,
+             SUM((a.lat - b.lat) * (a.lat - b.lat) + (a.lon - b.lon) * (a.lon - b.lon)) AS s
+      FROM p a JOIN p b ON a.id <> b.id GROUP BY ALL),
+m AS (SELECT d.id, d.ca, d.cb,
+             d.s / CASE WHEN d.ca = d.cb THEN sz.n - 1 ELSE sz.n END AS mean_d
+      FROM d JOIN sizes sz ON sz.cluster = d.cb),
+pt AS (SELECT p.id,
+              MAX(CASE WHEN m.ca = m.cb THEN m.mean_d END) AS a,
+              MIN(CASE WHEN m.ca <> m.cb THEN m.mean_d END) AS b
+       FROM p LEFT JOIN m ON m.id = p.id GROUP BY p.id)
+SELECT CASE WHEN (SELECT COUNT(*) FROM sizes) < 2 THEN NULL ELSE
+       AVG(CASE WHEN a IS NULL THEN 0.0 WHEN a < b THEN 1 - a / b WHEN a > b THEN b / a - 1
+                ELSE 0.0 END) END AS silhouette
+FROM pt"""
+
+CLUSTER_MAP_POINTS_SQL = f"""
+SELECT 'point' AS kind, {_nearest_sql(DEFAULT_CENTERS)} AS cluster, lat, lon FROM ride_pickups
+WHERE lat IS NOT NULL AND lon IS NOT NULL
+UNION ALL SELECT * FROM (VALUES {", ".join(f"('centroid', {i}, {c[0]!r}, {c[1]!r})" for i, c in enumerate(DEFAULT_CENTERS))})
+UNION ALL SELECT 'center', NULL, {sum(c[0] for c in DEFAULT_CENTERS) / len(DEFAULT_CENTERS)!r},
+                 {sum(c[1] for c in DEFAULT_CENTERS) / len(DEFAULT_CENTERS)!r}"""
