@@ -76,3 +76,27 @@ def python_tuple_text(word: str | Column, n: str | Column) -> Column:
     quote = F.when(F.instr(w, "'") > 0, F.lit('"')).otherwise(F.lit("'"))
     return F.concat(F.lit("("), quote, w, quote, F.lit(", "), _col(n).cast("string"),
                     F.lit(")"))
+
+
+def extract_fields(c: str | Column, names: list[str], sep: str = ",", kv_sep: str = ":",
+                   strip: str = "\"'{}") -> dict[str, Column]:
+    """Pick fields of delimited 'key: value' text by position.
+
+    The text is split at ``sep``; the i-th piece feeds ``names[i]``: its part after the
+    first ``kv_sep`` is taken, the characters in ``strip`` are removed and surrounding
+    spaces trimmed. Missing pieces give null. This reads loosely structured records, not
+    JSON: a separator inside a value splits it (use a JSON reader for real JSON).
+    """
+    pieces = F.split(_col(c), _quote(sep), -1)
+    after_key = "(?s)^.*?" + _quote(kv_sep) + "(.*)$"
+    out = {}
+    for i, name in enumerate(names):
+        piece = F.get(pieces, i)
+        value = F.when(F.instr(piece, kv_sep) > 0, F.regexp_extract(piece, after_key, 1))
+        out[name] = F.trim(F.translate(value, strip, ""))
+    return out
+
+
+def _quote(literal: str) -> str:
+    """A Java regex matching ``literal`` exactly."""
+    return "\\Q" + literal.replace("\\E", "\\E\\\\E\\Q") + "\\E"

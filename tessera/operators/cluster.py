@@ -9,6 +9,8 @@ distance from p to cluster C is |p|^2 - 2 p.S_C / n_C + Q_C / n_C.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
@@ -146,19 +148,25 @@ def centroid_model(centers: list[Center]) -> PipelineModel:
 
 
 def sweep_k(points: DataFrame, ks: list[int], seed: int = 1, max_iter: int = 20,
-            tol: float = 1e-4) -> list[tuple[int, float, float, list[Center]]]:
-    """Fit coordinates for each k: (k, cost, silhouette, centers). The points are persisted
-    for the duration of the sweep and released afterwards."""
+            tol: float = 1e-4, parallelism: int = 4) -> list[tuple[int, float, float, list[Center]]]:
+    """Fit coordinates for each k: (k, cost, silhouette, centers).
+
+    The points are persisted for the sweep and released afterwards. The fits are
+    independent, so up to ``parallelism`` of them run at once from driver threads; each
+    fit's jobs are small, and running them side by side keeps the executors busy.
+    """
     cached = points.select("lat", "lon").persist(StorageLevel.MEMORY_AND_DISK)
+    cached.count()
+
+    def one(k: int):
+        _, centers = fit_coordinate_model(cached, k, seed, max_iter, tol)
+        cost = cluster_cost(cached, centers).first().cost
+        sil = silhouette(assign_clusters(cached, centers)).first().silhouette
+        return (k, float(cost), sil, centers)
+
     try:
-        out = []
-        for k in ks:
-            _, centers = fit_coordinate_model(cached, k, seed, max_iter, tol)
-            assigned = assign_clusters(cached, centers)
-            cost = cluster_cost(cached, centers).first().cost
-            sil = silhouette(assigned).first().silhouette
-            out.append((k, float(cost), sil, centers))
-        return out
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(ks)))) as pool:
+            return list(pool.map(one, ks))
     finally:
         cached.unpersist()
 

@@ -3,8 +3,12 @@ k-means clustering."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import VectorAssembler, VectorSlicer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -157,26 +161,54 @@ def score_with_saved_model(spark: SparkSession, data_dir: str, model_path: str |
 
 
 def trip_cluster_training(spark: SparkSession, csv_path: str, model_path: str | None = None,
-                          k_min: int = 2, k_max: int = 15, chosen_k: int = 5) -> DataFrame:
+                          k_min: int = 2, k_max: int = 15, chosen_k: int = 5,
+                          parallelism: int = 4) -> DataFrame:
     """Offline model job: read the pickup CSV (inferred types), hash coordinates and base,
-    sweep k, and save the chosen-k model with its hashing stage as one pipeline."""
-    from pyspark import StorageLevel
+    sweep k, and save the chosen-k model with its hashing stage as one pipeline.
+
+    The hashed vectors have 2^18 slots but only a few are ever set (one per coordinate
+    column and one per base value). A ``VectorSlicer`` keeps just the used slots, read
+    from the data, before k-means: squared distances are the same as in the full space,
+    while centers and per-iteration sums shrink from 2^18 entries to a handful. The slicer
+    is a stage of the saved pipeline, which still scores raw pickups.
+    """
     raw = read_csv_inferred(spark, csv_path)
     points = cluster.usable_points(raw).where(F.col("base").isNotNull())
     hasher = features.hasher(["lat", "lon"], ["base"], HASH_SIZE)
-    hashed = hasher.transform(points).select("features").persist(StorageLevel.MEMORY_AND_DISK)
+    hashed = hasher.transform(points)
+    used = sorted(r.i for r in features.sparse_parts(hashed, "features")
+                  .select(F.explode("indices").alias("i")).distinct().collect())
+    slicer = VectorSlicer(inputCol="features", outputCol="slots", indices=used)
+    compact = slicer.transform(hashed).select("slots").persist(StorageLevel.MEMORY_AND_DISK)
+    compact.count()
+
+    def one(k: int):
+        km = cluster.kmeans(k, features="slots").fit(compact)
+        preds = km.transform(compact)
+        centers = [list(c) for c in km.clusterCenters()]
+        cost = preds.select(F.sum(_squared_to_center(centers)).alias("c")).first().c
+        return k, km, float(cost), cluster.vector_silhouette(preds, "slots")
+
     try:
-        rows = []
-        for k in range(k_min, k_max + 1):
-            km = cluster.kmeans(k).fit(hashed)
-            preds = km.transform(hashed)
-            rows.append((k, float(km.summary.trainingCost), cluster.vector_silhouette(preds)))
-            if k == chosen_k:
-                PipelineModel(stages=[hasher, km]).write().save(
-                    model_path or new_run_dir(spark, "trip-hashed-model"))
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            fits = list(pool.map(one, range(k_min, k_max + 1)))
     finally:
-        hashed.unpersist()
-    return spark.createDataFrame(rows, "k int, cost double, silhouette double")
+        compact.unpersist()
+    for k, km, _, _ in fits:
+        if k == chosen_k:
+            PipelineModel(stages=[hasher, slicer, km]).write().save(
+                model_path or new_run_dir(spark, "trip-hashed-model"))
+    return spark.createDataFrame([(k, cost, sil) for k, _, cost, sil in fits],
+                                 "k int, cost double, silhouette double")
+
+
+def _squared_to_center(centers: list[list[float]]):
+    """Squared distance from the ``slots`` vector to its assigned center."""
+    arr = vector_to_array("slots")
+    table = F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in centers])
+    center = F.element_at(table, F.col("prediction") + 1)
+    return F.aggregate(F.zip_with(arr, center, lambda a, b: (a - b) * (a - b)),
+                       F.lit(0.0), lambda acc, v: acc + v)
 
 
 # ---- reference SQL (DuckDB dialect) --------------------------------------------------

@@ -125,3 +125,33 @@ def index_trip_stream(spark: SparkSession, source: MessageSource, model_path: st
     run_to_end(docs.writeStream.foreachBatch(write_batch)
                .option("checkpointLocation", checkpoint))
     return store.read()
+
+
+def monitor_stream(scored: DataFrame, interval: str = TRIGGER, num_rows: int = 20):
+    """Print scored micro-batches to the console in update mode until stopped; returns
+    the running query."""
+    return (scored.writeStream.outputMode("update").format("console")
+            .option("numRows", num_rows).option("truncate", "false")
+            .trigger(processingTime=interval).start())
+
+
+def stream_to_views(spark: SparkSession, source: MessageSource, raw_view: str,
+                    decoded_view: str, root: str) -> tuple[DataFrame, DataFrame]:
+    """Run a raw and a decoded query from one source into Parquet folders under ``root``
+    and register them as temporary views, so both can be queried with SQL.
+
+    Each query has its own checkpoint; the views read the file sinks' committed output.
+    """
+    stream = source.read_stream(spark)
+    raw = message_texts(stream)
+    decoded = trips.decode_messages(stream)
+    for name, df in ((raw_view, raw), (decoded_view, decoded)):
+        run_to_end(df.writeStream.format("parquet").option("path", f"{root}/{name}")
+                   .option("checkpointLocation", f"{root}/_checkpoints/{name}"),
+                   processing_time=None)
+    out = []
+    for name in (raw_view, decoded_view):
+        view = spark.read.parquet(f"{root}/{name}")
+        view.createOrReplaceTempView(name)
+        out.append(view)
+    return out[0], out[1]

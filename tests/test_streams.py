@@ -117,3 +117,31 @@ def test_backfill_documents(spark, small_dir):
     assert again.count() == n
     bad = docs.where("(lat is null or lon is null) != (prediction is null)").count()
     assert bad == 0
+
+
+def test_extract_fields(spark):
+    from tessera.functions.text import extract_fields
+    # A made-up loosely formatted record, split by position as a hand parser would.
+    df = spark.createDataFrame([('{"Date/Time": "4/1/2026 0:10:00", "Lat": "44.4", "Base": "K1"}',), ("x",)],
+                               "v string")
+    fields = extract_fields("v", ["when", "lat", "base", "extra"])
+    rows = df.select(*[c.alias(k) for k, c in fields.items()]).collect()
+    assert tuple(rows[0]) == ("4/1/2026 0:10:00", "44.4", "K1", None)
+    assert tuple(rows[1]) == (None, None, None, None)
+
+
+def test_stream_to_views_and_monitor(spark, small_dir):
+    root = tempfile.mkdtemp(prefix="views-")
+    raw, decoded = stream_jobs.stream_to_views(spark, streams.message_source(small_dir), "raw_msgs",
+                                               "decoded_msgs", root)
+    n = _messages(spark, small_dir).count()
+    assert spark.sql("SELECT COUNT(*) FROM raw_msgs").first()[0] == n
+    assert spark.sql("SELECT COUNT(*) FROM decoded_msgs WHERE Lat IS NOT NULL").first()[0] > 0
+    query = stream_jobs.monitor_stream(
+        stream_jobs.scored_trips(streams.message_source(small_dir).read_stream(spark),
+                                 cluster.centroid_model(DEFAULT_CENTERS)))
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
