@@ -41,20 +41,20 @@ class DocumentStore:
     def _state(self) -> tuple[int, int, list[tuple[int, int]]]:
         """(last version, last reset version, [(bucket, version)] visible now).
 
-        The commit log has one row per committed bucket version, a small table."""
+        Both answers are aggregates over the commit log, so at most one row per bucket
+        reaches the driver however many versions have been written."""
         commits = self._commits()
         if commits is None:
             return 0, 0, []
-        rows = commits.collect()
-        if not rows:
+        head = commits.agg(F.max("version").alias("last"),
+                           F.max(F.when(F.col("reset"), F.col("version"))).alias("reset")).first()
+        if head.last is None:
             return 0, 0, []
-        last = max(r.version for r in rows)
-        reset = max([r.version for r in rows if r.reset] or [0])
-        newest: dict[int, int] = {}
-        for r in rows:
-            if r.version >= reset and r.bucket is not None and not r.reset:
-                newest[r.bucket] = max(newest.get(r.bucket, 0), r.version)
-        return last, reset, sorted(newest.items())
+        reset = head.reset or 0
+        newest = (commits.where((F.col("version") >= reset) & F.col("bucket").isNotNull()
+                                & ~F.col("reset"))
+                  .groupBy("bucket").agg(F.max("version").alias("v")).collect())
+        return head.last, reset, sorted((r.bucket, r.v) for r in newest)
 
     def _commit(self, version: int, buckets: list[int], reset: bool = False) -> None:
         rows = [(version, b, reset) for b in buckets] or [(version, None, reset)]
