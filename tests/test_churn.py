@@ -112,3 +112,13 @@ def test_preparation_round_trip(spark, small_dir, tmp_path):
     a = prep.transform(test).select("customerID", "features").collect()
     b = again.transform(test).select("customerID", "features").collect()
     assert a == b
+
+
+def test_one_hot_matches_index(spark, small_dir):
+    vecs = churn.churn_one_hot(spark, small_dir)
+    idx = churn.churn_category_index(spark, small_dir)
+    joined = vecs.join(idx, "customerID").collect()
+    for r in joined[:200]:
+        for c in churn.SERVICE_COLUMNS:
+            v = r[c + "_vec"]
+            assert sum(v) == 1.0 and v.index(1.0) == int(r[c + "_index"])

@@ -209,3 +209,36 @@ def test_map_points(spark, small_dir):
     center = [r for r in rows if r.kind == "center"][0]
     assert center.cluster is None
     assert abs(center.lat - sum(c[0] for c in trips.DEFAULT_CENTERS) / 4) < 1e-12
+
+
+def test_sweep_and_knee_laws(spark, small_dir):
+    sweep = trips.sweep_trip_k(spark, small_dir, 2, 5).orderBy("k").collect()
+    assert [r.k for r in sweep] == [2, 3, 4, 5]
+    assert all(r.cost > 0 and math.isfinite(r.cost) and -1 <= r.silhouette <= 1 for r in sweep)
+    best = trips.fit_best_trip_k(spark, small_dir, 5).orderBy("k").collect()
+    costs = {r.k: r.cost for r in best}
+    assert sum(r.chosen for r in best) == 1
+    assert [r.k for r in best if r.chosen][0] == cluster.knee(costs)
+    pts = cluster.usable_points(spark.read.parquet(f"{small_dir}/ride_pickups.parquet"))
+    total = pts.agg(F.count("*").alias("n"), F.var_pop("lat").alias("a"), F.var_pop("lon").alias("b")).first()
+    assert abs(costs[1] - total.n * (total.a + total.b)) < 1e-6
+
+
+def test_centers_table_counts(spark, small_dir):
+    rows = trips.trip_cluster_centers(spark, small_dir, 4).collect()
+    used = cluster.usable_points(spark.read.parquet(f"{small_dir}/ride_pickups.parquet")).count()
+    assert len(rows) == 4 and sum(r.n for r in rows) == used
+
+
+def test_hashed_training_sweep(spark, small_dir, tmp_path):
+    from pyspark.ml import PipelineModel
+    csv = str(tmp_path / "pickups")
+    spark.read.parquet(f"{small_dir}/ride_pickups.parquet").write.option("header", "true").csv(csv)
+    model_dir = str(tmp_path / "model")
+    rows = trips.trip_cluster_training(spark, csv, model_dir, 2, 6, 5).orderBy("k").collect()
+    assert [r.k for r in rows] == [2, 3, 4, 5, 6]
+    assert all(r.cost > 0 and -1 <= r.silhouette <= 1 for r in rows)
+    scored = PipelineModel.load(model_dir).transform(
+        cluster.usable_points(spark.read.option("header", "true").option("inferSchema", "true").csv(csv))
+        .where("base is not null"))
+    assert scored.select("prediction").distinct().count() == 5
