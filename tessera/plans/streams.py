@@ -79,8 +79,9 @@ def backfill_trip_documents(spark: SparkSession, data_dir: str, store_root: str
     store = DocumentStore(spark, store_root or new_run_dir(spark, "trip-documents"))
     store.reset()
     docs = trips.trip_documents(trips.assign_sequence(read_table(spark, data_dir, "ride_pickups")))
-    store.upsert(docs.withColumn("prediction", cluster.nearest_center(DEFAULT_CENTERS)))
-    return store.read()
+    docs = docs.withColumn("prediction", cluster.nearest_center(DEFAULT_CENTERS))
+    store.upsert(docs)
+    return store.read(docs.schema)
 
 
 def index_trip_stream(spark: SparkSession, data_dir: str, model_path: str | None = None,

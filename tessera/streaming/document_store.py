@@ -71,12 +71,12 @@ class DocumentStore:
         last, _, _ = self._state()
         self._commit(last + 1, [], reset=True)
 
-    def read(self, schema: str | None = None) -> DataFrame:
+    def read(self, schema=None) -> DataFrame:
         """The current document of every key."""
         _, _, visible = self._state()
         if not visible:
             if schema is None:
-                raise ValueError("the store is empty; pass a schema to read it")
+                raise ValueError("the store is empty; pass a schema (DDL text or StructType)")
             return self.spark.createDataFrame([], schema)
         pick = self.spark.createDataFrame(visible, "bucket int, version long")
         data = self.spark.read.parquet(self.root)

@@ -145,3 +145,11 @@ def test_stream_to_views_and_monitor(spark, small_dir):
         assert query.isActive
     finally:
         query.stop()
+
+
+def test_backfill_of_empty_pickups(spark, tmp_path):
+    from tessera.sources.tables import SCHEMAS
+    d = tmp_path / "data"
+    spark.createDataFrame([], SCHEMAS["ride_pickups"]).write.parquet(str(d / "ride_pickups.parquet"))
+    docs = streams.backfill_trip_documents(spark, str(d), str(tmp_path / "store"))
+    assert docs.count() == 0 and "prediction" in docs.columns
