@@ -11,13 +11,14 @@ BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "inner",
-                   row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                   row_limit: int | None = None) -> DataFrame:
     """Join a large fact table to a dimension table.
 
     The dimension is counted first (a metadata-cheap scan for Parquet catalogs). Within
     ``row_limit`` rows it is broadcast, which keeps a hot fact key out of any single
     shuffle partition; beyond it the plan falls back to a shuffle join.
     """
-    if dim.count() <= row_limit:
+    limit = BROADCAST_ROW_LIMIT if row_limit is None else row_limit
+    if dim.count() <= limit:
         dim = F.broadcast(dim)
     return fact.join(dim, on, how)
