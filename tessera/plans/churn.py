@@ -229,7 +229,7 @@ def churn_accuracy_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify.accuracy_precision(stand_in_predictions(_typed(spark, data_dir)), "Yes")
 
 
-# ---- reference SQL (DuckDB dialect) --------------------------------------------------
+# ---- expected results as DuckDB SQL --------------------------------------------------
 
 def _dbl(col: str) -> str:
     t = f"trim(\"{col}\", ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))"

@@ -119,7 +119,7 @@ def bill_hash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.duplicate_report(hashed, "hashed_bill")
 
 
-# Reference SQL (DuckDB dialect) for the jobs above, over views named after the tables.
+# Expected results as DuckDB SQL for the jobs above, over views named after the tables.
 # Integers are read as in the jobs: trimmed of ASCII white space, then sign and digits.
 def _int(col: str) -> str:
     t = f"trim({col}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))"

@@ -95,7 +95,7 @@ def index_trip_stream(spark: SparkSession, data_dir: str, model_path: str | None
     return docs.drop("partition", "offset")
 
 
-# ---- reference SQL (DuckDB dialect) --------------------------------------------------
+# ---- expected results as DuckDB SQL --------------------------------------------------
 
 _TEXT = "decode(value)"
 _FIELD = "CASE WHEN json_valid({t}) THEN json_extract_string({t}, '$.\"{k}\"') END"

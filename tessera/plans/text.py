@@ -94,7 +94,7 @@ if __name__ == "__main__":
     raise SystemExit(main())
 
 
-# Reference SQL (DuckDB dialect). RE2 reads the same character classes as the jobs.
+# Expected results as DuckDB SQL. RE2 reads the same character classes as the jobs.
 _WS = ("\\t-\\r\\x{1C}-\\x{1F} \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
        "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}")
 

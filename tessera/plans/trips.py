@@ -211,7 +211,7 @@ def _squared_to_center(centers: list[list[float]]):
                        F.lit(0.0), lambda acc, v: acc + v)
 
 
-# ---- reference SQL (DuckDB dialect) --------------------------------------------------
+# ---- expected results as DuckDB SQL --------------------------------------------------
 
 _MDY = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}):(\d{2})$"
 _ISO = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2}(\.\d{1,6})?)$"

@@ -9,7 +9,7 @@ from tessera.plans import trips
 
 
 def _murmur3_32(data: bytes, seed: int = 42) -> int:
-    """Reference MurmurHash3 x86 32-bit, written out for the test."""
+    """Plain-Python MurmurHash3 x86 32-bit, written out for the test."""
     c1, c2, h = 0xCC9E2D51, 0x1B873593, seed & 0xFFFFFFFF
     n = len(data) // 4
     for i in range(n):
