@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import cluster, trips
-from tessera.plans.trips import DEFAULT_CENTERS, TRIP_DOCUMENTS_SQL, _nearest_sql
+from tessera.plans.trips import (DEFAULT_CENTERS, PARSE_TRIP_TIMES_SQL, TRIP_DOCUMENTS_SQL,
+                                 _nearest_sql)
 from tessera.session import new_run_dir
 from tessera.sources.messages import MessageSink, MessageSource
 from tessera.sources.tables import read_table
@@ -128,3 +129,15 @@ FROM ({DECODE_TRIP_MESSAGES_SQL}) WHERE Lat IS NOT NULL AND Lon IS NOT NULL"""
 
 BACKFILL_TRIP_DOCUMENTS_SQL = f"""
 SELECT *, {_nearest_sql(DEFAULT_CENTERS)} AS prediction FROM ({TRIP_DOCUMENTS_SQL})"""
+
+_FIXED4 = "CAST(CAST({c} AS DECIMAL(20,4)) AS VARCHAR)"
+
+PUBLISH_TRIP_MESSAGES_SQL = f"""
+WITH s AS (SELECT ROW_NUMBER() OVER (ORDER BY ts NULLS LAST, date_time NULLS LAST,
+                  base NULLS LAST, lat NULLS LAST, lon NULLS LAST) AS uuid, *
+           FROM ({PARSE_TRIP_TIMES_SQL}))
+SELECT uuid, CAST(json_object('Date/Time', date_time, 'Lat', {_FIXED4.format(c="lat")},
+                              'Lon', {_FIXED4.format(c="lon")}, 'Base', base, 'uuid', uuid)
+                  AS VARCHAR) AS value,
+       ts AS timestamp
+FROM s"""
