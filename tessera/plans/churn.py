@@ -391,3 +391,44 @@ CHURN_CORRELATION_MATRIX_SQL = _ENCODED + " " + " UNION ALL ".join(
     + (f"CASE WHEN stddev_samp(CASE WHEN NOT isnan(\"{a}\") THEN \"{a}\" END) > 0 THEN 1.0 END"
        if a == b else _corr(a, b)) + " AS r FROM e"
     for a in FEATURES for b in FEATURES)
+
+_VALUES = f"""
+WITH t AS ({TYPED_CUSTOMERS_SQL})
+""" + " UNION ALL ".join(
+    f"SELECT '{c}' AS col, Label AS label, \"{c}\" AS x FROM t "
+    f"WHERE Label IS NOT NULL AND \"{c}\" IS NOT NULL AND NOT isnan(\"{c}\")" for c in NUMERIC)
+
+CHURN_LABEL_HISTOGRAM_SQL = f"""
+WITH v AS ({_VALUES}),
+s AS (SELECT col, label, COUNT(*) AS m,
+             CASE WHEN MAX(x) > MIN(x) THEN MIN(x) ELSE MIN(x) - 0.5 END AS lo0,
+             CASE WHEN MAX(x) > MIN(x) THEN (MAX(x) - MIN(x)) / 10 ELSE 1.0 / 10 END AS w
+      FROM v GROUP BY col, label),
+r AS (SELECT v.col, v.label, v.x, s.lo0, s.w,
+             least(greatest(CAST(floor((v.x - s.lo0) / s.w) AS INTEGER), 0), 9) AS i0
+      FROM v JOIN s USING (col, label)),
+c AS (SELECT col, label,
+             greatest(CASE WHEN x < lo0 + i0 * w THEN i0 - 1
+                           WHEN i0 < 9 AND x >= lo0 + (i0 + 1) * w THEN i0 + 1
+                           ELSE i0 END, 0) + 1 AS bin
+      FROM r),
+k AS (SELECT col, label, bin, COUNT(*) AS n FROM c GROUP BY ALL)
+SELECT s.col AS "column", s.label, CAST(b.bin AS INTEGER) AS bin,
+       s.lo0 + (b.bin - 1) * s.w AS lo, s.lo0 + b.bin * s.w AS hi,
+       COALESCE(k.n, 0) AS n, COALESCE(k.n, 0) / (s.m * s.w) AS density
+FROM s CROSS JOIN (SELECT range + 1 AS bin FROM range(10)) b
+LEFT JOIN k ON k.col = s.col AND k.label = s.label AND k.bin = b.bin"""
+
+CHURN_LABEL_DENSITY_SQL = f"""
+WITH v AS ({_VALUES}),
+s AS (SELECT col, label, COUNT(*) AS m, stddev_samp(x) * pow(COUNT(*), -0.2) AS h,
+             MIN(x) - (MAX(x) - MIN(x)) / 2 AS g0, (MAX(x) - MIN(x)) * 2 / 999 AS step
+      FROM v GROUP BY col, label HAVING COUNT(*) >= 2 AND stddev_samp(x) > 0),
+w AS (SELECT col, label, x, COUNT(*) AS k FROM v GROUP BY ALL),
+g AS (SELECT s.*, CAST(i.range AS INTEGER) AS i, s.g0 + i.range * s.step AS gx
+      FROM s CROSS JOIN range(1000) i)
+SELECT g.col AS "column", g.label, g.i, g.gx AS x,
+       SUM(w.k * exp(-((g.gx - w.x) * (g.gx - w.x)) / (2 * g.h * g.h)))
+         / (g.m * g.h * sqrt(2 * pi())) AS density
+FROM g JOIN w ON w.col = g.col AND w.label = g.label
+GROUP BY g.col, g.label, g.i, g.gx, g.m, g.h"""
