@@ -141,3 +141,11 @@ SELECT uuid, CAST(json_object('Date/Time', date_time, 'Lat', {_FIXED4.format(c="
                   AS VARCHAR) AS value,
        ts AS timestamp
 FROM s"""
+
+REPUBLISH_SCORED_TRIPS_SQL = f"""
+SELECT "partition" AS source_partition, "offset" AS source_offset,
+       CAST(uuid AS VARCHAR) AS key,
+       CAST(json_object('Date/Time', "Date/Time", 'Lat', Lat, 'Lon', Lon, 'Base', Base,
+                        'uuid', uuid, 'prediction', {_nearest_sql(DEFAULT_CENTERS, "Lat", "Lon")})
+            AS VARCHAR) AS value
+FROM ({DECODE_TRIP_MESSAGES_SQL}) WHERE Lat IS NOT NULL AND Lon IS NOT NULL"""

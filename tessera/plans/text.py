@@ -150,3 +150,16 @@ WITH c AS ({WORD_COUNT_REGEX_SQL})
 SELECT 'tuple' AS style, word, {_TUPLE} AS line FROM c
 UNION ALL SELECT 'tab', word, word || chr(9) || n FROM c
 UNION ALL SELECT 'colon', word, word || ': ' || n FROM c"""
+
+_STOP = ", ".join("'" + w + "'" for w in [
+    "a", "an", "and", "are", "as", "at", "be", "but", "by", "for", "if", "in", "into", "is",
+    "it", "no", "not", "of", "on", "or", "such", "that", "the", "their", "then", "there",
+    "these", "they", "this", "to", "was", "will", "with"])
+
+REMOVE_STOP_WORDS_SQL = f"""
+SELECT path, line_no,
+       array_to_string(list_filter(
+           list_transform(regexp_extract_all(value, '\\p{{L}}+'),
+                          lambda t: lower(translate(t, 'İΣ', 'iσ'))),
+           lambda t: NOT list_contains([{_STOP}], t)), ' ') AS text
+FROM text_lines"""

@@ -10,7 +10,8 @@ from tessera.sources.text import write_lines
 from tests.oracle import assert_same, duck
 
 TEXT_CASES = ["word_count_space", "word_count_whitespace", "word_count_regex",
-              "frequent_words", "vocabulary_char_counts", "merge_partial_counts"]
+              "frequent_words", "vocabulary_char_counts", "merge_partial_counts",
+              "remove_stop_words"]
 NAME_CASES = ["names_in_order", "drop_empty_names", "nth_nonempty_name",
               "uppercase_names", "names_by_initial"]
 
