@@ -432,3 +432,15 @@ SELECT g.col AS "column", g.label, g.i, g.gx AS x,
          / (g.m * g.h * sqrt(2 * pi())) AS density
 FROM g JOIN w ON w.col = g.col AND w.label = g.label
 GROUP BY g.col, g.label, g.i, g.gx, g.m, g.h"""
+
+CHURN_ONE_HOT_SQL = "WITH " + ", ".join(
+    f"""o_{i} AS (SELECT v, ROW_NUMBER() OVER (ORDER BY n DESC, v) - 1 AS idx
+                 FROM (SELECT "{c}" AS v, COUNT(*) AS n FROM churn_customers
+                       WHERE "{c}" IS NOT NULL GROUP BY 1))"""
+    for i, c in enumerate(SERVICE_COLUMNS)) + ", x AS (SELECT customerID, " + ", ".join(
+    f"""COALESCE((SELECT idx FROM o_{i} WHERE v = t."{c}"), (SELECT COUNT(*) FROM o_{i})) AS i_{i},
+        (SELECT COUNT(*) FROM o_{i}) + 1 AS k_{i}"""
+    for i, c in enumerate(SERVICE_COLUMNS)) + " FROM churn_customers t) SELECT customerID, " + ", ".join(
+    f"""list_transform(range(k_{i}), lambda j: CAST(CASE WHEN j = i_{i} THEN 1 ELSE 0 END AS DOUBLE))
+        AS "{c}_vec\""""
+    for i, c in enumerate(SERVICE_COLUMNS)) + " FROM x"
