@@ -3,9 +3,10 @@
 A global ``row_number()`` over an unpartitioned window moves every row into one task.
 Here the rows are range-partitioned on the sort key (plus a unique row id, so even a run
 of identical rows that holds a third of the table is split across tasks), sorted within
-each partition and numbered locally; the per-partition counts, one row per partition, give
-each partition its offset. The range-partitioned, locally numbered rows are checkpointed
-once, so the counts and the numbering read exactly the same partitions.
+each partition and tagged with (partition, position in partition). That tagged table is
+written once as Parquet in the session's shared folder, so the per-partition counts and
+the numbering read exactly the same rows; the counts, one row per partition, give each
+partition its offset through a broadcast join.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.keys import row_hash
-from tessera.session import ensure_checkpoint_dir
+from tessera.session import new_run_dir
 
 _LOCAL_BITS = 33
 _LOCAL_MASK = (1 << _LOCAL_BITS) - 1
@@ -28,15 +29,16 @@ def number_rows(df: DataFrame, order_by: list[Column], name: str = "rank",
     the session's shuffle partitions).
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = df.columns
     tagged = df.withColumn("_row", F.monotonically_increasing_id())
     order = list(order_by) + [F.col("_row").asc()]
-    located = (tagged.repartitionByRange(n_parts, *order)
-               .sortWithinPartitions(*order)
-               .withColumn("_pos", F.monotonically_increasing_id())
-               .checkpoint(eager=True))
+    table = new_run_dir(spark, "numbered")
+    (tagged.repartitionByRange(n_parts, *order)
+     .sortWithinPartitions(*order)
+     .withColumn("_pos", F.monotonically_increasing_id())
+     .write.parquet(table))
+    located = spark.read.parquet(table)
     part = F.shiftright(F.col("_pos"), _LOCAL_BITS)
     counts = located.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a bounded table, summed in order and broadcast back.
