@@ -85,11 +85,18 @@ def trip_cluster_centers(spark: SparkSession, data_dir: str, k: int = 3) -> Data
             .select("cluster", "lat", "lon", F.coalesce("n", F.lit(0)).alias("n")))
 
 
-def fit_mixed_trip_clusters(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """k-means on coordinates plus one unscaled 0/1 indicator per base value."""
+def fit_mixed_trip_clusters(spark: SparkSession, data_dir: str, k: int = 5,
+                            category_weight: float = 1.0) -> DataFrame:
+    """k-means on coordinates plus one 0/1 indicator per base value.
+
+    Indicators are unscaled by default; ``category_weight`` scales them, since a unit
+    indicator outweighs coordinate differences of a few hundredths of a degree.
+    """
     points = cluster.usable_points(_pickups(spark, data_dir)).where(F.col("base").isNotNull())
     dummies = features.dummy_columns(points, "base", "base_")
     indicator_cols = [c for c in dummies.columns if c.startswith("base_")]
+    if category_weight != 1.0:
+        dummies = dummies.withColumns({c: F.col(c) * float(category_weight) for c in indicator_cols})
     assembler = VectorAssembler(inputCols=["lat", "lon"] + indicator_cols, outputCol="features")
     model = Pipeline(stages=[assembler, cluster.kmeans(k)]).fit(dummies)
     scored = model.transform(dummies)

@@ -98,3 +98,10 @@ def test_names_edge_cases(spark):
     assert groups == {"S": ["SS", "SS"], " ": [" X"], "I": ["IA"]}
     assert name_ops.nth_item(name_ops.non_empty(df), "pos", 2).first().pos == 3
     assert name_ops.nth_item(name_ops.non_empty(df), "pos", 9).count() == 0
+
+
+def test_tab_lines_merge_back_to_counts(spark, small_dir):
+    lines = text.tab_word_count_job(spark, small_dir).withColumnRenamed("line", "value")
+    merged = sorted(wc.merge_counts(lines).collect())
+    direct = sorted(text.word_count_whitespace(spark, small_dir).collect())
+    assert merged == direct
