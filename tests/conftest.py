@@ -15,13 +15,15 @@ from tessera.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="tessera-tests-")
     session = build_session(
         "tessera-tests", master="local[4]",
-        conf={"spark.sql.shuffle.partitions": "8",
-              "spark.checkpoint.dir": scratch + "/checkpoints",
-              "spark.driver.memory": "4g"})
+        conf={"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
+    # Use the configured shared folder; only when none is configured, a fresh local one.
+    if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
+        scratch = tempfile.mkdtemp(prefix="tessera-tests-")
+        session.conf.set("spark.checkpoint.dir", scratch)
+        session.sparkContext.setCheckpointDir(scratch)
     yield session
     session.stop()
 
