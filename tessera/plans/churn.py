@@ -46,22 +46,27 @@ def load_churn_csv(spark: SparkSession, csv_path: str) -> DataFrame:
 
 
 def churn_missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(column, n_missing): nulls, and NaN in numeric columns, per column."""
     return profile.missing_counts(_typed(spark, data_dir))
 
 
 def churn_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(column, value): the raw domain of each categorical column, null included."""
     return profile.distinct_values(_raw(spark, data_dir), DOMAIN_COLUMNS)
 
 
 def churn_label_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(column, value, label, n, pct): label shares within each category value."""
     return profile.label_crosstab(_raw(spark, data_dir), CROSSTAB_COLUMNS, "Label")
 
 
 def churn_label_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten-bin density histograms of the numeric columns per label."""
     return profile.label_histogram(_typed(spark, data_dir), NUMERIC, "Label")
 
 
 def churn_label_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaussian kernel densities of the numeric columns per label on a 1000-point grid."""
     return profile.label_density(_typed(spark, data_dir), NUMERIC, "Label")
 
 
@@ -74,55 +79,67 @@ def encoded_features(df: DataFrame) -> DataFrame:
 
 
 def churn_label_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(column, r): Pearson r of each of the 19 encoded features with the label index."""
     return profile.correlations_with(encoded_features(_typed(spark, data_dir)), FEATURES, "Label")
 
 
 def churn_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(a, b, r): Pearson matrix of the 19 encoded features."""
     return profile.correlation_matrix(encoded_features(_typed(spark, data_dir)), FEATURES)
 
 
 def churn_impute_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tenure and charges with null and NaN replaced by each column's mean."""
     return clean.impute_mean(_typed(spark, data_dir), NUMERIC).select("customerID", *NUMERIC)
 
 
 def churn_senior_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SeniorCitizen as a strict 0/1 flag (1 only for a positive number)."""
     return _typed(spark, data_dir).select(
         "customerID", clean.positive_flag("SeniorCitizen").cast("int").alias("SeniorCitizen"))
 
 
 def churn_column_modes(spark: SparkSession, data_dir: str, cumulative: bool = False) -> DataFrame:
+    """(column, mode, n): most frequent value of each categorical column and the label."""
     return clean.column_modes(_raw(spark, data_dir), MODE_COLUMNS, cumulative)
 
 
 def churn_impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categorical columns and the label with nulls replaced by each column's mode."""
     return clean.impute_mode(_raw(spark, data_dir), MODE_COLUMNS).select("customerID", *MODE_COLUMNS)
 
 
 def churn_fill_undefined(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categorical columns and the label with null and '' replaced by 'Not Defined'."""
     return clean.fill_undefined(_raw(spark, data_dir), MODE_COLUMNS).select("customerID", *MODE_COLUMNS)
 
 
 def churn_drop_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw export without exact repeated rows."""
     return clean.drop_duplicate_rows(_raw(spark, data_dir))
 
 
 def churn_category_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequency indexes of the categorical columns and the label (null gets the extra index)."""
     indexed = features.index_categories(_raw(spark, data_dir), MODE_COLUMNS)
     return indexed.select("customerID", *[c + "_index" for c in MODE_COLUMNS])
 
 
 def churn_min_max_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean-imputed tenure and charges scaled to [0, 1], rounded to three decimals."""
     imputed = clean.impute_mean(_typed(spark, data_dir), NUMERIC)
     return features.scale_min_max(imputed, NUMERIC, 3).select(
         "customerID", *[c + "_scaled" for c in NUMERIC])
 
 
 def churn_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-hot arrays of the eleven service and account columns."""
     encoded = features.one_hot(_raw(spark, data_dir), SERVICE_COLUMNS)
     return encoded.select("customerID", *[c + "_vec" for c in SERVICE_COLUMNS])
 
 
 def churn_train_test_split(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """(customerID, split): a seeded, partitioning-independent 70/30 split."""
     return classify.split_column(_raw(spark, data_dir), seed).select("customerID", "split")
 
 
@@ -130,6 +147,7 @@ def churn_train_test_split(spark: SparkSession, data_dir: str, seed: int = DEFAU
 
 
 def fit_churn_preparation(train: DataFrame) -> PipelineModel:
+    """Fit the churn preparation pipeline on ``train``."""
     return features.fit_preparation(train, NUMERIC, "SeniorCitizen", PERSONAL_COLUMNS,
                                     SERVICE_COLUMNS)
 
@@ -179,11 +197,13 @@ def churn_classifier_training(spark: SparkSession, csv_path: str, seed: int = DE
 
 
 def churn_objective_history(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """(iteration, objective): training loss of the churn classifier per iteration."""
     _, model, _, _ = train_churn_model(_typed(spark, data_dir), seed)
     return classify.objective_history(spark, model)
 
 
 def churn_score_customers(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Held-out customers with the model's churn probability and predicted label."""
     _, model, _, test_ready = train_churn_model(_typed(spark, data_dir), seed)
     scored = classify.positive_probability(model.transform(test_ready))
     return scored.select("customerID", F.col("Label").alias("label"),
@@ -213,19 +233,23 @@ def stand_in_predictions(typed: DataFrame) -> DataFrame:
 
 
 def churn_weighted_f1(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(f1): class-size-weighted F1 of the stand-in rule 'Yes when tenure < 24'."""
     return classify.weighted_metrics(stand_in_predictions(_typed(spark, data_dir))).select("f1")
 
 
 def churn_metrics_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-class fpr, tpr, precision, recall and F1 of the stand-in rule."""
     return classify.metrics_by_label(stand_in_predictions(_typed(spark, data_dir))).select(
         "label", "fpr", "tpr", "precision", "recall", "f1")
 
 
 def churn_weighted_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy and class-size-weighted rates of the stand-in rule."""
     return classify.weighted_metrics(stand_in_predictions(_typed(spark, data_dir)))
 
 
 def churn_accuracy_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(tp, fp, accuracy, precision) of the stand-in rule for the class 'Yes'."""
     return classify.accuracy_precision(stand_in_predictions(_typed(spark, data_dir)), "Yes")
 
 

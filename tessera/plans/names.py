@@ -13,22 +13,27 @@ def _names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def names_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(rank, pos, value): names numbered 1..n in position order, every entry kept."""
     return ops.names_in_order(_names(spark, data_dir))
 
 
 def uppercase_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(pos, value) with full Unicode upper-casing."""
     return ops.uppercase_names(_names(spark, data_dir))
 
 
 def drop_empty_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names that are non-null and non-empty (' ' counts as non-empty)."""
     return ops.non_empty(_names(spark, data_dir)).select("pos", "value")
 
 
 def nth_nonempty_name(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The ``n``-th non-empty name in position order (no row when there are fewer)."""
     return ops.nth_item(ops.non_empty(_names(spark, data_dir)), "pos", n).select("pos", "value")
 
 
 def names_by_initial(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(initial, values): upper-cased names grouped by first code point, sorted, repeats kept."""
     return ops.group_by_initial(_names(spark, data_dir))
 
 

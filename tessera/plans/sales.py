@@ -23,98 +23,121 @@ def seller_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def typed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sale rows with product_id and num_pieces_sold read as integers (bad text to null)."""
     return _sales(spark, data_dir)
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(name, n): row count of each table of the sales star, repeats included."""
     names = ["shop_orders", "shop_products", "shop_sellers"]
     return ops.table_counts({n: read_table(spark, data_dir, n) for n in names})
 
 
 def orders_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(product_id, n): sale rows per integer product id; a null id is one group."""
     return ops.orders_per_product(_sales(spark, data_dir))
 
 
 def products_sold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(n): distinct products sold, a null product counting as one value."""
     return ops.products_sold(_sales(spark, data_dir))
 
 
 def top_product_by_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product value(s) with the most sale rows, all ties kept."""
     return ops.top_products_by_orders(_sales(spark, data_dir))
 
 
 def products_with_order_count(spark: SparkSession, data_dir: str, n: int = 1) -> DataFrame:
+    """Products that occur in exactly ``n`` sale rows."""
     return ops.products_with_count(_sales(spark, data_dir), n)
 
 
 def top_product_by_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product value(s) with the largest piece total, all ties kept."""
     return ops.top_products_by_pieces(_sales(spark, data_dir))
 
 
 def daily_distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(date, n): distinct products per sale date, by date with nulls first."""
     return ops.daily_distinct_products(_sales(spark, data_dir))
 
 
 def approx_daily_distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(date, n): HyperLogLog++ estimate of distinct non-null products per date."""
     return ops.approx_products_sold_per_day(_sales(spark, data_dir))
 
 
 def order_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(order_id, seller_id, total_price) for every sale row whose product is in the catalog."""
     return ops.order_revenue(_sales(spark, data_dir), _products(spark, data_dir))
 
 
 def revenue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(total, average): priced revenue and its mean over every sale row."""
     return ops.revenue_summary(_sales(spark, data_dir), _products(spark, data_dir))
 
 
 def seller_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(seller_id, revenue) over catalog-matched rows, highest first."""
     return ops.seller_revenue(_sales(spark, data_dir), _products(spark, data_dir))
 
 
 def quota_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(seller_id, avg_pct): mean share of the daily target one sale row's pieces make up."""
     return ops.quota_contribution(_sales(spark, data_dir),
                                   read_table(spark, data_dir, "shop_sellers"))
 
 
 def runner_up_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The second-highest and second-lowest seller by revenue, ties taking separate places."""
     rev = ops.revenue_by(_sales(spark, data_dir), _products(spark, data_dir), ["seller_id"])
     return ops.runner_up_sellers(rev)
 
 
 def product_seller_pieces(spark: SparkSession, data_dir: str, product_id: int = 0) -> DataFrame:
+    """(seller_id, pieces, n) for the sale rows of one product (default the hot product 0)."""
     return ops.product_seller_pieces(_sales(spark, data_dir), product_id)
 
 
 def product_seller_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense ranks of each product's sellers by pieces from both ends, with level flags."""
     return ops.product_seller_ranks(_sales(spark, data_dir))
 
 
 def product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(product_id, product_name, n, pieces, revenue) per catalog product that sold."""
     return ops.product_revenue(_sales(spark, data_dir), _products(spark, data_dir))
 
 
 def sorted_sales_head(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The ``n`` typed sale rows with the most pieces, ties by order id."""
     order = [F.col("num_pieces_sold").desc_nulls_last(), F.col("order_id").asc()]
     return ops.sorted_head(_sales(spark, data_dir), order, n)
 
 
 def bill_letter_counts(spark: SparkSession, data_dir: str, needle: str = "A") -> DataFrame:
+    """(order_id, n): case-sensitive occurrences of ``needle`` in each bill."""
     return ops.letter_counts(read_table(spark, data_dir, "shop_orders"), needle)
 
 
 def bill_md5_chain(spark: SparkSession, data_dir: str, rounds: int = 3) -> DataFrame:
+    """(order_id, chained): ``rounds`` appended hex MD5 digests per bill."""
     return ops.md5_chain_bills(read_table(spark, data_dir, "shop_orders"), rounds)
 
 
 def bill_md5_iterate(spark: SparkSession, data_dir: str, rounds: int = 3) -> DataFrame:
+    """(order_id, hashed): the bill hashed ``rounds`` times with MD5."""
     return ops.md5_iterate_bills(read_table(spark, data_dir, "shop_orders"), rounds)
 
 
 def hash_bills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bill hashed: SHA-256 for odd order ids, else an MD5 chain of one round per 'A'."""
     return ops.hash_bills(read_table(spark, data_dir, "shop_orders"))
 
 
 def bill_hash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(n_rows, n_distinct, n_duplicates) over the hashed bills."""
     hashed = ops.hash_bills(read_table(spark, data_dir, "shop_orders"))
     return ops.duplicate_report(hashed, "hashed_bill")
 

@@ -23,6 +23,7 @@ MESSAGE_TABLE = "ride_messages.parquet"
 
 
 def message_source(data_dir: str) -> MessageSource:
+    """The message table of a data folder as a stream source."""
     return MessageSource.folder(data_dir, glob=MESSAGE_TABLE)
 
 
@@ -53,12 +54,14 @@ def decode_trip_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drain the message stream into (partition, offset, timestamp, text) with a checkpoint."""
     run = new_run_dir(spark, "message-texts")
     return stream_jobs.read_message_stream(spark, message_source(data_dir), f"{run}/out",
                                            f"{run}/checkpoint")
 
 
 def score_trip_stream(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Score the message stream in 5-second micro-batches with a model loaded once."""
     run = new_run_dir(spark, "scored-trips")
     scored = stream_jobs.score_trip_stream(spark, message_source(data_dir),
                                            model_path or default_model(spark),
@@ -68,6 +71,7 @@ def score_trip_stream(spark: SparkSession, data_dir: str, model_path: str | None
 
 def republish_scored_trips(spark: SparkSession, data_dir: str, model_path: str | None = None,
                            sink: MessageSink | None = None) -> DataFrame:
+    """Send each scored message to a sink as JSON with its cluster, with a checkpoint."""
     run = new_run_dir(spark, "republished-trips")
     sink = sink or MessageSink.folder(f"{run}/out")
     return stream_jobs.republish_scored_trips(spark, message_source(data_dir),

@@ -18,31 +18,38 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_count_space(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(word, n) with tokens between single spaces, empty tokens included."""
     return wc.word_count_space(_lines(spark, data_dir))
 
 
 def word_count_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(word, n) with tokens separated by runs of Unicode white space."""
     return wc.word_count_whitespace(_lines(spark, data_dir))
 
 
 def word_count_regex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(word, n) with tokens made of letters, digits, '_' and apostrophes."""
     return wc.word_count_regex(_lines(spark, data_dir))
 
 
 def frequent_words(spark: SparkSession, data_dir: str, threshold: int = 1) -> DataFrame:
+    """Single-space word counts that reach ``threshold``."""
     return wc.frequent_words(wc.word_count_space(_lines(spark, data_dir)), threshold)
 
 
 def vocabulary_char_counts(spark: SparkSession, data_dir: str, threshold: int = 1) -> DataFrame:
+    """(char, n): code points over the distinct frequent words, each word once."""
     words = wc.frequent_words(wc.word_count_space(_lines(spark, data_dir)), threshold)
     return wc.vocabulary_char_counts(words)
 
 
 def merge_partial_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(word, n): 'word<TAB>count' lines summed per word, malformed lines skipped."""
     return wc.merge_counts(read_table(spark, data_dir, "partial_counts"))
 
 
 def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(path, line_no, text): each line as lower-case letter words without stop words."""
     return wc.stop_word_lines(_lines(spark, data_dir), ["path", "line_no"])
 
 

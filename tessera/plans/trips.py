@@ -28,56 +28,68 @@ def _pickups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_trip_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickups with ts (UTC instant) and epoch_s parsed from date_time."""
     return trips.with_event_time(_pickups(spark, data_dir))
 
 
 def trip_calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(date_time, date, day, time) text parts of each pickup time, in UTC."""
     timed = trips.with_event_time(_pickups(spark, data_dir))
     parts = trips.calendar_parts("epoch_s")
     return timed.select("date_time", *[parts[k].alias(k) for k in ("date", "day", "time")])
 
 
 def assign_trip_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(uuid, ...): pickups numbered 1..n in the publisher's total order."""
     return trips.assign_sequence(_pickups(spark, data_dir)).select("uuid", *PICKUP_COLUMNS)
 
 
 def trip_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nine-field document of every pickup (uuid, coordinates, times, location)."""
     return trips.trip_documents(trips.assign_sequence(_pickups(spark, data_dir)))
 
 
 def shuffle_trips(spark: SparkSession, data_dir: str, seed: int = 7) -> DataFrame:
+    """(rank, ...): a seeded permutation of the pickups, independent of partitioning."""
     return ordering.seeded_permutation(_pickups(spark, data_dir), seed).select("rank", *PICKUP_COLUMNS)
 
 
 def sample_trips_fraction(spark: SparkSession, data_dir: str, fraction: float = 0.2,
                           seed: int = 7) -> DataFrame:
+    """A seeded Bernoulli sample of about ``fraction`` of the pickups."""
     return ordering.bernoulli_sample(_pickups(spark, data_dir), fraction, seed)
 
 
 def sample_trips_exact(spark: SparkSession, data_dir: str, fraction: float = 0.2,
                        seed: int = 7) -> DataFrame:
+    """A seeded sample of exactly floor(fraction x n) pickups."""
     return ordering.exact_sample(_pickups(spark, data_dir), fraction, seed)
 
 
 def trip_base_dummies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickups with one 0/1 indicator column per dispatch base."""
     return features.dummy_columns(_pickups(spark, data_dir), "base", "base_")
 
 
 def hashed_trip_features(df: DataFrame) -> DataFrame:
+    """Add the hashed (lat, lon, base) feature vector as ``features``."""
     return features.hash_features(df, ["lat", "lon"], ["base"], HASH_SIZE)
 
 
 def trip_hashed_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickups with the used slots and values of their hashed feature vector."""
     hashed = hashed_trip_features(_pickups(spark, data_dir))
     return features.sparse_parts(hashed, "features").select(*PICKUP_COLUMNS, "indices", "values")
 
 
 def fit_trip_clusters(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """(cluster, lat, lon): k-means centers of the pickup coordinates, by lat then lon."""
     _, centers = cluster.fit_coordinate_model(cluster.usable_points(_pickups(spark, data_dir)), k)
     return cluster.centers_table(spark, centers)
 
 
 def trip_cluster_centers(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """(cluster, lat, lon, n): fitted centers with the number of pickups nearest each."""
     points = cluster.usable_points(_pickups(spark, data_dir))
     _, centers = cluster.fit_coordinate_model(points, k)
     sizes = cluster.cluster_sizes(cluster.assign_clusters(points, centers))
@@ -114,26 +126,32 @@ def fit_mixed_trip_clusters(spark: SparkSession, data_dir: str, k: int = 5,
 
 
 def assign_trip_clusters(spark: SparkSession, data_dir: str, centers=None) -> DataFrame:
+    """Pickups labelled with their nearest given center (default the four areas)."""
     return cluster.assign_clusters(_pickups(spark, data_dir), centers or DEFAULT_CENTERS)
 
 
 def trip_cluster_sizes(spark: SparkSession, data_dir: str, centers=None) -> DataFrame:
+    """(cluster, n): pickups per nearest given center."""
     return cluster.cluster_sizes(assign_trip_clusters(spark, data_dir, centers))
 
 
 def trip_cluster_cost(spark: SparkSession, data_dir: str, centers=None) -> DataFrame:
+    """(cost): sum of squared distances to the nearest given center."""
     return cluster.cluster_cost(_pickups(spark, data_dir), centers or DEFAULT_CENTERS)
 
 
 def trip_cluster_silhouette(spark: SparkSession, data_dir: str, centers=None) -> DataFrame:
+    """(silhouette): mean squared-Euclidean silhouette under the given centers."""
     return cluster.silhouette(assign_trip_clusters(spark, data_dir, centers))
 
 
 def cluster_map_points(spark: SparkSession, data_dir: str, centers=None) -> DataFrame:
+    """(kind, cluster, lat, lon): labelled points, centroids and the map center."""
     return cluster.map_points(_pickups(spark, data_dir), centers or DEFAULT_CENTERS)
 
 
 def sweep_trip_k(spark: SparkSession, data_dir: str, k_min: int = 2, k_max: int = 9) -> DataFrame:
+    """(k, cost, silhouette) of a coordinate k-means fit for each k in the range."""
     points = cluster.usable_points(_pickups(spark, data_dir))
     rows = cluster.sweep_k(points, list(range(k_min, k_max + 1)))
     return spark.createDataFrame([(k, cost, sil) for k, cost, sil, _ in rows],
@@ -141,6 +159,7 @@ def sweep_trip_k(spark: SparkSession, data_dir: str, k_min: int = 2, k_max: int
 
 
 def fit_best_trip_k(spark: SparkSession, data_dir: str, k_max: int = 9) -> DataFrame:
+    """(k, cost, chosen): costs for k = 1..k_max and the knee of the curve."""
     points = cluster.usable_points(_pickups(spark, data_dir))
     costs = {1: cluster.single_cluster_cost(points)}
     costs.update({k: cost for k, cost, _, _ in cluster.sweep_k(points, list(range(2, k_max + 1)))})
@@ -150,6 +169,7 @@ def fit_best_trip_k(spark: SparkSession, data_dir: str, k_max: int = 9) -> DataF
 
 
 def save_coordinate_model(spark: SparkSession, data_dir: str, path: str, k: int = 3) -> PipelineModel:
+    """Fit the coordinate model and save it (with its assembler) to ``path``."""
     model, _ = cluster.fit_coordinate_model(cluster.usable_points(_pickups(spark, data_dir)), k)
     model.write().save(path)
     return model
