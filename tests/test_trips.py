@@ -1,7 +1,6 @@
 import math
 import struct
 
-import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import cluster, ordering, trips as trip_ops
