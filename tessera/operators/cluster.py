@@ -60,24 +60,31 @@ def cluster_cost(df: DataFrame, centers: list[Center]) -> DataFrame:
             .agg(F.sum(nearest_distance(centers)).alias("cost")))
 
 
-def silhouette(assigned: DataFrame, col: str = "cluster") -> DataFrame:
+def silhouette(assigned: DataFrame, col: str = "cluster",
+               origin: Center | None = None) -> DataFrame:
     """Mean squared-Euclidean silhouette over points with a cluster; null with fewer than
     two non-empty clusters. One aggregate for the per-cluster sums (k rows reach the
-    driver), then one pass over the points."""
+    driver), then one pass over the points.
+
+    Coordinates are shifted by ``origin`` (default: the mean of the cluster means, which
+    costs one more small aggregate) to keep the sums well conditioned; pass the mean of
+    the centers when they are known.
+    """
     pts = assigned.where(F.col(col).isNotNull() & F.col("lat").isNotNull()
                          & F.col("lon").isNotNull())
-    stats = pts.groupBy(col).agg(F.count(F.lit(1)).alias("n"), F.avg("lat").alias("mlat"),
-                                 F.avg("lon").alias("mlon")).collect()
     spark = assigned.sparkSession
-    if len(stats) < 2:
-        return spark.createDataFrame([(None,)], "silhouette double")
-    # Shift to the mean of the cluster means to keep the sums well conditioned.
-    olat = sum(r.mlat for r in stats) / len(stats)
-    olon = sum(r.mlon for r in stats) / len(stats)
+    if origin is None:
+        stats = pts.groupBy(col).agg(F.avg("lat").alias("mlat"), F.avg("lon").alias("mlon")).collect()
+        if len(stats) < 2:
+            return spark.createDataFrame([(None,)], "silhouette double")
+        origin = (sum(r.mlat for r in stats) / len(stats), sum(r.mlon for r in stats) / len(stats))
+    olat, olon = origin
     x, y = F.col("lat") - olat, F.col("lon") - olon
     sums = (pts.groupBy(col).agg(F.count(F.lit(1)).alias("n"), F.sum(x).alias("sx"),
                                  F.sum(y).alias("sy"), F.sum(x * x + y * y).alias("q"))
             .collect())
+    if len(sums) < 2:
+        return spark.createDataFrame([(None,)], "silhouette double")
     norm = x * x + y * y
     own_a, other_b = None, None
     for r in sums:
@@ -96,13 +103,18 @@ def silhouette(assigned: DataFrame, col: str = "cluster") -> DataFrame:
     return pts.agg(F.avg(s).alias("silhouette"))
 
 
+def mean_point(centers: list[Center]) -> Center:
+    """The unweighted mean of the centers."""
+    return (sum(c[0] for c in centers) / len(centers), sum(c[1] for c in centers) / len(centers))
+
+
 def map_points(df: DataFrame, centers: list[Center]) -> DataFrame:
     """Labelled points, the centroids and a map center (the unweighted centroid mean)."""
     spark = df.sparkSession
     points = (df.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
               .select(F.lit("point").alias("kind"), nearest_center(centers).alias("cluster"),
                       "lat", "lon"))
-    mid = (sum(c[0] for c in centers) / len(centers), sum(c[1] for c in centers) / len(centers))
+    mid = mean_point(centers)
     fixed = spark.createDataFrame(
         [("centroid", i, float(c[0]), float(c[1])) for i, c in enumerate(centers)]
         + [("center", None, float(mid[0]), float(mid[1]))],
@@ -161,7 +173,7 @@ def sweep_k(points: DataFrame, ks: list[int], seed: int = 1, max_iter: int = 20,
     def one(k: int):
         _, centers = fit_coordinate_model(cached, k, seed, max_iter, tol)
         cost = cluster_cost(cached, centers).first().cost
-        sil = silhouette(assign_clusters(cached, centers)).first().silhouette
+        sil = silhouette(assign_clusters(cached, centers), origin=mean_point(centers)).first().silhouette
         return (k, float(cost), sil, centers)
 
     try:

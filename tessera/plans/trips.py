@@ -142,7 +142,9 @@ def trip_cluster_cost(spark: SparkSession, data_dir: str, centers=None) -> DataF
 
 def trip_cluster_silhouette(spark: SparkSession, data_dir: str, centers=None) -> DataFrame:
     """(silhouette): mean squared-Euclidean silhouette under the given centers."""
-    return cluster.silhouette(assign_trip_clusters(spark, data_dir, centers))
+    centers = centers or DEFAULT_CENTERS
+    return cluster.silhouette(assign_trip_clusters(spark, data_dir, centers),
+                              origin=cluster.mean_point(centers))
 
 
 def cluster_map_points(spark: SparkSession, data_dir: str, centers=None) -> DataFrame:
