@@ -4,23 +4,26 @@ Parquet has no upsert, and a job must not overwrite the files it is reading. Doc
 are therefore spread over a fixed number of key-hash buckets, and every write adds a new
 *version* of only the buckets it touches:
 
-    root/bucket=<b>/version=<v>/part-*.parquet     documents
-    root/_commits/version=<v>/                     one row per committed bucket version
+    root/bucket=<b>/version=<v>/attempt=<a>/part-*.parquet   documents
+    root/_commits/version=<v>/                               one row per committed bucket
 
-A version becomes visible only after its commit rows are written, so a failed or
-half-finished write is never read. ``reset`` commits an empty generation: later reads
+A version becomes visible only after its commit rows are written, and the rows name the
+write attempt, so files of a failed or retried write are never read. ``reset`` commits an
+empty generation: later reads
 ignore everything committed before it. Readers pick, per bucket, the newest committed
 version, which Spark turns into partition pruning over the bucket/version folders.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.session import ensure_checkpoint_dir
 
-COMMIT_SCHEMA = "version long, bucket int, reset boolean"
+COMMIT_SCHEMA = "version long, bucket int, reset boolean, attempt string"
 
 
 class DocumentStore:
@@ -38,8 +41,8 @@ class DocumentStore:
                 return None
             raise
 
-    def _state(self) -> tuple[int, int, list[tuple[int, int]]]:
-        """(last version, last reset version, [(bucket, version)] visible now).
+    def _state(self) -> tuple[int, int, list[tuple[int, int, str]]]:
+        """(last version, last reset version, [(bucket, version, attempt)] visible now).
 
         Both answers are aggregates over the commit log, so at most one row per bucket
         reaches the driver however many versions have been written."""
@@ -53,11 +56,14 @@ class DocumentStore:
         reset = head.reset or 0
         newest = (commits.where((F.col("version") >= reset) & F.col("bucket").isNotNull()
                                 & ~F.col("reset"))
-                  .groupBy("bucket").agg(F.max("version").alias("v")).collect())
-        return head.last, reset, sorted((r.bucket, r.v) for r in newest)
-
-    def _commit(self, version: int, buckets: list[int], reset: bool = False) -> None:
-        rows = [(version, b, reset) for b in buckets] or [(version, None, reset)]
+                  .groupBy("bucket")
+                  .agg(F.max_by(F.struct("version", "attempt"), "version").alias("v"))
+                  .select("bucket", "v.version", "v.attempt").collect())
+        return head.last, reset, sorted((r.bucket, r.version, r.attempt) for r in newest)
+
+    def _commit(self, version: int, buckets: list[int], reset: bool = False,
+                attempt: str | None = None) -> None:
+        rows = [(version, b, reset, attempt) for b in buckets] or [(version, None, reset, attempt)]
         (self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write
          .mode("errorifexists").parquet(f"{self.root}/_commits/version={version}"))
 
@@ -78,9 +84,14 @@ class DocumentStore:
             if schema is None:
                 raise ValueError("the store is empty; pass a schema (DDL text or StructType)")
             return self.spark.createDataFrame([], schema)
-        pick = self.spark.createDataFrame(visible, "bucket int, version long")
+        return self._visible_rows(visible).drop("bucket")
+
+    def _visible_rows(self, picks: list[tuple[int, int, str]]) -> DataFrame:
+        """Rows of the given (bucket, version, attempt) folders; the small pick table is
+        broadcast and prunes the partition folders that are read."""
+        pick = self.spark.createDataFrame(picks, "bucket int, version long, attempt string")
         data = self.spark.read.parquet(self.root)
-        return data.join(F.broadcast(pick), ["bucket", "version"]).drop("bucket", "version")
+        return data.join(F.broadcast(pick), ["bucket", "version", "attempt"]).drop("version", "attempt")
 
     def upsert(self, docs: DataFrame, newest_first: list | None = None) -> int:
         """Store ``docs``; a key already present is replaced. Within ``docs`` one row per key
@@ -96,18 +107,18 @@ class DocumentStore:
         touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]
         if not touched:
             return last
-        current = dict(visible)
-        keep = [(b, current[b]) for b in touched if b in current]
+        current = {b: (v, a) for b, v, a in visible}
+        keep = [(b, *current[b]) for b in touched if b in current]
         merged = incoming
         if keep:
-            pick = self.spark.createDataFrame(keep, "bucket int, version long")
-            old = (self.spark.read.parquet(self.root)
-                   .join(F.broadcast(pick), ["bucket", "version"]).drop("version"))
+            old = self._visible_rows(keep)
             survivors = old.join(incoming.select(self.key, "bucket"), [self.key, "bucket"],
                                  "left_anti")
             merged = incoming.unionByName(survivors.select(*incoming.columns))
-        (merged.withColumn("version", F.lit(version).cast("long"))
+        # A letter prefix keeps the folder value a string under partition type inference.
+        attempt = "a" + uuid.uuid4().hex[:12]
+        (merged.withColumns({"version": F.lit(version).cast("long"), "attempt": F.lit(attempt)})
          .repartition("bucket").write.mode("append")
-         .partitionBy("bucket", "version").parquet(self.root))
-        self._commit(version, touched)
+         .partitionBy("bucket", "version", "attempt").parquet(self.root))
+        self._commit(version, touched, attempt=attempt)
         return version
