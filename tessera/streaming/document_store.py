@@ -9,9 +9,9 @@ are therefore spread over a fixed number of key-hash buckets, and every write ad
 
 A version becomes visible only after its commit rows are written, and the rows name the
 write attempt, so files of a failed or retried write are never read. ``reset`` commits an
-empty generation: later reads
-ignore everything committed before it. Readers pick, per bucket, the newest committed
-version, which Spark turns into partition pruning over the bucket/version folders.
+empty generation: later reads ignore everything committed before it. Readers pick, per
+bucket, the newest committed version, which Spark turns into partition pruning over the
+bucket/version/attempt folders.
 """
 
 from __future__ import annotations
