@@ -153,3 +153,34 @@ def test_backfill_of_empty_pickups(spark, tmp_path):
     spark.createDataFrame([], SCHEMAS["ride_pickups"]).write.parquet(str(d / "ride_pickups.parquet"))
     docs = streams.backfill_trip_documents(spark, str(d), str(tmp_path / "store"))
     assert docs.count() == 0 and "prediction" in docs.columns
+
+
+def test_store_ignores_uncommitted_files(spark, tmp_path):
+    root = str(tmp_path / "docs")
+    store = DocumentStore(spark, root, key="uuid", buckets=2)
+    store.upsert(spark.createDataFrame([(1, "a"), (2, "b")], "uuid long, v string"))
+    # Files of a write that died before its commit: same layout, no commit row.
+    orphan = spark.createDataFrame([(1, "zzz", 0, 2, "aorphan"), (2, "zzz", 1, 2, "aorphan")],
+                                   "uuid long, v string, bucket int, version long, attempt string")
+    orphan.write.mode("append").partitionBy("bucket", "version", "attempt").parquet(root)
+    assert sorted(map(tuple, store.read().collect())) == [(1, "a"), (2, "b")]
+    store.upsert(spark.createDataFrame([(2, "B")], "uuid long, v string"))
+    assert sorted(map(tuple, store.read().collect())) == [(1, "a"), (2, "B")]
+
+
+def test_index_stream_restart_keeps_one_document_per_uuid(spark, small_dir):
+    root, chunks, n = _split_messages(spark, small_dir, 2)
+    src_dir = f"{root}/src"
+    chunks[0].coalesce(1).write.parquet(f"{src_dir}/batch=0")
+    model = streams.default_model(spark)
+    store = DocumentStore(spark, f"{root}/store", buckets=4)
+    source = MessageSource.folder(src_dir)
+    stream_jobs.index_trip_stream(spark, source, model, store, f"{root}/ckpt")
+    chunks[1].coalesce(1).write.parquet(f"{src_dir}/batch=1")
+    # The first half again, as a replay arriving later.
+    chunks[0].coalesce(1).write.parquet(f"{src_dir}/batch=2")
+    docs = stream_jobs.index_trip_stream(spark, source, model, store, f"{root}/ckpt")
+    decoded = trip_ops.decode_messages(_messages(spark, small_dir)) \
+        .where("uuid is not null and Lat is not null and Lon is not null")
+    assert docs.count() == docs.select("uuid").distinct().count() == \
+        decoded.select("uuid").distinct().count()
