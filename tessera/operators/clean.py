@@ -41,22 +41,19 @@ def positive_flag(c: str):
 def column_modes(df: DataFrame, cols: list[str], cumulative: bool = False) -> DataFrame:
     """(column, mode, n): most frequent non-null value per column, ties to the smallest.
 
-    Independent modes unpivot the columns and count (column, value) pairs in one pass.
-    With ``cumulative``, each column only counts rows that are non-null in every earlier
-    column, which needs one filtered count per column.
+    Both forms make one pass: the columns are unpivoted into (column, value) entries and
+    counted together. With ``cumulative``, each column only counts rows that are non-null
+    in every earlier column; a flag carried with each entry selects those rows.
     """
     if cumulative:
-        parts = []
-        for i, c in enumerate(cols):
-            kept = df
-            for prev in cols[:i]:
-                kept = kept.where(F.col(prev).isNotNull())
-            parts.append(kept.where(F.col(c).isNotNull()).groupBy(F.col(c).alias("value"))
-                         .agg(F.count(F.lit(1)).alias("n"))
-                         .select(F.lit(c).alias("column"), "value", "n"))
-        counts = parts[0]
-        for p in parts[1:]:
-            counts = counts.unionByName(p)
+        entries, prefix = [], F.lit(True)
+        for c in cols:
+            entries.append(F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value"),
+                                    prefix.alias("ok")))
+            prefix = prefix & F.col(c).isNotNull()
+        counts = (df.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+                  .where(F.col("ok") & F.col("value").isNotNull())
+                  .groupBy("column", "value").agg(F.count(F.lit(1)).alias("n")))
     else:
         counts = (melt(df, cols).where(F.col("value").isNotNull())
                   .groupBy("column", "value").agg(F.count(F.lit(1)).alias("n")))

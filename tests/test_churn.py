@@ -122,3 +122,16 @@ def test_one_hot_matches_index(spark, small_dir):
         for c in churn.SERVICE_COLUMNS:
             v = r[c + "_vec"]
             assert sum(v) == 1.0 and v.index(1.0) == int(r[c + "_index"])
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_cumulative_modes_match_sql(spark, request, which):
+    d = request.getfixturevalue(which)
+    cols = churn.MODE_COLUMNS
+    parts = []
+    for i, c in enumerate(cols):
+        cond = " AND ".join([f'"{p}" IS NOT NULL' for p in cols[:i + 1]])
+        parts.append(f"SELECT * FROM (SELECT '{c}' AS \"column\", \"{c}\" AS mode, COUNT(*) AS n "
+                     f"FROM churn_customers WHERE {cond} GROUP BY 2 ORDER BY n DESC, mode LIMIT 1)")
+    sql = " UNION ALL ".join(parts)
+    assert_same(churn.churn_column_modes(spark, d, cumulative=True), duck(d), sql)
