@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import cluster, trips
-from tessera.plans.trips import (DEFAULT_CENTERS, PARSE_TRIP_TIMES_SQL, TRIP_DOCUMENTS_SQL,
-                                 _nearest_sql)
+from tessera.plans.trips import (_LOC, _TS, DEFAULT_CENTERS, PARSE_TRIP_TIMES_SQL,
+                                 TRIP_DOCUMENTS_SQL, _nearest_sql)
 from tessera.session import new_run_dir
 from tessera.sources.messages import MessageSink, MessageSource
 from tessera.sources.tables import read_table
@@ -153,3 +153,17 @@ SELECT "partition" AS source_partition, "offset" AS source_offset,
                         'uuid', uuid, 'prediction', {_nearest_sql(DEFAULT_CENTERS, "Lat", "Lon")})
             AS VARCHAR) AS value
 FROM ({DECODE_TRIP_MESSAGES_SQL}) WHERE Lat IS NOT NULL AND Lon IS NOT NULL"""
+
+INDEX_TRIP_STREAM_SQL = f"""
+WITH d AS (SELECT * FROM ({DECODE_TRIP_MESSAGES_SQL})
+           WHERE uuid IS NOT NULL AND Lat IS NOT NULL AND Lon IS NOT NULL),
+newest AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY uuid ORDER BY "offset" DESC,
+                                        "partition" DESC) AS r FROM d),
+t AS (SELECT uuid, Lat AS lat, Lon AS lon, "Date/Time" AS date_time
+      FROM newest WHERE r = 1),
+p AS (SELECT *, {_TS} AS ts FROM t)
+SELECT uuid, lat, lon, date_time, strftime(ts, '%Y-%m-%d') AS date,
+       CAST(day(ts) AS VARCHAR) AS day, strftime(ts, '%H:%M:%S') AS time, ts AS timestamp,
+       CAST(floor(epoch(ts)) AS BIGINT) AS epoch_s, {_LOC} AS location,
+       {_nearest_sql(DEFAULT_CENTERS)} AS prediction
+FROM p"""

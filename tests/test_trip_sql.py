@@ -8,7 +8,7 @@ CASES = [(trips, n) for n in ["parse_trip_times", "trip_calendar_parts", "assign
                               "trip_cluster_cost", "trip_cluster_silhouette", "cluster_map_points"]] + \
         [(streams, n) for n in ["decode_trip_messages", "read_message_stream", "score_trip_stream",
                                 "backfill_trip_documents", "publish_trip_messages",
-                                "republish_scored_trips"]]
+                                "republish_scored_trips", "index_trip_stream"]]
 
 
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
