@@ -131,12 +131,21 @@ def seller_revenue_share(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def revenue_summary(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Total priced revenue, and that total divided by every sale row before the join."""
-    total = revenue_by(sales.withColumn("_all", F.lit(0)), products, ["_all"]) \
-        .select(F.sum("revenue")).scalar()
-    return sales.agg(F.count(F.lit(1)).alias("_rows")).select(
-        total.alias("total"),
-        F.try_divide(total.cast("double"), F.col("_rows").cast("double")).alias("average"))
+    """Total priced revenue, and that total divided by every sale row before the join.
+
+    One scan: rows and pieces are counted per product (a null or unknown product is a
+    group too), the catalog is left-joined to that small table, and one aggregate gives
+    both the priced total and the count of all sale rows.
+    """
+    per_product = sales.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum("num_pieces_sold").alias("_pieces"))
+    priced = join_dimension(per_product, products.select("product_id", "price"),
+                            "product_id", "left")
+    totals = priced.agg(F.sum(F.col("_pieces") * F.col("price")).alias("total"),
+                        F.sum("_rows").alias("_n"))
+    return totals.select(
+        "total",
+        F.try_divide(F.col("total").cast("double"), F.col("_n").cast("double")).alias("average"))
 
 
 def quota_contribution(sales: DataFrame, sellers: DataFrame) -> DataFrame:
