@@ -64,33 +64,32 @@ def exact_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     """Exactly floor(fraction x n) rows: the first rows of the seeded hash order.
 
     The seeded hash maps rows uniformly onto [0, 1), so the cut lies near ``fraction``.
-    One aggregate counts all rows and the rows below a lower and an upper bound around
-    it; every row below the lower bound is kept, and only the narrow band between the
-    bounds is ordered and numbered to take the rows still missing. The full table is
-    never sorted. If a bound misses (a very unlikely draw, or one value holding many
-    rows), the band is widened and counted again.
+    One aggregate counts all rows and the rows below a ladder of bounds around it
+    (fraction -/+ 1e-9 ... 0.5, and 0 and 1); every row below the tightest lower bound is
+    kept, and only the band up to the tightest upper bound is ordered and numbered to
+    take the rows still missing. The full table is never sorted.
     """
     cols = df.columns
     keyed = df.withColumn("_h", row_hash(seed, cols)).withColumn("_u", unit_interval(F.col("_h")))
     frac = float(fraction)
-    width = None
-    while True:
-        if width is None:
-            n = keyed.count()
-            width = 8.0 * (max(frac * (1 - frac), 1e-12) / max(n, 1)) ** 0.5 + 1e-9
-        lo, hi = max(frac - width, 0.0), min(frac + width, 1.0)
-        counts = keyed.agg(F.count_if(F.col("_u") < lo).alias("below"),
-                           F.count_if(F.col("_u") < hi).alias("upto"),
-                           F.count(F.lit(1)).alias("n")).first()
-        m = int(frac * counts.n)
-        if (counts.below <= m <= counts.upto) or (lo == 0.0 and hi == 1.0):
-            break
-        width *= 4
-    need = m - counts.below
+    steps = sorted({d * m for d in (1e-9, 1e-8, 1e-7, 1e-6, 1e-5, 1e-4, 1e-3, 1e-2, 1e-1)
+                    for m in (1, 2, 5)} | {0.5})
+    bounds = sorted({0.0, 1.0} | {min(max(frac + sgn * d, 0.0), 1.0) for d in steps
+                                   for sgn in (-1, 1)})
+    row = keyed.agg(F.count(F.lit(1)).alias("n"),
+                    *[F.count_if(F.col("_u") < b).alias(f"b{i}") for i, b in enumerate(bounds)]).first()
+    below = {b: row[f"b{i}"] for i, b in enumerate(bounds)}
+    below[1.0] = row.n
+    m = int(frac * row.n)
+    lo = max(b for b in bounds if below[b] <= m)
+    hi = min(b for b in bounds if below[b] >= m and b >= lo)
+    need = m - below[lo]
     inside = keyed.where(F.col("_u") < lo).select(*cols)
     if need <= 0:
         return inside
     band = keyed.where((F.col("_u") >= lo) & (F.col("_u") < hi))
+    if hi == 1.0:
+        band = keyed.where(F.col("_u") >= lo)
     order = [F.col("_u"), F.col("_h")] + [F.col(c).asc_nulls_last() for c in cols]
     ranked = number_rows(band, order, "_rank")
     return inside.unionByName(ranked.where(F.col("_rank") <= need).select(*cols))

@@ -241,3 +241,13 @@ def test_hashed_training_sweep(spark, small_dir, tmp_path):
         cluster.usable_points(spark.read.option("header", "true").option("inferSchema", "true").csv(csv))
         .where("base is not null"))
     assert scored.select("prediction").distinct().count() == 5
+
+
+def test_exact_sample_edges(spark):
+    df = spark.createDataFrame([("x",)] * 40 + [(str(i),) for i in range(60)], "v string")
+    assert ordering.exact_sample(df, 0.0, 1).count() == 0
+    assert ordering.exact_sample(df, 1.0, 1).count() == 100
+    got = ordering.exact_sample(df, 0.35, 2).collect()
+    assert len(got) == 35 and sum(1 for r in got if r.v == "x") <= 40
+    again = ordering.exact_sample(df.repartition(7), 0.35, 2).collect()
+    assert sorted(r.v for r in got) == sorted(r.v for r in again)
