@@ -56,3 +56,19 @@ def test_seller_filter_reaches_scan(spark, small_dir):
     df = sales.typed_sales(spark, small_dir).where(F.col("seller_id") == 3)
     plan = plan_text(df)
     assert "PushedFilters: [IsNotNull(seller_id), EqualTo(seller_id,3)]" in plan
+
+
+def _order_scans(text: str) -> int:
+    return sum(1 for line in text.splitlines()
+               if line.strip().startswith("Location:") and "shop_orders" in line)
+
+
+def test_revenue_summary_reads_sales_once(spark, small_dir):
+    assert _order_scans(plan_text(sales.revenue_summary(spark, small_dir))) == 1
+
+
+def test_share_total_reuses_the_revenue_shuffle(spark, small_dir):
+    df = sales.seller_revenue_share(spark, small_dir)
+    df.collect()
+    # After execution the total's subquery reads the main aggregation's shuffle output.
+    assert "ReusedExchange" in plan_text(df)
