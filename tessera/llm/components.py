@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.session import new_run_dir
@@ -15,7 +15,29 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+class Scratch:
+    """Tables written to the shared folder for the length of a ``with`` block, then deleted."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.paths = spark, []
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        path = new_run_dir(self.spark, name)
+        self.paths.append(path)
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
+
+    def __exit__(self, *_) -> None:
+        context = self.spark.sparkContext
+        for path in self.paths:
+            path = context._jvm.org.apache.hadoop.fs.Path(path)
+            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def connected_components(links: DataFrame, scratch: Scratch, a: str = "a", b: str = "b") -> DataFrame:
     """Smallest node that each linked node reaches: ``node`` and ``component``, both bigint.
 
     Alternates two steps until nothing changes: every node hands its larger neighbours to its
@@ -25,7 +47,7 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     def star(rows: DataFrame) -> DataFrame:
         return rows.where("node <> component").distinct()
 
-    current = written(star(links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("component"))), "links")
+    current = scratch.write(star(links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("component"))), "links")
     state = None
     while True:
         flipped = current.select(F.col("component").alias("node"), F.col("node").alias("component"))
@@ -35,7 +57,7 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
                      .select(F.col("component").alias("node"), F.col("least").alias("component")))
         least = large.groupBy("node").agg(F.min("component").alias("least"))
         small = large.join(least, "node").select(F.col("component").alias("node"), F.col("least").alias("component"))
-        current = written(star(small.unionByName(least.withColumnRenamed("least", "component"))), "links")
+        current = scratch.write(star(small.unionByName(least.withColumnRenamed("least", "component"))), "links")
         new = current.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "component"))).first()
         if new == state:
             return current

@@ -16,8 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.components import Scratch, written
 from tessera.llm.contamination import with_text
-from tessera.session import new_run_dir
 from tessera.sources.tables import table_path
 
 MIN_WORDS = 50
@@ -82,16 +82,15 @@ def line_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Lines to delete: ``doc_id``, ``version`` and ``repeats``, positions among ``text_lines``."""
-    spark = docs.sparkSession
-    table = new_run_dir(spark, "line-runs")
-    line_runs(docs, min_words).write.parquet(table)
-    runs = spark.read.parquet(table)
-    place = F.struct("doc_id", "version", "start")
-    first = (runs.groupBy("name", "check").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
-             .where("n > 1").drop("n"))
-    later = runs.join(first, ["name", "check"]).where(~place.eqNullSafe(F.col("first")))
-    covered = later.select("doc_id", "version", F.explode(F.sequence("start", F.expr("start + lines - 1"))).alias("at"))
-    return covered.groupBy("doc_id", "version").agg(F.collect_set("at").alias("repeats"))
+    with Scratch(docs.sparkSession) as scratch:
+        runs = scratch.write(line_runs(docs, min_words), "line-runs")
+        place = F.struct("doc_id", "version", "start")
+        first = (runs.groupBy("name", "check").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
+                 .where("n > 1").drop("n"))
+        later = runs.join(first, ["name", "check"]).where(~place.eqNullSafe(F.col("first")))
+        lines = F.explode(F.sequence("start", F.expr("start + lines - 1"))).alias("at")
+        repeats = later.select("doc_id", "version", lines).groupBy("doc_id", "version")
+        return written(repeats.agg(F.collect_set("at").alias("repeats")), "repeated-lines")
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.components import connected_components, written
+from tessera.llm.components import Scratch, connected_components, written
 from tessera.sources.tables import table_path
 
 SHINGLE = 5
@@ -31,6 +31,8 @@ SHINGLE = 5
 MOST_LIGHT = 12
 #: Counters of the shingle frequency sketch; 4 MB for each task.
 BUCKETS = 1 << 22
+#: Node numbers, of 8 bytes each, that may be sent to every executor.
+MOST_BROADCAST = 5_000_000
 _CHUNK = 1 << 16
 _BITS = 1024
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5,
@@ -41,7 +43,7 @@ class WordCodes(dict):
     """64-bit hashes of words, kept for words seen before."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
+        if len(self) > 300_000:
             self.clear()
         code = self[word] = int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
         return code
@@ -89,9 +91,8 @@ def shingle_frequencies(docs: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(BUCKETS, np.uint32)
         for batch in batches:
-            found = [shingles(t.as_py()) for t in batch.column(0)]
-            if found:
-                np.add.at(total, np.concatenate(found) % np.uint64(BUCKETS), 1)
+            for text in batch.column(0):
+                total[shingles(text.as_py()) % np.uint64(BUCKETS)] += 1
         parts = np.minimum(total, 255).astype(np.uint8).reshape(-1, _CHUNK)
         yield pa.record_batch({"part": pa.array(range(len(parts)), pa.int32()),
                                "counts": pa.array([p.tobytes() for p in parts], pa.binary())})
@@ -113,7 +114,7 @@ def shingle_frequencies(docs: DataFrame) -> np.ndarray:
     return np.ceil(np.log2(np.maximum(total.ravel() / usual, 1.0))).astype(np.uint8)
 
 
-def shingle_sets(docs: DataFrame) -> DataFrame:
+def shingle_sets(docs: DataFrame, scratch: Scratch) -> DataFrame:
     """Shingle set of every row of ``docs``, written to the shared folder.
 
     Columns ``doc_id``, ``version`` (hash of the text), ``n``, ``node`` (hash of the set; null if empty), ``items`` (the set, rarest
@@ -148,7 +149,7 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
                 yield pa.record_batch([part.column(0), part.column(2), *map(pa.array, zip(*rows), kinds.types[2:])],
                                       schema=kinds)
 
-    return written(docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text")).mapInArrow(build, schema), "shingles")
+    return scratch.write(docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text")).mapInArrow(build, schema), "shingles")
 
 
 def _light_boundary(sets: DataFrame) -> int:
@@ -192,7 +193,7 @@ def _keys(sets: DataFrame) -> DataFrame:
     return heavy.unionByName(light)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, sketches: DataFrame) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame, sketches: DataFrame, scratch: Scratch) -> DataFrame:
     """The pairs of nodes (``a``, ``b``) that are similar.
 
     Slots whose parity differs bound the size of the difference from below, which rules out most
@@ -204,11 +205,14 @@ def _verified(pairs: DataFrame, sets: DataFrame, sketches: DataFrame) -> DataFra
     differing = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
                             F.lit(0), lambda total, x: total + x)
     size = F.col("n_a") + F.col("n_b")
-    close = written(pairs.join(side(sketches, "a"), "a").join(side(sketches, "b"), "b")
+    close = scratch.write(pairs.join(side(sketches, "a"), "a").join(side(sketches, "b"), "b")
                     .where((F.least("n_a", "n_b") * 4 >= F.greatest("n_a", "n_b") * 3) & (differing * 7 <= size))
                     .select("a", "b"), "pairs")
-    needed = close.select(F.col("a").alias("node")).union(close.select("b")).distinct()
-    full = written(sets.select("node", "n", "items").join(needed, "node", "left_semi").dropDuplicates(["node"]), "sets")
+    needed = scratch.write(close.select(F.col("a").alias("node")).union(close.select("b")).distinct(), "needed")
+    if needed.count() <= MOST_BROADCAST:  # spares a shuffle of all sets; without it the join is the same
+        needed = F.broadcast(needed)
+    full = sets.select("node", "n", "items").join(needed, "node", "left_semi").dropDuplicates(["node"])
+    full = scratch.write(full, "sets")
     shared = F.size(F.array_intersect("items_a", "items_b"))
     return (close.join(side(full, "a"), "a").join(side(full, "b"), "b")
             .where(shared * 7 >= size * 3).select("a", "b"))
@@ -221,33 +225,39 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     which marks one document of each group, repeated rows of it included. ``component_id`` is the smallest id that links of similarity 0.75 or more reach. Texts that are
     null or without words stand alone. Other columns are ignored.
     """
-    rows = shingle_sets(docs)
-    sets = rows.where("items is not null")
-    sketches = written(sets.select("node", "n", "bits").dropDuplicates(["node"]), "sketches")
+    with Scratch(docs.sparkSession) as scratch:
+        rows = shingle_sets(docs, scratch)
+        sets = rows.where("items is not null")
+        found = _connected_sets(sets, scratch)
+        members = written(rows.select("doc_id", "version", "n", "node").join(found, "node", "left")
+                          .withColumn("component", F.coalesce("component", "node")), "groups")
+    place = F.struct("doc_id", "version")
+    first = members.where("n > 0").groupBy("component").agg(F.min("doc_id").alias("least"), F.min(place).alias("head"))
+    return members.join(first, "component", "left").select(
+        "doc_id", "version", F.col("n").alias("n_shingles"), F.coalesce("least", "doc_id").alias("component_id"),
+        (F.col("head").isNull() | place.eqNullSafe(F.col("head"))).alias("first"))
+
+
+def _connected_sets(sets: DataFrame, scratch: Scratch) -> DataFrame:
+    """Component of each node that is similar to another."""
+    sketches = scratch.write(sets.select("node", "n", "bits").dropDuplicates(["node"]), "sketches")
     in_list = "over (partition by key)"
     keys = _keys(sets).selectExpr("key", "node", f"min(node) {in_list} low", f"max(node) {in_list} high")
-    keys = written(keys.where("low <> high").distinct(), "keys")
+    keys = scratch.write(keys.where("low <> high").distinct(), "keys")
     ends = keys.select(F.col("node").alias("a"), F.explode(F.array("low", "high")).alias("b"))
     ends = ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a <> b").distinct()
-    links = written(_verified(ends, sets, sketches), "links")
-    found = connected_components(links)
+    links = scratch.write(_verified(ends, sets, sketches, scratch), "links")
+    found = connected_components(links, scratch)
 
-    group = F.coalesce("component", "node")
-    open_keys = keys.select("key", "node").join(found, "node", "left").select("key", "node", group.alias("part"))
+    open_keys = keys.select("key", "node").join(found, "node", "left")
+    open_keys = open_keys.select("key", "node", F.coalesce("component", "node").alias("part"))
     mixed = open_keys.groupBy("key").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x <> y")
     open_keys = open_keys.join(mixed.select("key"), "key").join(sketches.select("node", "n"), "node")
     left, right = open_keys.alias("l"), open_keys.alias("r")
     rest = left.join(right, (F.col("l.key") == F.col("r.key")) & (F.col("l.part") < F.col("r.part"))
                      & (F.col("l.n") * 4 >= F.col("r.n") * 3) & (F.col("r.n") * 4 >= F.col("l.n") * 3))
     rest = rest.select(F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b")).distinct()
-    found = connected_components(links.unionByName(_verified(rest, sets, sketches)))
-
-    members = rows.select("doc_id", "version", "n", "node").join(found, "node", "left").withColumn("component", group)
-    place = F.struct("doc_id", "version")
-    first = members.where("n > 0").groupBy("component").agg(F.min("doc_id").alias("least"), F.min(place).alias("head"))
-    return members.join(first, "component", "left").select(
-        "doc_id", "version", F.col("n").alias("n_shingles"), F.coalesce("least", "doc_id").alias("component_id"),
-        (F.col("head").isNull() | place.eqNullSafe(F.col("head"))).alias("first"))
+    return connected_components(links.unionByName(_verified(rest, sets, sketches, scratch)), scratch)
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
