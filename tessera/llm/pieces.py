@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
 from heapq import heapify, heappop, heappush
@@ -31,7 +32,9 @@ _MIXED = re.compile(f"{_LETTER}{_OTHER}|{_OTHER}{_LETTER}|[^{SPACE}]{SPACE}")
 #: No piece holds this character, so nothing merges with it.
 _GUARD = "\n"
 _LONGEST_KEPT = 64
-_MOST_KEPT = 500_000
+_MOST_KEPT = 200_000
+#: Texts that are cut into segments at a time.
+_TEXTS = 100
 
 
 class PieceCodec:
@@ -92,6 +95,11 @@ class PieceCodec:
                 raise ValueError(f"the library encodes {segment!r} as {expected}, not as {ids}")
             self.known[segment] = len(ids), ",".join(map(str, ids)), b"".join(map(self.surface.__getitem__, ids))
 
+    def encode_texts(self, texts: pa.Array) -> Iterator[list[tuple[int, str, bytes]]]:
+        """``encode_batch`` in small steps, so that only few texts are held in segments."""
+        for start in range(0, len(texts), _TEXTS):
+            yield from self.encode_batch(texts.slice(start, _TEXTS).to_pylist())
+
     def encode_batch(self, texts: list[str | None]) -> list[list[tuple[int, str, bytes]]]:
         """Per text, its segments as (number of ids, ids joined by commas, decoded bytes)."""
         cut = [_SEGMENT.findall(" " + t.replace(SPACE, " ")) if t else [] for t in texts]
@@ -138,7 +146,7 @@ def encode_pieces(docs: DataFrame, model: bytes, text: str = "text") -> F.Column
     @F.arrow_udf("ids array<int>, decoded string")
     def encode(texts: pa.Array) -> pa.Array:
         rows = []
-        for parts in _codec(model).encode_batch(texts.to_pylist()):
+        for parts in _codec(model).encode_texts(texts):
             ids = np.array(",".join([p[1] for p in parts]).split(",") if parts else [], np.int32)
             rows.append({"ids": ids, "decoded": b"".join([p[2] for p in parts])[1:].decode("utf-8", "replace")})
         return pa.array(rows, kind)
@@ -154,7 +162,7 @@ def piece_digests(docs: DataFrame, model: bytes, text: str = "text") -> F.Column
     @F.arrow_udf("n_tokens bigint, ids_sha256 string, decoded_sha256 string")
     def digest(texts: pa.Array) -> pa.Array:
         rows = []
-        for parts in _codec(model).encode_batch(texts.to_pylist()):
+        for parts in _codec(model).encode_texts(texts):
             decoded = b"".join([p[2] for p in parts])[1:]
             rows.append({"n_tokens": sum(p[0] for p in parts),
                          "ids_sha256": sha256(",".join([p[1] for p in parts]).encode()).hexdigest(),
