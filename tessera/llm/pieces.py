@@ -1,7 +1,7 @@
 """Encoding to and decoding from the pieces of a merge-type (BPE) SentencePiece vocabulary.
 
 A text is cut before each run of spaces and between letters and other characters; no piece reaches
-across such a cut, so equal segments are encoded once per process. Within a segment an agenda holds the adjacent symbol pairs that
+across such a cut, so equal segments are encoded once per task. Within a segment an agenda holds the adjacent symbol pairs that
 form a piece, best score first, then leftmost, and merges them until none is left. The
 SentencePiece library encodes every new segment of an Arrow batch too, and must agree.
 """
@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from hashlib import sha256
 from heapq import heapify, heappop, heappush
 
@@ -121,11 +120,6 @@ class PieceCodec:
         return b"".join(self.surface[i] for i in ids).decode("utf-8", "replace").removeprefix(" ")
 
 
-@lru_cache(maxsize=2)
-def _codec(model: bytes) -> PieceCodec:
-    return PieceCodec(model)
-
-
 def read_model(path: str) -> bytes:
     with open(path, "rb") as file:
         return file.read()
@@ -144,12 +138,14 @@ def encode_pieces(docs: DataFrame, model: bytes, text: str = "text") -> F.Column
     kind = pa.struct([("ids", pa.list_(pa.int32())), ("decoded", pa.string())])
 
     @F.arrow_udf("ids array<int>, decoded string")
-    def encode(texts: pa.Array) -> pa.Array:
-        rows = []
-        for parts in _codec(model).encode_texts(texts):
-            ids = np.array(",".join([p[1] for p in parts]).split(",") if parts else [], np.int32)
-            rows.append({"ids": ids, "decoded": b"".join([p[2] for p in parts])[1:].decode("utf-8", "replace")})
-        return pa.array(rows, kind)
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = PieceCodec(model)  # one for each task, so that what it keeps goes with the task
+        for texts in batches:
+            rows = []
+            for parts in codec.encode_texts(texts):
+                ids = np.array(",".join([p[1] for p in parts]).split(",") if parts else [], np.int32)
+                rows.append({"ids": ids, "decoded": b"".join([p[2] for p in parts])[1:].decode("utf-8", "replace")})
+            yield pa.array(rows, kind)
 
     return encode(docs[text])
 
@@ -160,14 +156,16 @@ def piece_digests(docs: DataFrame, model: bytes, text: str = "text") -> F.Column
     kind = pa.struct([("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string())])
 
     @F.arrow_udf("n_tokens bigint, ids_sha256 string, decoded_sha256 string")
-    def digest(texts: pa.Array) -> pa.Array:
-        rows = []
-        for parts in _codec(model).encode_texts(texts):
-            decoded = b"".join([p[2] for p in parts])[1:]
-            rows.append({"n_tokens": sum(p[0] for p in parts),
-                         "ids_sha256": sha256(",".join([p[1] for p in parts]).encode()).hexdigest(),
-                         "decoded_sha256": sha256(decoded).hexdigest()})
-        return pa.array(rows, kind)
+    def digest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = PieceCodec(model)
+        for texts in batches:
+            rows = []
+            for parts in codec.encode_texts(texts):
+                decoded = b"".join([p[2] for p in parts])[1:]
+                rows.append({"n_tokens": sum(p[0] for p in parts),
+                             "ids_sha256": sha256(",".join([p[1] for p in parts]).encode()).hexdigest(),
+                             "decoded_sha256": sha256(decoded).hexdigest()})
+            yield pa.array(rows, kind)
 
     return digest(docs[text])
 

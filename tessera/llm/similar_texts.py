@@ -5,15 +5,15 @@ all such subsets are enumerated and matched. A heavy set meets its partners in i
 rarest shingles: similar sets share one of them. The boundary between light and heavy is where the
 estimated cost of enumeration passes that of scanning lists.
 
-Equal sets are one node. Each list first proposes only links to its smallest and largest node; what
-these join needs no further comparison, so a group of n near copies costs about n comparisons, not
-n squared. Then pairs that still lie in different groups are compared. Every link is verified.
+Equal sets are one node. First, each node is compared only with the one that most often is the
+smallest or largest of its lists; what these links join needs no further comparison, so a group of n
+near copies costs about n comparisons, not n squared. Then pairs of a list that still lie in different
+groups are compared. Every link is verified.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 from hashlib import blake2b
 from itertools import combinations
 from math import comb
@@ -49,17 +49,12 @@ class WordCodes(dict):
         return code
 
 
-@cache
-def _word_codes() -> WordCodes:
-    return WordCodes()
-
-
 def _mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(31))) * _MIX[1]
     return x ^ (x >> np.uint64(29))
 
 
-def shingles(text: str | None) -> np.ndarray:
+def shingles(text: str | None, codes_of: WordCodes) -> np.ndarray:
     """Sorted hashes of the distinct five-word sequences, or of the whole text if it has fewer words.
 
     Words are runs without ASCII white space, ASCII letters in lower case.
@@ -67,7 +62,7 @@ def shingles(text: str | None) -> np.ndarray:
     words = text.encode("utf-8", "replace").lower().split() if text else []
     if not words:
         return np.empty(0, np.uint64)
-    codes = np.fromiter(map(_word_codes().__getitem__, words), np.uint64, len(words))
+    codes = np.fromiter(map(codes_of.__getitem__, words), np.uint64, len(words))
     width = min(SHINGLE, len(words))
     total = np.full(len(words) - width + 1, width, np.uint64)
     for k in range(width):
@@ -89,10 +84,10 @@ def shingle_frequencies(docs: DataFrame) -> np.ndarray:
     """How much more frequent than usual the shingles of each hash bucket are: 0 up to twice the
     mean count, and one more with each doubling. Counts every document."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(BUCKETS, np.uint32)
+        total, codes = np.zeros(BUCKETS, np.uint32), WordCodes()
         for batch in batches:
             for text in batch.column(0):
-                total[shingles(text.as_py()) % np.uint64(BUCKETS)] += 1
+                total[shingles(text.as_py(), codes) % np.uint64(BUCKETS)] += 1
         parts = np.minimum(total, 255).astype(np.uint8).reshape(-1, _CHUNK)
         yield pa.record_batch({"part": pa.array(range(len(parts)), pa.int32()),
                                "counts": pa.array([p.tobytes() for p in parts], pa.binary())})
@@ -127,12 +122,12 @@ def shingle_sets(docs: DataFrame, scratch: Scratch) -> DataFrame:
                        ("items", pa.list_(pa.int64())), ("bits", pa.list_(pa.int64()))])
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
+        seen, codes = set(), WordCodes()
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part, rows = batch.slice(start, 500), []
                 for text in part.column(1):
-                    found = shingles(text.as_py())
+                    found = shingles(text.as_py(), codes)
                     if not len(found):
                         rows.append((0, None, None, None))
                         continue
@@ -193,7 +188,7 @@ def _keys(sets: DataFrame) -> DataFrame:
     return heavy.unionByName(light)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, sketches: DataFrame, scratch: Scratch) -> DataFrame:
+def _links(pairs: DataFrame, sets: DataFrame, sketches: DataFrame, scratch: Scratch) -> DataFrame:
     """The pairs of nodes (``a``, ``b``) that are similar.
 
     Slots whose parity differs bound the size of the difference from below, which rules out most
@@ -205,17 +200,18 @@ def _verified(pairs: DataFrame, sets: DataFrame, sketches: DataFrame, scratch: S
     differing = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
                             F.lit(0), lambda total, x: total + x)
     size = F.col("n_a") + F.col("n_b")
-    close = scratch.write(pairs.join(side(sketches, "a"), "a").join(side(sketches, "b"), "b")
-                    .where((F.least("n_a", "n_b") * 4 >= F.greatest("n_a", "n_b") * 3) & (differing * 7 <= size))
-                    .select("a", "b"), "pairs")
-    needed = scratch.write(close.select(F.col("a").alias("node")).union(close.select("b")).distinct(), "needed")
-    if needed.count() <= MOST_BROADCAST:  # spares a shuffle of all sets; without it the join is the same
-        needed = F.broadcast(needed)
-    full = sets.select("node", "n", "items").join(needed, "node", "left_semi").dropDuplicates(["node"])
-    full = scratch.write(full, "sets")
-    shared = F.size(F.array_intersect("items_a", "items_b"))
-    return (close.join(side(full, "a"), "a").join(side(full, "b"), "b")
-            .where(shared * 7 >= size * 3).select("a", "b"))
+    with Scratch(pairs.sparkSession) as own:
+        close = own.write(pairs.join(side(sketches, "a"), "a").join(side(sketches, "b"), "b")
+                          .where((F.least("n_a", "n_b") * 4 >= F.greatest("n_a", "n_b") * 3) & (differing * 7 <= size))
+                          .select("a", "b"), "pairs")
+        needed = own.write(close.select(F.col("a").alias("node")).union(close.select("b")).distinct(), "needed")
+        if needed.count() <= MOST_BROADCAST:  # spares a shuffle of all sets; without it the join is the same
+            needed = F.broadcast(needed)
+        full = sets.select("node", "n", "items").join(needed, "node", "left_semi").dropDuplicates(["node"])
+        full = own.write(full, "sets")
+        shared = F.size(F.array_intersect("items_a", "items_b"))
+        return scratch.write(close.join(side(full, "a"), "a").join(side(full, "b"), "b")
+                             .where(shared * 7 >= size * 3).select("a", "b"), "links")
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
@@ -244,9 +240,9 @@ def _connected_sets(sets: DataFrame, scratch: Scratch) -> DataFrame:
     in_list = "over (partition by key)"
     keys = _keys(sets).selectExpr("key", "node", f"min(node) {in_list} low", f"max(node) {in_list} high")
     keys = scratch.write(keys.where("low <> high").distinct(), "keys")
-    ends = keys.select(F.col("node").alias("a"), F.explode(F.array("low", "high")).alias("b"))
-    ends = ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a <> b").distinct()
-    links = scratch.write(_verified(ends, sets, sketches, scratch), "links")
+    ends = keys.select(F.col("node").alias("a"), F.explode(F.array("low", "high")).alias("b")).where("a <> b")
+    ends = ends.groupBy("a", "b").count().groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
+    links = _links(ends, sets, sketches, scratch)
     found = connected_components(links, scratch)
 
     open_keys = keys.select("key", "node").join(found, "node", "left")
@@ -257,7 +253,7 @@ def _connected_sets(sets: DataFrame, scratch: Scratch) -> DataFrame:
     rest = left.join(right, (F.col("l.key") == F.col("r.key")) & (F.col("l.part") < F.col("r.part"))
                      & (F.col("l.n") * 4 >= F.col("r.n") * 3) & (F.col("r.n") * 4 >= F.col("l.n") * 3))
     rest = rest.select(F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b")).distinct()
-    return connected_components(links.unionByName(_verified(rest, sets, sketches, scratch)), scratch)
+    return connected_components(links.unionByName(_links(rest, sets, sketches, scratch)), scratch)
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
