@@ -245,17 +245,30 @@ def _connected_sets(sets: DataFrame, scratch: Scratch) -> DataFrame:
     links = _links(ends, sets, sketches, scratch)
     found = connected_components(links, scratch)
 
-    open_keys = keys.select("key", "node").join(found, "node", "left")
-    open_keys = open_keys.select("key", "node", F.coalesce("component", "node").alias("part"))
-    mixed = open_keys.groupBy("key").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x <> y")
-    open_keys = open_keys.join(mixed.select("key"), "key").join(sketches.select("node", "n"), "node")
-    left, right = open_keys.alias("l"), open_keys.alias("r")
+    # Groups that share a key are compared by one node each, as long as few links can join many of them.
+    for _ in range(2):
+        ends = _open_keys(keys, found, sketches).groupBy("key", "part").agg(F.min("node").alias("node"))
+        low = ends.groupBy("key").agg(F.min(F.struct("part", "node")).alias("low"))
+        ends = ends.join(low, "key").where(F.col("part") != F.col("low.part")).groupBy("part", "low.part").agg(
+            F.min(F.struct(F.col("node").alias("a"), F.col("low.node").alias("b"))).alias("pair"))
+        links = links.unionByName(_links(ends.select("pair.*"), sets, sketches, scratch))
+        found = connected_components(links, scratch)
+
+    left, right = (_open_keys(keys, found, sketches).alias(side) for side in "lr")
     rest = left.join(right, (F.col("l.key") == F.col("r.key")) & (F.col("l.part") < F.col("r.part"))
                      & (F.col("l.n") * 4 >= F.col("r.n") * 3) & (F.col("r.n") * 4 >= F.col("l.n") * 3))
-    rest = rest.select(F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b")).distinct()
+    rest = rest.select(F.col("l.node").alias("a"), F.col("r.node").alias("b")).distinct()
     return connected_components(links.unionByName(_links(rest, sets, sketches, scratch)), scratch)
 
 
+def _open_keys(keys: DataFrame, found: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Keys whose nodes lie in several groups so far: ``key``, ``node``, its group ``part`` and size ``n``."""
+    rows = keys.select("key", "node").join(found, "node", "left")
+    rows = rows.select("key", "node", F.coalesce("component", "node").alias("part"))
+    mixed = rows.groupBy("key").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x <> y")
+    return rows.join(mixed.select("key"), "key").join(sketches.select("node", "n"), "node")
+
+
 def one_of_each_group(docs: DataFrame) -> DataFrame:
     """``docs`` without near duplicates: of each group, the document with the smallest id stays, once.
 

@@ -22,4 +22,4 @@ def vote_counts(docs: DataFrame, voters, text: str = "text") -> tuple[np.ndarray
         return pa.array([shared.value.votes(t.as_py()) for t in texts], pa.binary())
 
     rows = docs.select(vote(docs[text]).alias("votes")).groupBy("votes").count().collect()
-    return np.array([list(r.votes) for r in rows], int).reshape(len(rows), -1), np.array([r[1] for r in rows])
+    return np.array([list(r.votes) for r in rows], int), np.array([r[1] for r in rows])
