@@ -51,8 +51,8 @@ def is_missing(c: str | Column, floating: bool) -> Column:
 
 
 # Pickup times: month/day/year with a 24-hour clock, or ISO with up to 6 fraction digits.
-_MDY = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}):(\d{2})$"
-_ISO = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2}(\.\d{1,6})?)$"
+_MDY = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}):(\d{2})\z"
+_ISO = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2}(\.\d{1,6})?)\z"
 
 
 def parse_event_time(c: str | Column) -> Column:

@@ -19,11 +19,9 @@ def column_means(df: DataFrame, cols: list[str]) -> dict[str, float | None]:
 
 
 def fill_missing(df: DataFrame, values: dict[str, object], nan_too: bool = False) -> DataFrame:
-    """Replace nulls (and NaN when ``nan_too``) in each column by its given value."""
+    """Replace nulls (and NaN when ``nan_too``) in each column by its given value, which may be null."""
     out = {}
     for c, v in values.items():
-        if v is None:
-            continue
         missing = F.col(c).isNull() | F.isnan(c) if nan_too else F.col(c).isNull()
         out[c] = F.when(missing, F.lit(v)).otherwise(F.col(c))
     return df.withColumns(out) if out else df

@@ -70,31 +70,28 @@ def hasher(numeric: list[str], categorical: list[str], size: int = 1 << 18,
                          numFeatures=size, outputCol=out)
 
 
-_VECTOR_FIELDS = "v struct<type:int,size:int,indices:array<int>,values:array<double>>"
-
-
 def sparse_parts(df: DataFrame, vector_col: str) -> DataFrame:
     """Split a vector column into ``indices`` (ascending) and ``values`` arrays of its
-    stored entries without densifying it: the vector's JSON form carries its sparse
-    layout, which ``from_json`` reads back inside the JVM."""
-    parsed = F.from_json(F.to_json(F.struct(F.col(vector_col).alias("v"))), _VECTOR_FIELDS)["v"]
-    dense_idx = F.sequence(F.lit(0), F.size(parsed["values"]) - 1)
-    indices = F.when(parsed["type"] == 0, parsed["indices"]).otherwise(dense_idx)
-    return df.withColumns({"indices": indices, "values": parsed["values"]})
+    stored entries without densifying it."""
+    parts = F.unwrap_udt(F.col(vector_col))
+    dense_idx = F.sequence(F.lit(0), F.size(parts["values"]) - 1)
+    indices = F.when(parts["type"] == 0, parts["indices"]).otherwise(dense_idx)
+    return df.withColumns({"indices": indices, "values": parts["values"]})
 
 
-def dummy_columns(df: DataFrame, col: str, prefix: str | None = None,
-                  max_values: int = 1000) -> DataFrame:
+def dummy_columns(df: DataFrame, col: str, prefix: str | None = None) -> DataFrame:
     """One 0/1 column per distinct non-null value of ``col``, in ascending order, named
-    prefix + lower-cased value; a null gives all zeros. The domain is collected, so it
-    must stay within ``max_values``."""
-    values = sorted(r[0] for r in df.where(F.col(col).isNotNull()).select(col).distinct()
-                    .limit(max_values + 1).collect())
-    if len(values) > max_values:
-        raise ValueError(f"{col} has more than {max_values} distinct values")
+    prefix + lower-cased value; a null gives all zeros. Values that differ only in case get
+    a number after the name of the first."""
+    values = sorted(r[0] for r in df.where(F.col(col).isNotNull()).select(col).distinct().collect())
     prefix = f"{col}_" if prefix is None else prefix
-    return df.withColumns({f"{prefix}{v.lower()}": F.when(F.col(col) == F.lit(v), 1).otherwise(0)
-                           for v in values})
+    names: dict[str, str] = {}
+    for v in values:
+        name, n = f"{prefix}{v.lower()}", 2
+        while name in names:
+            name, n = f"{prefix}{v.lower()}_{n}", n + 1
+        names[name] = v
+    return df.withColumns({name: F.when(F.col(col) == F.lit(v), 1).otherwise(0) for name, v in names.items()})
 
 
 def _sql_literal(value) -> str:

@@ -42,26 +42,20 @@ def distinct_values(df: DataFrame, cols: list[str]) -> DataFrame:
     return melt(df, cols).distinct()
 
 
-def label_crosstab(df: DataFrame, cols: list[str], label: str,
-                   max_labels: int = 10_000) -> DataFrame:
+def label_crosstab(df: DataFrame, cols: list[str], label: str) -> DataFrame:
     """(column, value, label, n, pct): label shares within each category value.
 
-    The label domain is collected (it is bounded by ``max_labels``) to pivot the counts,
-    which fills label cells that never occur with 0 without joining all pairs.
+    Each value gets a row for every label of the table, with 0 where they never meet.
     """
-    labels = [r[0] for r in df.where(F.col(label).isNotNull()).select(label).distinct()
-              .limit(max_labels + 1).collect()]
-    if len(labels) > max_labels:
-        raise ValueError(f"{label} has more than {max_labels} values")
-    labels.sort()
-    long = melt(df.where(F.col(label).isNotNull()), cols, [label]).where(F.col("value").isNotNull())
-    wide = long.groupBy("column", "value").pivot(label, labels).count().fillna(0, labels)
-    total = sum((F.col(f"`{x}`") for x in labels), F.lit(0))
-    cells = F.array(*[F.struct(F.lit(x).alias("label"), F.col(f"`{x}`").alias("n"))
-                      for x in labels])
-    return (wide.select("column", "value", total.alias("_total"), F.explode(cells).alias("c"))
-            .select("column", "value", "c.label", F.col("c.n").cast("bigint").alias("n"),
-                    (F.col("c.n") * 100.0 / F.col("_total")).alias("pct")))
+    labelled = df.where(F.col(label).isNotNull())
+    long = melt(labelled, cols, [label]).where(F.col("value").isNotNull())
+    counts = long.groupBy("column", "value", F.col(label).alias("label")).agg(F.count(F.lit(1)).alias("n"))
+    per_value = counts.groupBy("column", "value").agg(
+        F.map_from_entries(F.collect_list(F.struct("label", "n"))).alias("found"), F.sum("n").alias("total"))
+    labels = labelled.select(F.array_sort(F.collect_set(label))).scalar()
+    cells = per_value.select("column", "value", "found", "total", F.explode(labels).alias("label"))
+    n = F.coalesce(F.try_element_at("found", F.col("label")), F.lit(0)).cast("bigint")
+    return cells.select("column", "value", "label", n.alias("n"), (n * 100.0 / F.col("total")).alias("pct"))
 
 
 def _usable_values(df: DataFrame, cols: list[str], label: str) -> DataFrame:

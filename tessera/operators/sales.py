@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tessera.functions.hashing import bill_hash, count_occurrences, md5_append_chain, md5_iterate
 from tessera.functions.parsing import read_integer
-from tessera.operators.joins import join_dimension
 
 
 def typed_sales(orders: DataFrame) -> DataFrame:
@@ -92,9 +91,8 @@ def top_products_by_pieces(sales: DataFrame) -> DataFrame:
 
 def order_revenue(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Inner join on the integer product id; total_price = pieces x price per sale row."""
-    priced = join_dimension(sales.select("order_id", "seller_id", "product_id",
-                                         "num_pieces_sold"),
-                            products.select("product_id", "price"), "product_id")
+    priced = sales.select("order_id", "seller_id", "product_id",
+                                         "num_pieces_sold").join(products.select("product_id", "price"), "product_id")
     return priced.select("order_id", "seller_id",
                          (F.col("num_pieces_sold") * F.col("price")).alias("total_price"))
 
@@ -109,7 +107,7 @@ def revenue_by(sales: DataFrame, products: DataFrame, keys: list[str]) -> DataFr
     pre = (sales.where(F.col("product_id").isNotNull())
            .groupBy(*keys, "product_id")
            .agg(F.sum("num_pieces_sold").alias("pieces")))
-    priced = join_dimension(pre, products.select("product_id", "price"), "product_id")
+    priced = pre.join(products.select("product_id", "price"), "product_id")
     return priced.groupBy(*keys).agg(
         F.sum(F.col("pieces") * F.col("price")).alias("revenue"))
 
@@ -126,7 +124,7 @@ def seller_revenue_share(sales: DataFrame, products: DataFrame) -> DataFrame:
     rev = revenue_by(sales, products, ["seller_id"])
     total = rev.select(F.sum("revenue")).scalar()
     return (rev.select("seller_id", "revenue",
-                       (F.col("revenue") * 100.0 / total).alias("pct"))
+                       F.try_divide(F.col("revenue") * 100.0, total).alias("pct"))
             .orderBy(F.col("revenue").desc_nulls_last(), F.col("seller_id").asc_nulls_first()))
 
 
@@ -139,7 +137,7 @@ def revenue_summary(sales: DataFrame, products: DataFrame) -> DataFrame:
     """
     per_product = sales.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("_rows"), F.sum("num_pieces_sold").alias("_pieces"))
-    priced = join_dimension(per_product, products.select("product_id", "price"),
+    priced = per_product.join(products.select("product_id", "price"),
                             "product_id", "left")
     totals = priced.agg(F.sum(F.col("_pieces") * F.col("price")).alias("total"),
                         F.sum("_rows").alias("_n"))
@@ -149,12 +147,14 @@ def revenue_summary(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def quota_contribution(sales: DataFrame, sellers: DataFrame) -> DataFrame:
-    """Per seller, mean of 100 x pieces / daily_target over rows with a known seller."""
-    joined = join_dimension(sales.select("seller_id", "num_pieces_sold"),
-                            sellers.select("seller_id", "daily_target"), "seller_id")
-    share = F.try_divide(F.col("num_pieces_sold") * 100.0,
-                         F.when(F.col("daily_target") != 0, F.col("daily_target")))
-    return joined.groupBy("seller_id").agg(F.avg(share).alias("avg_pct"))
+    """Per seller, mean of 100 x pieces / daily_target over rows with a known seller.
+
+    The target is constant for a seller, so mean pieces are taken before the join.
+    """
+    pieces = sales.groupBy("seller_id").agg(F.avg("num_pieces_sold").alias("pieces"))
+    target = F.when(F.col("daily_target") != 0, F.col("daily_target"))
+    return (pieces.join(sellers.select("seller_id", "daily_target"), "seller_id")
+            .select("seller_id", F.try_divide(F.col("pieces") * 100.0, target).alias("avg_pct")))
 
 
 def runner_up_sellers(revenue: DataFrame, position: int = 2) -> DataFrame:
@@ -205,7 +205,7 @@ def product_revenue(sales: DataFrame, products: DataFrame) -> DataFrame:
     pre = (sales.where(F.col("product_id").isNotNull())
            .groupBy("product_id")
            .agg(F.count(F.lit(1)).alias("n"), F.sum("num_pieces_sold").alias("pieces")))
-    joined = join_dimension(pre, products.select("product_id", "product_name", "price"),
+    joined = pre.join(products.select("product_id", "product_name", "price"),
                             "product_id")
     return joined.select("product_id", "product_name", "n", "pieces",
                          (F.col("pieces") * F.col("price")).alias("revenue"))
@@ -234,8 +234,11 @@ def hash_bills(sales: DataFrame, needle: str = "A") -> DataFrame:
 
 
 def duplicate_report(df: DataFrame, col: str) -> DataFrame:
-    """Row count, distinct values of ``col`` (null is one value) and their difference."""
-    per_value = df.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
+    """Row count, distinct values of ``col`` (null is one value) and their difference.
+
+    Values are compared by digest, so long texts aren't shuffled.
+    """
+    per_value = df.groupBy(F.sha2(F.col(col).cast("string"), 256)).agg(F.count(F.lit(1)).alias("_n"))
     return per_value.agg(F.sum("_n").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct")) \
         .select(F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
                 F.col("n_distinct").cast("bigint"),

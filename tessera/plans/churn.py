@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.parsing import read_double
 from tessera.operators import classify, clean, features, profile
+from tessera.session import ensure_checkpoint_dir
 from tessera.sources.csv import read_csv_text
 from tessera.sources.tables import CHURN_COLUMNS, read_table
 
@@ -166,6 +167,7 @@ def train_churn_model(typed: DataFrame, seed: int = DEFAULT_SEED, max_iter: int
     Returns (preparation, classifier, prepared training rows, prepared test rows).
     """
     train, test = labelled_split(typed, seed)
+    ensure_checkpoint_dir(train.sparkSession)
     train = train.checkpoint()
     prep = fit_churn_preparation(train)
     train_ready = prep.transform(train)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.text import extract_fields
 from tessera.operators import cluster, trips
 from tessera.plans.trips import (_LOC, _TS, DEFAULT_CENTERS, PARSE_TRIP_TIMES_SQL,
                                  TRIP_DOCUMENTS_SQL, _nearest_sql)
@@ -17,7 +18,6 @@ from tessera.session import new_run_dir
 from tessera.sources.messages import MessageSink, MessageSource
 from tessera.sources.tables import read_table
 from tessera.streaming import trips as stream_jobs
-from tessera.streaming.document_store import DocumentStore
 
 MESSAGE_TABLE = "ride_messages.parquet"
 
@@ -53,6 +53,13 @@ def decode_trip_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.decode_messages(read_table(spark, data_dir, "ride_messages"))
 
 
+def message_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields of each message picked by position, for producers whose text isn't quite JSON."""
+    texts = stream_jobs.message_texts(read_table(spark, data_dir, "ride_messages"))
+    fields = extract_fields("text", ["date_time", "lat", "lon", "base", "uuid"])
+    return texts.select("partition", "offset", *[c.alias(name) for name, c in fields.items()])
+
+
 def read_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain the message stream into (partition, offset, timestamp, text) with a checkpoint."""
     run = new_run_dir(spark, "message-texts")
@@ -79,27 +86,33 @@ def republish_scored_trips(spark: SparkSession, data_dir: str, model_path: str |
                                               f"{run}/checkpoint")
 
 
-def backfill_trip_documents(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
-    """Empty the document store, then store one scored document per pickup by uuid."""
-    store = DocumentStore(spark, store_root or new_run_dir(spark, "trip-documents"))
-    store.reset()
+def backfill_trip_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write one scored document per pickup to ``output``, a folder that must not exist yet."""
+    output = output or new_run_dir(spark, "trip-documents")
     docs = trips.trip_documents(trips.assign_sequence(read_table(spark, data_dir, "ride_pickups")))
-    docs = docs.withColumn("prediction", cluster.nearest_center(DEFAULT_CENTERS))
-    store.upsert(docs)
-    return store.read(docs.schema)
+    docs.withColumn("prediction", cluster.nearest_center(DEFAULT_CENTERS)).write.parquet(output)
+    return spark.read.parquet(output)
 
 
-def index_trip_stream(spark: SparkSession, data_dir: str, model_path: str | None = None,
-                      store_root: str | None = None) -> DataFrame:
-    """Score the message stream and keep the newest document per uuid in the store."""
+def index_trip_stream(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Score the message stream and return the newest document per uuid."""
     run = new_run_dir(spark, "indexed-trips")
-    store = DocumentStore(spark, store_root or f"{run}/store")
     docs = stream_jobs.index_trip_stream(spark, message_source(data_dir),
-                                         model_path or default_model(spark), store,
+                                         model_path or default_model(spark), f"{run}/documents",
                                          f"{run}/checkpoint")
     return docs.drop("partition", "offset")
 
 
+def trip_stream_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages and decoded trips per topic partition, read by SQL through the stream's two views."""
+    run = new_run_dir(spark, "trip-views")
+    stream_jobs.stream_to_views(spark, message_source(data_dir), "raw_messages", "decoded_trips", run)
+    return spark.sql("""
+        SELECT partition, messages, trips
+        FROM (SELECT partition, count(*) AS messages FROM raw_messages GROUP BY partition)
+        LEFT JOIN (SELECT partition, count(uuid) AS trips FROM decoded_trips GROUP BY partition) USING (partition)""")
+
+
 # ---- expected results as DuckDB SQL --------------------------------------------------
 
 _TEXT = "decode(value)"

@@ -225,6 +225,7 @@ def trip_cluster_training(spark: SparkSession, csv_path: str, model_path: str |
         compact.unpersist()
     for k, km, _, _ in fits:
         if k == chosen_k:
+            km.setPredictionCol("cluster")  # what the stream scorer reads
             PipelineModel(stages=[hasher, slicer, km]).write().save(
                 model_path or new_run_dir(spark, "trip-hashed-model"))
     return spark.createDataFrame([(k, cost, sil) for k, _, cost, sil in fits],

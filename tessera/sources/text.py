@@ -14,8 +14,3 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def write_lines(df: DataFrame, col: str, path: str) -> None:
     """Write one column as text lines into a new folder; fails if it already exists."""
     df.select(F.col(col).alias("value")).write.mode("errorifexists").text(path)
-
-
-def from_values(spark: SparkSession, values: list[str]) -> DataFrame:
-    """Distribute a list, keeping its order in a ``pos`` column."""
-    return spark.createDataFrame(list(enumerate(values)), "pos long, value string")

@@ -1,9 +1,9 @@
 """Streaming trip jobs: subscribe, decode, score with a model loaded once, republish and
-index into the document store.
+index as documents.
 
 Every query keeps its progress in a checkpoint folder. File sinks commit each micro-batch
 through their metadata log, so a stopped and restarted query neither loses nor repeats
-output; the document store is keyed by uuid, so a replayed batch rewrites the same keys.
+output. Documents are appended as they come, and reading them picks the newest of each uuid.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tessera.operators import trips
 from tessera.sources.messages import MessageSink, MessageSource
-from tessera.streaming.document_store import DocumentStore
 
 TRIGGER = "5 seconds"
 
@@ -28,11 +27,11 @@ def message_texts(stream: DataFrame) -> DataFrame:
 def scored_trips(stream: DataFrame, model: PipelineModel) -> DataFrame:
     """Decode messages and label those whose Lat and Lon decode with ``model``'s cluster.
 
-    The model expects ``lat``/``lon`` columns and adds ``cluster``; it is loaded once by
+    The model expects ``lat``, ``lon`` and ``base`` columns and adds ``cluster``; it is loaded once by
     the caller and applied as a projection, so scoring adds no shuffle.
     """
     decoded = trips.decode_messages(stream).where(F.col("Lat").isNotNull() & F.col("Lon").isNotNull())
-    scored = model.transform(decoded.withColumns({"lat": F.col("Lat"), "lon": F.col("Lon")}))
+    scored = model.transform(decoded.withColumns({"lat": F.col("Lat"), "lon": F.col("Lon"), "base": F.col("Base")}))
     return scored.select("partition", "offset", "timestamp", "uuid", "Date/Time", "Lat", "Lon",
                          "Base", "cluster")
 
@@ -99,7 +98,9 @@ def republish_scored_trips(spark: SparkSession, source: MessageSource, model_pat
     model = PipelineModel.load(model_path)
     out = republished(scored_trips(source.read_stream(spark), model))
     if sink.format == "kafka":
-        out = out.drop("source_partition", "source_offset")
+        run_to_end(sink.write_stream(out.drop("source_partition", "source_offset"), checkpoint))
+        return republished(scored_trips(source.read(spark), model)).withColumns(
+            {c: F.col(c).cast("string") for c in ("key", "value")})
     run_to_end(sink.write_stream(out, checkpoint))
     return sink_messages(spark, sink)
 
@@ -111,20 +112,24 @@ def sink_messages(spark: SparkSession, sink: MessageSink) -> DataFrame:
                           F.col("value").cast("string").alias("value"))
 
 
+def newest_documents(docs: DataFrame) -> DataFrame:
+    """One document per uuid: that of the highest offset, then partition.
+
+    Corrections carry the time of the original, so only their offset tells that they are newer.
+    """
+    newest = docs.groupBy("uuid").agg(F.max_by(F.struct(*docs.columns), F.struct("offset", "partition")).alias("doc"))
+    return newest.select("doc.*")
+
+
 def index_trip_stream(spark: SparkSession, source: MessageSource, model_path: str,
-                      store: DocumentStore, checkpoint: str) -> DataFrame:
-    """Score each micro-batch and upsert its documents by uuid; the newest message
-    (highest partition offset) of a uuid wins."""
+                      output: str, checkpoint: str) -> DataFrame:
+    """Append the scored documents of the stream to ``output``; returns the newest per uuid."""
     model = PipelineModel.load(model_path)
     docs = stream_documents(scored_trips(source.read_stream(spark), model)) \
         .where(F.col("uuid").isNotNull())
-
-    def write_batch(batch: DataFrame, _batch_id: int) -> None:
-        store.upsert(batch, [F.col("offset").desc(), F.col("partition").desc()])
-
-    run_to_end(docs.writeStream.foreachBatch(write_batch)
+    run_to_end(docs.writeStream.format("parquet").option("path", output)
                .option("checkpointLocation", checkpoint))
-    return store.read()
+    return newest_documents(spark.read.parquet(output))
 
 
 def monitor_stream(scored: DataFrame, interval: str = TRIGGER, num_rows: int = 20):

@@ -22,7 +22,6 @@ def spark():
     # Use the configured shared folder; only when none is configured, a fresh local one.
     if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
         scratch = tempfile.mkdtemp(prefix="tessera-tests-")
-        session.conf.set("spark.checkpoint.dir", scratch)
         session.sparkContext.setCheckpointDir(scratch)
     yield session
     session.stop()

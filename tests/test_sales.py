@@ -98,15 +98,12 @@ def test_dimension_join_without_broadcast_matches(spark, small_dir):
     import contextlib
     import io
 
-    from tessera.operators import joins
     typed = ops.typed_sales(spark.read.parquet(f"{small_dir}/shop_orders.parquet"))
     # Make product 0 hold a third of all sale rows, as a hot key would.
     hot = typed.unionByName(typed.where("product_id = 0").limit(1)).unionByName(
         typed.withColumn("product_id", F.lit(0).cast("bigint")).limit(5000))
     products = ops.typed_products(spark.read.parquet(f"{small_dir}/shop_products.parquet"))
     broadcast = ops.revenue_by(hot, products, ["seller_id"])
-    limit = joins.BROADCAST_ROW_LIMIT
-    joins.BROADCAST_ROW_LIMIT = 0
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     try:
@@ -116,7 +113,6 @@ def test_dimension_join_without_broadcast_matches(spark, small_dir):
             shuffled.explain()
         shuffled_rows = shuffled.collect()
     finally:
-        joins.BROADCAST_ROW_LIMIT = limit
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
     assert sorted(broadcast.collect(), key=str) == sorted(shuffled_rows, key=str)

@@ -1,15 +1,18 @@
+from datetime import datetime
+from pyspark.ml import PipelineModel
 import json
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
+from tessera.sources.tables import SCHEMAS
+from tessera.plans import trips as trips_plan
 from tessera.operators import cluster, trips as trip_ops
 from tessera.plans import streams
 from tessera.plans.trips import DEFAULT_CENTERS
 from tessera.sources.messages import MessageSink, MessageSource
 from tessera.streaming import trips as stream_jobs
-from tessera.streaming.document_store import DocumentStore
 
 
 def _messages(spark, small_dir):
@@ -94,27 +97,11 @@ def test_republish_restart(spark, small_dir):
     assert isinstance(body["Lat"], float) and "prediction" in body
 
 
-def test_document_store_upserts(spark):
-    root = tempfile.mkdtemp(prefix="store-")
-    store = DocumentStore(spark, os.path.join(root, "docs"), key="uuid", buckets=4)
-    batch = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "uuid long, v string")
-    store.upsert(batch)
-    store.upsert(batch)
-    store.upsert(spark.createDataFrame([(2, "B")], "uuid long, v string"))
-    assert sorted(map(tuple, store.read().collect())) == [(1, "a"), (2, "B"), (3, "c")]
-    store.reset()
-    assert store.read("uuid long, v string").count() == 0
-    store.upsert(spark.createDataFrame([(9, "z")], "uuid long, v string"))
-    assert [tuple(r) for r in store.read().collect()] == [(9, "z")]
-
-
 def test_backfill_documents(spark, small_dir):
     root = tempfile.mkdtemp(prefix="backfill-")
     docs = streams.backfill_trip_documents(spark, small_dir, f"{root}/store")
     n = spark.read.parquet(f"{small_dir}/ride_pickups.parquet").count()
     assert docs.count() == n and docs.select("uuid").distinct().count() == n
-    again = streams.backfill_trip_documents(spark, small_dir, f"{root}/store")
-    assert again.count() == n
     bad = docs.where("(lat is null or lon is null) != (prediction is null)").count()
     assert bad == 0
 
@@ -155,17 +142,37 @@ def test_backfill_of_empty_pickups(spark, tmp_path):
     assert docs.count() == 0 and "prediction" in docs.columns
 
 
-def test_store_ignores_uncommitted_files(spark, tmp_path):
-    root = str(tmp_path / "docs")
-    store = DocumentStore(spark, root, key="uuid", buckets=2)
-    store.upsert(spark.createDataFrame([(1, "a"), (2, "b")], "uuid long, v string"))
-    # Files of a write that died before its commit: same layout, no commit row.
-    orphan = spark.createDataFrame([(1, "zzz", 0, 2, "aorphan"), (2, "zzz", 1, 2, "aorphan")],
-                                   "uuid long, v string, bucket int, version long, attempt string")
-    orphan.write.mode("append").partitionBy("bucket", "version", "attempt").parquet(root)
-    assert sorted(map(tuple, store.read().collect())) == [(1, "a"), (2, "b")]
-    store.upsert(spark.createDataFrame([(2, "B")], "uuid long, v string"))
-    assert sorted(map(tuple, store.read().collect())) == [(1, "a"), (2, "B")]
+def test_newest_document_survives_late_delivery(spark, tmp_path):
+    """An older message of a uuid that arrives in a later batch doesn't replace the newer one."""
+    messages = [(0, 1, "1.0"), (0, 5, "5.0"), (0, 1, "1.0")]
+    source = MessageSource.folder(str(tmp_path / "in"))
+    model = streams.default_model(spark)
+    for i, (partition, offset, lat) in enumerate(messages):
+        # A made-up trip message.
+        text = f'{{"uuid": 7, "Date/Time": "4/3/2026 7:15:00", "Lat": "{lat}", "Lon": "2.0", "Base": "K1"}}'
+        row = (None, bytearray(text.encode()), "t", partition, offset, datetime(2026, 4, 3), 0)
+        spark.createDataFrame([row], SCHEMAS["ride_messages"]).coalesce(1).write.parquet(str(tmp_path / "in" / f"b={i}"))
+        docs = stream_jobs.index_trip_stream(spark, source, model, str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    assert [(r.uuid, r.lat) for r in docs.collect()] == [(7, 5.0)]
+
+
+def test_stream_scores_with_trained_model(spark, small_dir, tmp_path):
+    """A model saved by the training job labels the stream as it labels the same rows in a batch."""
+    pickups = spark.read.parquet(f"{small_dir}/ride_pickups.parquet").limit(500)
+    pickups.coalesce(1).write.csv(str(tmp_path / "csv"), header=True)
+    trips_plan.trip_cluster_training(spark, str(tmp_path / "csv"), str(tmp_path / "model"), 2, 3, 3)
+    scored = streams.score_trip_stream(spark, small_dir, str(tmp_path / "model"))
+    batch = stream_jobs.scored_trips(_messages(spark, small_dir), PipelineModel.load(str(tmp_path / "model")))
+    key = ["partition", "offset", "cluster"]
+    assert scored.count() > 0 and scored.select(key).exceptAll(batch.select(key)).count() == 0
+    assert scored.where("cluster is null").count() == 0
+
+
+def test_views_and_fields_over_messages(spark, small_dir):
+    messages = _messages(spark, small_dir)
+    views = streams.trip_stream_views(spark, small_dir)
+    assert views.agg({"messages": "sum"}).first()[0] == messages.count()
+    assert streams.message_fields(spark, small_dir).where("lat is not null").count() > 0
 
 
 def test_index_stream_restart_keeps_one_document_per_uuid(spark, small_dir):
@@ -173,13 +180,12 @@ def test_index_stream_restart_keeps_one_document_per_uuid(spark, small_dir):
     src_dir = f"{root}/src"
     chunks[0].coalesce(1).write.parquet(f"{src_dir}/batch=0")
     model = streams.default_model(spark)
-    store = DocumentStore(spark, f"{root}/store", buckets=4)
     source = MessageSource.folder(src_dir)
-    stream_jobs.index_trip_stream(spark, source, model, store, f"{root}/ckpt")
+    stream_jobs.index_trip_stream(spark, source, model, f"{root}/out", f"{root}/ckpt")
     chunks[1].coalesce(1).write.parquet(f"{src_dir}/batch=1")
     # The first half again, as a replay arriving later.
     chunks[0].coalesce(1).write.parquet(f"{src_dir}/batch=2")
-    docs = stream_jobs.index_trip_stream(spark, source, model, store, f"{root}/ckpt")
+    docs = stream_jobs.index_trip_stream(spark, source, model, f"{root}/out", f"{root}/ckpt")
     decoded = trip_ops.decode_messages(_messages(spark, small_dir)) \
         .where("uuid is not null and Lat is not null and Lon is not null")
     assert docs.count() == docs.select("uuid").distinct().count() == \
