@@ -54,8 +54,8 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def shingles(text: str | None, codes_of: WordCodes) -> np.ndarray:
-    """Sorted hashes of the distinct five-word sequences, or of the whole text if it has fewer words.
+def word_sequences(text: str | None, codes_of: WordCodes) -> np.ndarray:
+    """Hashes of all five-word sequences, repeated ones too, or of the whole text if it has fewer words.
 
     Words are runs without ASCII white space, ASCII letters in lower case.
     """
@@ -67,7 +67,17 @@ def shingles(text: str | None, codes_of: WordCodes) -> np.ndarray:
     total = np.full(len(words) - width + 1, width, np.uint64)
     for k in range(width):
         total += codes[k:k + len(total)] * _MIX[k]
-    return np.unique(_mixed(total))
+    return _mixed(total)
+
+
+def shingles(text: str | None, codes_of: WordCodes) -> np.ndarray:
+    """Sorted hashes of the distinct ``word_sequences``."""
+    return np.unique(word_sequences(text, codes_of))
+
+
+def head_size(n: int) -> int:
+    """How many of the rarest of ``n`` shingles a similar set must share one of."""
+    return n - -(-3 * n // 4) + 1
 
 
 def shared_least(a: int, b: int) -> int:
@@ -87,7 +97,7 @@ def shingle_frequencies(docs: DataFrame) -> np.ndarray:
         total, codes = np.zeros(BUCKETS, np.uint32), WordCodes()
         for batch in batches:
             for text in batch.column(0):
-                total[shingles(text.as_py(), codes) % np.uint64(BUCKETS)] += 1
+                total[word_sequences(text.as_py(), codes) % np.uint64(BUCKETS)] += 1  # once for each text
         parts = np.minimum(total, 255).astype(np.uint8).reshape(-1, _CHUNK)
         yield pa.record_batch({"part": pa.array(range(len(parts)), pa.int32()),
                                "counts": pa.array([p.tobytes() for p in parts], pa.binary())})
@@ -112,14 +122,20 @@ def shingle_frequencies(docs: DataFrame) -> np.ndarray:
 def shingle_sets(docs: DataFrame, scratch: Scratch) -> DataFrame:
     """Shingle set of every row of ``docs``, written to the shared folder.
 
-    Columns ``doc_id``, ``version`` (hash of the text), ``n``, ``node`` (hash of the set; null if empty), ``items`` (the set, rarest
-    shingles first) and ``bits`` (parity of the elements by hash slot). Rows whose set the same task
-    has met before have no ``items`` and ``bits``.
+    Columns ``doc_id``, ``version`` (hash of the text), ``n``, ``node`` (hash of the set; null if
+    empty), ``rare`` (the rarest shingles in order; all of a set that may be light), ``items`` (32 bits
+    of each shingle's hash) and ``bits`` (parity of the elements by hash slot). Rows whose set the same
+    task has met before lack the last three.
+
+    Short hashes halve what verification moves. Two shingles agree in them by chance once in 2**32, so a
+    count of common shingles is off by one in fewer than 1 of 20 pairs of texts of 20,000 words, and
+    that matters only to pairs at the very threshold.
     """
     levels = docs.sparkSession.sparkContext.broadcast(shingle_frequencies(docs))
-    schema = "doc_id bigint, version bigint, n bigint, node bigint, items array<bigint>, bits array<bigint>"
+    schema = ("doc_id bigint, version bigint, n bigint, node bigint, rare array<bigint>, items array<int>, "
+              "bits array<bigint>")
     kinds = pa.schema([("doc_id", pa.int64()), ("version", pa.int64()), ("n", pa.int64()), ("node", pa.int64()),
-                       ("items", pa.list_(pa.int64())), ("bits", pa.list_(pa.int64()))])
+                       ("rare", pa.list_(pa.int64())), ("items", pa.list_(pa.int32())), ("bits", pa.list_(pa.int64()))])
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, codes = set(), WordCodes()
@@ -129,17 +145,18 @@ def shingle_sets(docs: DataFrame, scratch: Scratch) -> DataFrame:
                 for text in part.column(1):
                     found = shingles(text.as_py(), codes)
                     if not len(found):
-                        rows.append((0, None, None, None))
+                        rows.append((0, None, None, None, None))
                         continue
                     node = int(_mixed(np.add.reduce(_mixed(found * _MIX[2]), keepdims=True)).view(np.int64)[0])
                     if node in seen:
-                        rows.append((len(found), node, None, None))
+                        rows.append((len(found), node, None, None, None))
                         continue
                     if len(seen) < 1_000_000:
                         seen.add(node)
                     order = np.argsort(levels.value[found % np.uint64(BUCKETS)], kind="stable")
                     odd = np.bincount((found >> np.uint64(40)) % np.uint64(_BITS), minlength=_BITS) & 1
-                    rows.append((len(found), node, found[order].view(np.int64),
+                    rare = order if len(found) <= MOST_LIGHT else order[:head_size(len(found))]
+                    rows.append((len(found), node, found[rare].view(np.int64), found.astype(np.uint32).view(np.int32),
                                  np.packbits(odd.astype(np.uint8)).view(np.int64)))
                 yield pa.record_batch([part.column(0), part.column(2), *map(pa.array, zip(*rows), kinds.types[2:])],
                                       schema=kinds)
@@ -165,7 +182,7 @@ def _light_boundary(sets: DataFrame) -> int:
 
 def _head() -> F.Column:
     """The rarest shingles of a set; any similar set shares one of them among its own."""
-    return F.slice("items", 1, (F.col("n") - F.ceil(F.col("n") * 3 / 4) + 1).cast("int"))
+    return F.slice("rare", 1, (F.col("n") - F.ceil(F.col("n") * 3 / 4) + 1).cast("int"))
 
 
 def _keys(sets: DataFrame) -> DataFrame:
@@ -184,7 +201,7 @@ def _keys(sets: DataFrame) -> DataFrame:
     heavy = sets.where(F.col("n") * 4 >= 3 * (most + 1)).select(F.explode(_head()).alias("key"), "node")
     if not most:
         return heavy
-    light = sets.where(F.col("n") <= most).select(F.explode(subsets("items")).alias("key"), "node")
+    light = sets.where(F.col("n") <= most).select(F.explode(subsets("rare")).alias("key"), "node")
     return heavy.unionByName(light)
 
 
