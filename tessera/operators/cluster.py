@@ -140,10 +140,16 @@ def kmeans(k: int, seed: int = 1, max_iter: int = 20, tol: float = 1e-4,
 def fit_coordinate_model(points: DataFrame, k: int, seed: int = 1, max_iter: int = 20,
                          tol: float = 1e-4) -> tuple[PipelineModel, list[Center]]:
     """Fit k-means on (lat, lon) and return a saveable pipeline whose ``cluster`` output
-    numbers the centers by ascending lat, then lon, together with those centers."""
+    numbers the centers by ascending lat, then lon, together with those centers.
+
+    A fit that still moves at its last iteration is repeated from another start, drawn with more
+    initialization steps; if none of the starts settles, the last fit stands."""
     assembler = VectorAssembler(inputCols=["lat", "lon"], outputCol="features",
                                 handleInvalid="skip")
-    fitted = Pipeline(stages=[assembler, kmeans(k, seed, max_iter, tol)]).fit(points)
+    for steps in (2, 5, 8, 12, 16):
+        fitted = Pipeline(stages=[assembler, kmeans(k, seed, max_iter, tol).setInitSteps(steps)]).fit(points)
+        if fitted.stages[-1].summary.numIter < max_iter:
+            break
     raw = [tuple(float(v) for v in c) for c in fitted.stages[-1].clusterCenters()]
     order = sorted(range(len(raw)), key=lambda i: raw[i])
     model = PipelineModel(stages=fitted.stages + [_renumber_stage(order)])

@@ -1,6 +1,8 @@
 import math
+import os
 import struct
 
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import cluster, ordering, trips as trip_ops
@@ -176,6 +178,15 @@ def test_fit_laws(spark, small_dir):
         assert abs(m.a - c[0]) < 1e-3 and abs(m.o - c[1]) < 1e-3
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_sweep_fits_are_fixed_points(spark, scale):
+    pts = cluster.usable_points(spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/{scale}/ride_pickups.parquet"))
+    for k, _, _, centers in cluster.sweep_k(pts, list(range(2, 10))):
+        means = cluster.assign_clusters(pts, centers).groupBy("cluster").agg(F.avg("lat").alias("a"), F.avg("lon").alias("o"))
+        drift = [max(abs(m.a - centers[m.cluster][0]), abs(m.o - centers[m.cluster][1])) for m in means.collect()]
+        assert len(drift) == k and max(drift) < 1e-3, k
+
+
 def test_mixed_clusters_cover_used_rows(spark, small_dir):
     out = trips.fit_mixed_trip_clusters(spark, small_dir).collect()
     used = cluster.usable_points(spark.read.parquet(f"{small_dir}/ride_pickups.parquet")) \
