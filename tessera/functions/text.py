@@ -62,11 +62,16 @@ def simple_lower(c: str | Column) -> Column:
     return F.lower(F.translate(_col(c), "İΣ", "iσ"))
 
 
-def without_stop_words(c: str | Column, stop_words: list[str] | None = None) -> Column:
-    """Letter-run tokens, lower-cased, stop words dropped, joined by single spaces."""
+def content_words(c: str | Column, stop_words: list[str] | None = None) -> Column:
+    """Letter-run tokens, lower-cased, stop words dropped, as an array."""
     words = F.array(*[F.lit(w) for w in (stop_words or ENGLISH_STOP_WORDS)])
     tokens = F.transform(F.regexp_extract_all(_col(c), F.lit(LETTER_RUN), 0), simple_lower)
-    return F.array_join(F.filter(tokens, lambda t: ~F.array_contains(words, t)), " ")
+    return F.filter(tokens, lambda t: ~F.array_contains(words, t))
+
+
+def without_stop_words(c: str | Column, stop_words: list[str] | None = None) -> Column:
+    """The ``content_words`` joined by single spaces."""
+    return F.array_join(content_words(c, stop_words), " ")
 
 
 def python_tuple_text(word: str | Column, n: str | Column) -> Column:
@@ -78,23 +83,17 @@ def python_tuple_text(word: str | Column, n: str | Column) -> Column:
                     F.lit(")"))
 
 
-def extract_fields(c: str | Column, names: list[str], sep: str = ",", kv_sep: str = ":",
-                   strip: str = "\"'{}") -> dict[str, Column]:
+def extract_fields(c: str | Column, fields: dict[str, str], sep: str = ",", drop: str = "\"}") -> dict[str, Column]:
     """Pick fields of delimited 'key: value' text by position.
 
-    The text is split at ``sep``; the i-th piece feeds ``names[i]``: its part after the
-    first ``kv_sep`` is taken, the characters in ``strip`` are removed and surrounding
-    spaces trimmed. Missing pieces give null. This reads loosely structured records, not
-    JSON: a separator inside a value splits it (use a JSON reader for real JSON).
+    The text is split at ``sep``; the i-th piece feeds the i-th of ``fields``, which maps names to the
+    separator of key and value. The value ends at the next such separator; the characters in ``drop``
+    are removed and surrounding white space is trimmed. A missing piece or separator gives null. This
+    reads loosely structured records, not JSON: a separator inside a value splits it.
     """
     pieces = F.split(_col(c), _quote(sep), -1)
-    after_key = "(?s)^.*?" + _quote(kv_sep) + "(.*)$"
-    out = {}
-    for i, name in enumerate(names):
-        piece = F.get(pieces, i)
-        value = F.when(F.instr(piece, kv_sep) > 0, F.regexp_extract(piece, after_key, 1))
-        out[name] = F.trim(F.translate(value, strip, ""))
-    return out
+    return {name: strip_whitespace(F.translate(F.get(F.split(F.get(pieces, i), _quote(mark), -1), 1), drop, ""))
+            for i, (name, mark) in enumerate(fields.items())}
 
 
 def _quote(literal: str) -> str:

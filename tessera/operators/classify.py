@@ -19,9 +19,9 @@ def split_column(df: DataFrame, seed: int, train_fraction: float = 0.7,
 
 
 def fit_logistic(train: DataFrame, features: str = "features", label: str = "label",
-                 max_iter: int = 10) -> LogisticRegressionModel:
-    """Binary logistic regression with no regularization."""
-    return LogisticRegression(featuresCol=features, labelCol=label, maxIter=max_iter,
+                 max_iter: int = 10, penalty: float = 0.0) -> LogisticRegressionModel:
+    """Binary logistic regression with a squared penalty of strength ``penalty``."""
+    return LogisticRegression(featuresCol=features, labelCol=label, maxIter=max_iter, regParam=penalty,
                               family="binomial").fit(train)
 
 

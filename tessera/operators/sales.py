@@ -211,6 +211,51 @@ def product_revenue(sales: DataFrame, products: DataFrame) -> DataFrame:
                          (F.col("pieces") * F.col("price")).alias("revenue"))
 
 
+def checked_orders(sales: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Untyped sale rows with their integers, both catalogs' columns and ``reasons``, the list of
+    conditions that a row fails."""
+    catalog = products.select(F.col("product_id").alias("product"), "product_name", "price", F.lit(True).alias("known_product"))
+    people = sellers.select("seller_id", "seller_name", F.lit(True).alias("known_seller"))
+    rows = (sales.withColumns({"product": read_integer("product_id"), "pieces": read_integer("num_pieces_sold")})
+            .join(catalog, "product", "left").join(people, "seller_id", "left"))
+    failed = {
+        "no date": F.col("date").isNull(),
+        "pieces not an integer": F.col("pieces").isNull(),
+        "unknown product": F.col("known_product").isNull(),
+        "product without price": F.col("known_product").isNotNull() & F.col("price").isNull(),
+        "unknown seller": F.col("known_seller").isNull(),
+    }
+    return rows.withColumn("reasons", F.array_compact(F.array(*[F.when(c, name) for name, c in failed.items()])))
+
+
+def accepted_orders(checked: DataFrame) -> DataFrame:
+    """Orders that fail no condition, each once, typed, named and priced."""
+    good = checked.where(F.size("reasons") == 0)
+    return good.select("order_id", "date", F.col("product").alias("product_id"), "product_name", "seller_id",
+                       "seller_name", "pieces", (F.col("pieces") * F.col("price")).alias("revenue")).dropDuplicates(["order_id"])
+
+
+def rejected_orders(checked: DataFrame, columns: list[str]) -> DataFrame:
+    """Orders that fail a condition, each once, with their original ``columns`` and the reasons."""
+    return checked.where(F.size("reasons") > 0).select(*columns, "reasons").dropDuplicates(["order_id"])
+
+
+def daily_target_report(sales: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Pieces and share of the daily target of every seller on every day of the sales.
+
+    The days, one value for each calendar day, are a scalar subquery that each seller's row is
+    exploded over. Copies of an order count once.
+    """
+    days = sales.select(F.array_sort(F.collect_set("date"))).scalar()
+    sold = (sales.select("order_id", "seller_id", "date", "num_pieces_sold").dropDuplicates(["order_id"])
+            .groupBy("seller_id", "date").agg(F.sum("num_pieces_sold").alias("pieces")))
+    grid = sellers.select("seller_id", "daily_target", F.explode(days).alias("date"))
+    pieces = F.coalesce("pieces", F.lit(0).cast("bigint"))
+    return grid.join(sold, ["seller_id", "date"], "left").select(
+        "seller_id", "date", "daily_target", pieces.alias("pieces"),
+        F.try_divide(pieces * 100.0, F.col("daily_target").cast("double")).alias("pct"))
+
+
 def sorted_head(df: DataFrame, order_by: list, n: int) -> DataFrame:
     """First ``n`` rows of a total order (a top-k: each task keeps only its best n)."""
     return df.orderBy(*order_by).limit(n)

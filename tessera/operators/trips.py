@@ -92,15 +92,16 @@ def message_text(value: str | Column = "value") -> Column:
     return F.make_valid_utf8(v.cast("string"))
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
+def decode_messages(messages: DataFrame, *keep: str) -> DataFrame:
     """Parse each message's JSON into typed trip fields.
 
     The fields are read as text (a JSON number becomes its text) and then as doubles,
     so quoted and unquoted coordinates both decode; key order does not matter and
-    truncated JSON yields null fields instead of failing the batch.
+    truncated JSON yields null fields instead of failing the batch. Columns named in ``keep``
+    are passed through.
     """
     body = F.from_json(message_text("value"), MESSAGE_FIELDS)
     return messages.select(
-        "partition", "offset", "timestamp", body["uuid"].alias("uuid"),
+        *keep, "partition", "offset", "timestamp", body["uuid"].alias("uuid"),
         body["Date/Time"].alias("Date/Time"), read_double(body["Lat"]).alias("Lat"),
         read_double(body["Lon"]).alias("Lon"), body["Base"].alias("Base"))

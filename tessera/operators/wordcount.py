@@ -7,10 +7,10 @@ each task and never concentrates rows in one reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.text import (WHITESPACE_CLASS, code_points, python_tuple_text,
+from tessera.functions.text import (WHITESPACE_CLASS, code_points, content_words, python_tuple_text,
                                     split_on_space, split_on_whitespace, strip_whitespace,
                                     without_stop_words, word_tokens)
 
@@ -65,6 +65,22 @@ def stop_word_lines(lines: DataFrame, keys: list[str], col: str = "value") -> Da
     return lines.select(*keys, without_stop_words(col).alias("text"))
 
 
+def keywords(lines: DataFrame, file: str = "path", col: str = "value", most: int = 10) -> DataFrame:
+    """The words that best set each file apart: ``n x ln((files + 1) / (files with the word + 1))``.
+
+    Words are counted per file before anything else is joined or ranked, and each task keeps only the
+    best of a file before they meet.
+    """
+    total = lines.select(F.count_distinct(file)).scalar()
+    counts = (lines.select(file, F.explode(content_words(col)).alias("word"))
+              .groupBy(file, "word").agg(F.count(F.lit(1)).alias("n")))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    score = F.round(F.col("n") * F.log((total + 1) / (F.col("files") + 1)), 6)
+    best = Window.partitionBy(file).orderBy(F.col("score").desc(), F.col("word"))
+    ranked = counts.join(spread, "word").withColumn("score", score).withColumn("rank", F.row_number().over(best))
+    return ranked.where(F.col("rank") <= most).select(file, "rank", "word", "n", "files", "score")
+
+
 STYLES = ("tuple", "tab", "colon")
 
 

@@ -8,6 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.keys import row_hash, unit_interval
 from tessera.functions.parsing import read_double
 from tessera.operators import classify, clean, features, profile
 from tessera.session import ensure_checkpoint_dir
@@ -198,6 +199,35 @@ def churn_classifier_training(spark: SparkSession, csv_path: str, seed: int = DE
     return classifier_report(load_churn_csv(spark, csv_path), seed)
 
 
+def tune_churn_classifier(spark: SparkSession, data_dir: str, penalties: tuple[float, ...] = (0.0, 0.01, 0.1),
+                          folds: int = 3, seed: int = DEFAULT_SEED) -> DataFrame:
+    """(penalty, valid_f1, chosen, test_f1): cross-validated choice of the churn model's penalty.
+
+    Every fold's preparation and models see only the other folds, identical rows share a fold, and the
+    test rows serve only to score the chosen model, refitted on all training rows.
+    """
+    typed = _typed(spark, data_dir)
+    train, test = labelled_split(typed, seed)
+    ensure_checkpoint_dir(spark)
+    fold = F.floor(unit_interval(row_hash(seed + 1, typed.columns)) * folds)
+    train = train.withColumn("fold", fold).checkpoint()
+
+    def scores(fitted: DataFrame, held_out: DataFrame, strengths: list[float]) -> list[float]:
+        prep = fit_churn_preparation(fitted)
+        ready, rows = prep.transform(fitted), prep.transform(held_out)
+        models = [classify.fit_logistic(ready, label="target", penalty=p) for p in strengths]
+        return [classify.weighted_metrics(_with_yes_no(m.transform(rows)), "Label", "predicted").first().f1 or 0.0
+                for m in models]
+
+    by_fold = [scores(train.where(F.col("fold") != k), train.where(F.col("fold") == k), list(penalties))
+               for k in range(folds)]
+    valid = {p: sum(f1) / folds for p, f1 in zip(penalties, zip(*by_fold))}
+    best = max(valid, key=lambda p: (valid[p], -p))
+    test_f1, = scores(train, test, [best])
+    return spark.createDataFrame([(p, f1, p == best, test_f1 if p == best else None) for p, f1 in valid.items()],
+                                 "penalty double, valid_f1 double, chosen boolean, test_f1 double")
+
+
 def churn_objective_history(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """(iteration, objective): training loss of the churn classifier per iteration."""
     _, model, _, _ = train_churn_model(_typed(spark, data_dir), seed)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import sales as ops
+from tessera.session import new_run_dir
 from tessera.sources.tables import read_table
 
 
@@ -27,6 +28,28 @@ def typed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return _sales(spark, data_dir)
 
 
+def build_sales_table(spark: SparkSession, data_dir: str, output: str | None = None,
+                      quarantine: str | None = None) -> DataFrame:
+    """Write the usable orders, priced and named, to ``output`` and the others with every reason to
+    ``quarantine``, new folders both; returns the usable ones.
+
+    Rows are checked before copies are dropped, so bill texts of usable orders are never shuffled
+    for that.
+    """
+    run = new_run_dir(spark, "sales-table")
+    output, quarantine = output or f"{run}/orders", quarantine or f"{run}/quarantine"
+    raw = read_table(spark, data_dir, "shop_orders")
+    checked = ops.checked_orders(raw, _products(spark, data_dir), read_table(spark, data_dir, "shop_sellers"))
+    ops.accepted_orders(checked).write.parquet(output)
+    ops.rejected_orders(checked, raw.columns).write.parquet(quarantine)
+    return spark.read.parquet(output)
+
+
+def daily_target_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pieces sold and percentage of the daily target per seller and day, idle days included."""
+    return ops.daily_target_report(_sales(spark, data_dir), read_table(spark, data_dir, "shop_sellers"))
+
+
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """(name, n): row count of each table of the sales star, repeats included."""
     names = ["shop_orders", "shop_products", "shop_sellers"]
@@ -282,3 +305,17 @@ SELECT COUNT(*) AS n_rows, COUNT(DISTINCT hashed_bill) + MAX(CASE WHEN hashed_bi
        COUNT(*) - COUNT(DISTINCT hashed_bill) - MAX(CASE WHEN hashed_bill IS NULL
        THEN 1 ELSE 0 END) AS n_duplicates
 FROM ({HASH_BILLS_SQL})"""
+
+BUILD_SALES_TABLE_SQL = f"""
+SELECT DISTINCT order_id, date, product_id, product_name, seller_id, seller_name, num_pieces_sold AS pieces,
+       num_pieces_sold * price AS revenue
+FROM ({TYPED_SALES_SQL}) JOIN ({TYPED_PRODUCTS_SQL}) USING (product_id) JOIN shop_sellers USING (seller_id)
+WHERE date IS NOT NULL AND num_pieces_sold IS NOT NULL AND price IS NOT NULL"""
+
+DAILY_TARGET_REPORT_SQL = f"""
+WITH sold AS (SELECT DISTINCT order_id, seller_id, date, num_pieces_sold FROM ({TYPED_SALES_SQL}))
+SELECT s.seller_id, d.date, s.daily_target, CAST(coalesce(sum(num_pieces_sold), 0) AS BIGINT) AS pieces,
+       CASE WHEN s.daily_target <> 0 THEN 100.0 * coalesce(sum(num_pieces_sold), 0)::DOUBLE / s.daily_target END AS pct
+FROM shop_sellers s CROSS JOIN (SELECT DISTINCT date FROM shop_orders WHERE date IS NOT NULL) d
+LEFT JOIN sold ON sold.seller_id = s.seller_id AND sold.date = d.date
+GROUP BY s.seller_id, d.date, s.daily_target"""

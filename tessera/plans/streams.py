@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.parsing import read_double, read_integer
 from tessera.functions.text import extract_fields
 from tessera.operators import cluster, trips
 from tessera.plans.trips import (_LOC, _TS, DEFAULT_CENTERS, PARSE_TRIP_TIMES_SQL,
-                                 TRIP_DOCUMENTS_SQL, _nearest_sql)
+                                 TRIP_DOCUMENTS_SQL, _nearest_sql, train_hashed_models)
 from tessera.session import new_run_dir
 from tessera.sources.messages import MessageSink, MessageSource
 from tessera.sources.tables import read_table
@@ -53,11 +54,13 @@ def decode_trip_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.decode_messages(read_table(spark, data_dir, "ride_messages"))
 
 
-def message_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fields of each message picked by position, for producers whose text isn't quite JSON."""
+def extract_trip_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip fields cut out of each message text by position, for producers whose text isn't quite JSON."""
     texts = stream_jobs.message_texts(read_table(spark, data_dir, "ride_messages"))
-    fields = extract_fields("text", ["date_time", "lat", "lon", "base", "uuid"])
-    return texts.select("partition", "offset", *[c.alias(name) for name, c in fields.items()])
+    found = extract_fields("text", {"date_time": ": ", "Lat": ":", "Lon": ":", "Base": ":", "uuid": ":"})
+    return texts.select("partition", "offset", found["date_time"].alias("date_time"),
+                        read_double(found["Lat"]).alias("Lat"), read_double(found["Lon"]).alias("Lon"),
+                        found["Base"].alias("Base"), read_integer(found["uuid"]).alias("uuid"))
 
 
 def read_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,14 +106,30 @@ def index_trip_stream(spark: SparkSession, data_dir: str, model_path: str | None
     return docs.drop("partition", "offset")
 
 
-def trip_stream_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages and decoded trips per topic partition, read by SQL through the stream's two views."""
+def query_trip_stream_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages received and trips decoded per topic partition, read by SQL through the stream's two views."""
     run = new_run_dir(spark, "trip-views")
-    stream_jobs.stream_to_views(spark, message_source(data_dir), "raw_messages", "decoded_trips", run)
+    stream_jobs.stream_to_views(spark, message_source(data_dir), "qraw", "qpoints", run)
     return spark.sql("""
-        SELECT partition, messages, trips
-        FROM (SELECT partition, count(*) AS messages FROM raw_messages GROUP BY partition)
-        LEFT JOIN (SELECT partition, count(uuid) AS trips FROM decoded_trips GROUP BY partition) USING (partition)""")
+        SELECT topic, partition, messages, coalesce(points, 0) AS points, last_time
+        FROM (SELECT topic, partition, count(*) AS messages, max(timestamp) AS last_time
+              FROM qraw GROUP BY topic, partition)
+        LEFT JOIN (SELECT topic, partition, count(*) AS points FROM qpoints GROUP BY topic, partition)
+        USING (topic, partition)""")
+
+
+def score_stream_with_trained_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Train the hashed trip model on the pickups, save it to ``model_path``, a new folder, and label
+    every streamed trip that has coordinates and a base with the saved model."""
+    model_path = model_path or new_run_dir(spark, "trip-hashed-model")
+    train_hashed_models(read_table(spark, data_dir, "ride_pickups"), model_path, k_min=5, k_max=5, chosen_k=5)
+    return score_trip_stream(spark, data_dir, model_path).where("Base is not null")
+
+
+def stream_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(hour, base, trips): different trips per UTC hour and dispatch base of the message stream."""
+    run = new_run_dir(spark, "hourly-demand")
+    return stream_jobs.hourly_demand(spark, message_source(data_dir), f"{run}/out", f"{run}/checkpoint")
 
 
 # ---- expected results as DuckDB SQL --------------------------------------------------
@@ -180,3 +199,24 @@ SELECT uuid, lat, lon, date_time, strftime(ts, '%Y-%m-%d') AS date,
        CAST(floor(epoch(ts)) AS BIGINT) AS epoch_s, {_LOC} AS location,
        {_nearest_sql(DEFAULT_CENTERS)} AS prediction
 FROM p"""
+
+QUERY_TRIP_STREAM_VIEWS_SQL = f"""
+SELECT topic, "partition", count(*) AS messages, count(s."offset") AS points, max("timestamp") AS last_time
+FROM ride_messages LEFT JOIN ({SCORE_TRIP_STREAM_SQL}) s USING ("partition", "offset")
+GROUP BY ALL"""
+
+STREAM_HOURLY_DEMAND_SQL = f"""
+SELECT date_trunc('hour', "timestamp") AS hour, Base AS base, count(DISTINCT uuid) AS trips
+FROM ({DECODE_TRIP_MESSAGES_SQL}) WHERE uuid IS NOT NULL GROUP BY ALL"""
+
+
+def _item(i: int, mark: str = ":") -> str:
+    value = f"string_split(string_split({_TEXT}, ',')[{i}], '{mark}')[2]"
+    return f"trim(replace(replace({value}, '\"', ''), '}}', ''), ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))"
+
+
+EXTRACT_TRIP_FIELDS_SQL = f"""
+SELECT "partition", "offset", {_item(1, ": ")} AS date_time, {_num(_item(2))} AS Lat, {_num(_item(3))} AS Lon,
+       {_item(4)} AS Base,
+       CASE WHEN regexp_full_match({_item(5)}, '[+-]?[0-9]+') THEN TRY_CAST({_item(5)} AS BIGINT) END AS uuid
+FROM ride_messages"""

@@ -53,6 +53,11 @@ def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return wc.stop_word_lines(_lines(spark, data_dir), ["path", "line_no"])
 
 
+def file_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(path, rank, word, n, files, score): the ten words that best set each file apart."""
+    return wc.keywords(_lines(spark, data_dir))
+
+
 def tab_word_count_job(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """White-space word counts written as 'word<TAB>n' lines into a new folder; returns the
     lines read back from it."""
@@ -170,3 +175,12 @@ SELECT path, line_no,
                           lambda t: lower(translate(t, 'İΣ', 'iσ'))),
            lambda t: NOT list_contains([{_STOP}], t)), ' ') AS text
 FROM text_lines"""
+
+FILE_KEYWORDS_SQL = f"""
+WITH words AS (SELECT path, unnest(string_split(text, ' ')) AS word FROM ({REMOVE_STOP_WORDS_SQL})),
+counts AS (SELECT path, word, count(*) AS n FROM words WHERE word <> '' GROUP BY ALL),
+scored AS (SELECT *, count(*) OVER (PARTITION BY word) AS files,
+                  round(n * ln(((SELECT count(DISTINCT path) FROM text_lines) + 1) / (files + 1)), 6) AS score
+           FROM counts)
+SELECT path, row_number() OVER (PARTITION BY path ORDER BY score DESC, word) AS rank, word, n, files, score
+FROM scored QUALIFY rank <= 10"""

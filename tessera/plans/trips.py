@@ -193,7 +193,14 @@ def trip_cluster_training(spark: SparkSession, csv_path: str, model_path: str |
                           k_min: int = 2, k_max: int = 15, chosen_k: int = 5,
                           parallelism: int = 4) -> DataFrame:
     """Offline model job: read the pickup CSV (inferred types), hash coordinates and base,
-    sweep k, and save the chosen-k model with its hashing stage as one pipeline.
+    sweep k, and save the chosen-k model with its hashing stage as one pipeline."""
+    return train_hashed_models(read_csv_inferred(spark, csv_path), model_path, k_min, k_max, chosen_k, parallelism)
+
+
+def train_hashed_models(pickups: DataFrame, model_path: str | None = None, k_min: int = 2, k_max: int = 15,
+                        chosen_k: int = 5, parallelism: int = 4) -> DataFrame:
+    """Fit k-means on hashed coordinates and bases for each k, save the model of ``chosen_k`` and
+    return (k, cost, silhouette).
 
     The hashed vectors have 2^18 slots but only a few are ever set (one per coordinate
     column and one per base value). A ``VectorSlicer`` keeps just the used slots, read
@@ -201,8 +208,8 @@ def trip_cluster_training(spark: SparkSession, csv_path: str, model_path: str |
     while centers and per-iteration sums shrink from 2^18 entries to a handful. The slicer
     is a stage of the saved pipeline, which still scores raw pickups.
     """
-    raw = read_csv_inferred(spark, csv_path)
-    points = cluster.usable_points(raw).where(F.col("base").isNotNull())
+    spark = pickups.sparkSession
+    points = cluster.usable_points(pickups).where(F.col("base").isNotNull())
     hasher = features.hasher(["lat", "lon"], ["base"], HASH_SIZE)
     hashed = hasher.transform(points)
     used = sorted(r.i for r in features.sparse_parts(hashed, "features")

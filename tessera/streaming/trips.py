@@ -132,6 +132,21 @@ def index_trip_stream(spark: SparkSession, source: MessageSource, model_path: st
     return newest_documents(spark.read.parquet(output))
 
 
+def hourly_demand(spark: SparkSession, source: MessageSource, output: str, checkpoint: str) -> DataFrame:
+    """Append the hour, base and uuid of each trip message to ``output``; returns the number of
+    different trips per UTC hour and base.
+
+    Trips are counted on reading, so a message counts in its own hour however late it comes, a replay
+    adds nothing, and no state is held in memory between batches.
+    """
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("timestamp") / 3600) * 3600)
+    used = trips.decode_messages(source.read_stream(spark)).where("uuid is not null")
+    used = used.select(hour.alias("hour"), F.col("Base").alias("base"), "uuid")
+    run_to_end(used.writeStream.format("parquet").option("path", output)
+               .option("checkpointLocation", checkpoint), processing_time=None)
+    return spark.read.parquet(output).groupBy("hour", "base").agg(F.count_distinct("uuid").alias("trips"))
+
+
 def monitor_stream(scored: DataFrame, interval: str = TRIGGER, num_rows: int = 20):
     """Print scored micro-batches to the console in update mode until stopped; returns
     the running query."""
@@ -143,14 +158,15 @@ def monitor_stream(scored: DataFrame, interval: str = TRIGGER, num_rows: int = 2
 def stream_to_views(spark: SparkSession, source: MessageSource, raw_view: str,
                     decoded_view: str, root: str) -> tuple[DataFrame, DataFrame]:
     """Run a raw and a decoded query from one source into Parquet folders under ``root``
-    and register them as temporary views, so both can be queried with SQL.
+    and register them as temporary views, so both can be queried with SQL: every message as it
+    came, and each trip whose coordinates decode.
 
     Each query has its own checkpoint; the views read the file sinks' committed output.
     """
     stream = source.read_stream(spark)
-    raw = message_texts(stream)
-    decoded = trips.decode_messages(stream)
-    for name, df in ((raw_view, raw), (decoded_view, decoded)):
+    decoded = (trips.decode_messages(stream, "topic").where("Lat is not null and Lon is not null")
+               .select("topic", "partition", "offset", "uuid", "Lat", "Lon", "Base"))
+    for name, df in ((raw_view, stream), (decoded_view, decoded)):
         run_to_end(df.writeStream.format("parquet").option("path", f"{root}/{name}")
                    .option("checkpointLocation", f"{root}/_checkpoints/{name}"),
                    processing_time=None)

@@ -135,3 +135,10 @@ def test_cumulative_modes_match_sql(spark, request, which):
                      f"FROM churn_customers WHERE {cond} GROUP BY 2 ORDER BY n DESC, mode LIMIT 1)")
     sql = " UNION ALL ".join(parts)
     assert_same(churn.churn_column_modes(spark, d, cumulative=True), duck(d), sql)
+
+
+def test_tuned_penalty(spark, small_dir):
+    rows = churn.tune_churn_classifier(spark, small_dir).collect()
+    chosen, = [r for r in rows if r.chosen]
+    assert chosen.valid_f1 == max(r.valid_f1 for r in rows) and 0.6 < chosen.test_f1 <= 1
+    assert all(r.test_f1 is None for r in rows if not r.chosen)

@@ -3,10 +3,13 @@ from pyspark.sql import functions as F
 
 from tessera.operators import sales as ops
 from tessera.plans import sales
+from tessera.sources.tables import SCHEMAS
 from tests.oracle import assert_same, duck
 
 CASES = [
     ("seller_revenue_share", sales.SELLER_REVENUE_SHARE_SQL, True),
+    ("build_sales_table", sales.BUILD_SALES_TABLE_SQL, False),
+    ("daily_target_report", sales.DAILY_TARGET_REPORT_SQL, False),
     ("typed_sales", sales.TYPED_SALES_SQL, False),
     ("table_row_counts", sales.TABLE_ROW_COUNTS_SQL, False),
     ("orders_per_product", sales.ORDERS_PER_PRODUCT_SQL, False),
@@ -117,3 +120,22 @@ def test_dimension_join_without_broadcast_matches(spark, small_dir):
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
     assert sorted(broadcast.collect(), key=str) == sorted(shuffled_rows, key=str)
     assert "SortMergeJoin" in out.getvalue() or "ShuffledHashJoin" in out.getvalue()
+
+
+def test_every_order_is_accepted_or_quarantined(spark, odd_dir, tmp_path):
+    accepted = sales.build_sales_table(spark, odd_dir, str(tmp_path / "orders"), str(tmp_path / "quarantine"))
+    rejected = spark.read.parquet(str(tmp_path / "quarantine"))
+    ids = accepted.select("order_id").unionAll(rejected.select("order_id"))
+    orders = spark.read.parquet(f"{odd_dir}/shop_orders.parquet").select("order_id").distinct()
+    assert ids.count() == ids.distinct().count() == orders.count()
+    assert rejected.where("size(reasons) = 0").count() == 0
+
+
+def test_rejected_order_names_every_reason(spark):
+    orders = spark.createDataFrame([(1, "7", 1, None, "x", "b"), (2, "8", 9, None, "3", "b")], SCHEMAS["shop_orders"])
+    products = ops.typed_products(spark.createDataFrame([("7", "pen", "n/a")], SCHEMAS["shop_products"]))
+    sellers = spark.createDataFrame([(1, "Ann", 5)], SCHEMAS["shop_sellers"])
+    checked = ops.checked_orders(orders, products, sellers)
+    found = {r.order_id: r.reasons for r in ops.rejected_orders(checked, orders.columns).collect()}
+    assert found == {1: ["no date", "pieces not an integer", "product without price"],
+                     2: ["no date", "unknown product", "unknown seller"]}

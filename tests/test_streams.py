@@ -4,6 +4,7 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.sources.tables import SCHEMAS
@@ -13,6 +14,7 @@ from tessera.plans import streams
 from tessera.plans.trips import DEFAULT_CENTERS
 from tessera.sources.messages import MessageSink, MessageSource
 from tessera.streaming import trips as stream_jobs
+from tests.oracle import assert_same, duck
 
 
 def _messages(spark, small_dir):
@@ -111,7 +113,7 @@ def test_extract_fields(spark):
     # A made-up loosely formatted record, split by position as a hand parser would.
     df = spark.createDataFrame([('{"Date/Time": "4/1/2026 0:10:00", "Lat": "44.4", "Base": "K1"}',), ("x",)],
                                "v string")
-    fields = extract_fields("v", ["when", "lat", "base", "extra"])
+    fields = extract_fields("v", {"when": ": ", "lat": ":", "base": ":", "extra": ":"})
     rows = df.select(*[c.alias(k) for k, c in fields.items()]).collect()
     assert tuple(rows[0]) == ("4/1/2026 0:10:00", "44.4", "K1", None)
     assert tuple(rows[1]) == (None, None, None, None)
@@ -168,11 +170,23 @@ def test_stream_scores_with_trained_model(spark, small_dir, tmp_path):
     assert scored.where("cluster is null").count() == 0
 
 
-def test_views_and_fields_over_messages(spark, small_dir):
-    messages = _messages(spark, small_dir)
-    views = streams.trip_stream_views(spark, small_dir)
-    assert views.agg({"messages": "sum"}).first()[0] == messages.count()
-    assert streams.message_fields(spark, small_dir).where("lat is not null").count() > 0
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+@pytest.mark.parametrize("name,sql", [
+    ("query_trip_stream_views", streams.QUERY_TRIP_STREAM_VIEWS_SQL),
+    ("extract_trip_fields", streams.EXTRACT_TRIP_FIELDS_SQL),
+    ("stream_hourly_demand", streams.STREAM_HOURLY_DEMAND_SQL),
+])
+def test_message_reports_match_sql(spark, request, which, name, sql):
+    data_dir = request.getfixturevalue(which)
+    assert_same(getattr(streams, name)(spark, data_dir), duck(data_dir), sql)
+
+
+def test_stream_is_scored_with_the_model_of_the_pickups(spark, small_dir, tmp_path):
+    scored = streams.score_stream_with_trained_model(spark, small_dir, str(tmp_path / "model"))
+    decoded = trip_ops.decode_messages(_messages(spark, small_dir)).where("Lat + Lon is not null and Base is not null")
+    assert scored.count() == decoded.count() and scored.where("cluster is null").count() == 0
+    mixed = scored.groupBy("Lat", "Lon", "Base").agg({"cluster": "min"}).count()
+    assert mixed == scored.select("Lat", "Lon", "Base", "cluster").distinct().count()
 
 
 def test_index_stream_restart_keeps_one_document_per_uuid(spark, small_dir):

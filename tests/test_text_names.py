@@ -11,7 +11,7 @@ from tests.oracle import assert_same, duck
 
 TEXT_CASES = ["word_count_space", "word_count_whitespace", "word_count_regex",
               "frequent_words", "vocabulary_char_counts", "merge_partial_counts",
-              "remove_stop_words"]
+              "remove_stop_words", "file_keywords"]
 NAME_CASES = ["names_in_order", "drop_empty_names", "nth_nonempty_name",
               "uppercase_names", "names_by_initial"]
 
