@@ -14,7 +14,6 @@ groups are compared. Every link is verified.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import blake2b
 from itertools import combinations
 from math import comb
 
@@ -39,40 +38,70 @@ _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x2
                  0x85EBCA77C2B2AE63], np.uint64)
 
 
-class WordCodes(dict):
-    """64-bit hashes of words, kept for words seen before."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 300_000:
-            self.clear()
-        code = self[word] = int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
-        return code
-
-
 def _mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(31))) * _MIX[1]
     return x ^ (x >> np.uint64(29))
 
 
-def word_sequences(text: str | None, codes_of: WordCodes) -> np.ndarray:
+def _letter_codes() -> np.ndarray:
+    """A random number for each byte: 0 for white space, the same for both cases of an ASCII letter."""
+    codes = _mixed(_mixed(np.arange(1, 257, dtype=np.uint64) * _MIX[0]))
+    codes[ord("A"):ord("Z") + 1] = codes[ord("a"):ord("z") + 1]
+    codes[list(b" \t\n\v\f\r")] = 0
+    return codes
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    """``base`` to the powers 1 to ``n``, modulo 2**64."""
+    return np.cumprod(np.full(n, base, np.uint64))
+
+
+_LETTERS = _letter_codes()
+_INSIDE = _LETTERS != 0
+_BASE = int(_MIX[2])
+_INVERSE = pow(_BASE, -1, 1 << 64)
+_TABLES = _powers(_BASE, 1 << 20), _powers(_INVERSE, 1 << 20)
+
+
+def word_codes(text: bytes) -> np.ndarray:
+    """64-bit hashes of the words of ``text``, which ASCII white space separates.
+
+    A word's hash sums its bytes' numbers, each times a power that grows with its place. Places count from
+    the start of a block of words; dividing by the power at the word's start makes the hash independent of it.
+    """
+    raw = np.frombuffer(text, np.uint8)
+    inside = np.zeros(len(raw) + 2, bool)
+    inside[1:-1] = _INSIDE[raw]
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    starts, ends = edges[::2], edges[1::2]
+    codes = np.empty(len(starts), np.uint64)
+    for i in range(0, len(starts), _CHUNK):
+        begin, end = starts[i], ends[i:i + _CHUNK][-1]
+        first, size = starts[i:i + _CHUNK] - begin, end - begin
+        up, down = _TABLES if size <= len(_TABLES[0]) else (_powers(_BASE, size), _powers(_INVERSE, size))
+        codes[i:i + _CHUNK] = np.add.reduceat(_LETTERS[raw[begin:end]] * up[:size], first) * down[first]
+    return _mixed(codes)
+
+
+def word_sequences(text: str | None) -> np.ndarray:
     """Hashes of all five-word sequences, repeated ones too, or of the whole text if it has fewer words.
 
     Words are runs without ASCII white space, ASCII letters in lower case.
     """
-    words = text.encode("utf-8", "replace").lower().split() if text else []
-    if not words:
-        return np.empty(0, np.uint64)
-    codes = np.fromiter(map(codes_of.__getitem__, words), np.uint64, len(words))
-    width = min(SHINGLE, len(words))
-    total = np.full(len(words) - width + 1, width, np.uint64)
+    codes = word_codes((text or "").encode("utf-8", "replace"))
+    if not len(codes):
+        return codes
+    width = min(SHINGLE, len(codes))
+    total = np.full(len(codes) - width + 1, width, np.uint64)
     for k in range(width):
         total += codes[k:k + len(total)] * _MIX[k]
     return _mixed(total)
 
 
-def shingles(text: str | None, codes_of: WordCodes) -> np.ndarray:
+def shingles(text: str | None) -> np.ndarray:
     """Sorted hashes of the distinct ``word_sequences``."""
-    return np.unique(word_sequences(text, codes_of))
+    found = np.sort(word_sequences(text))
+    return found[np.diff(found, prepend=~found[:1]) != 0]
 
 
 def head_size(n: int) -> int:
@@ -94,10 +123,10 @@ def shingle_frequencies(docs: DataFrame) -> np.ndarray:
     """How much more frequent than usual the shingles of each hash bucket are: 0 up to twice the
     mean count, and one more with each doubling. Counts every document."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, codes = np.zeros(BUCKETS, np.uint32), WordCodes()
+        total = np.zeros(BUCKETS, np.uint32)
         for batch in batches:
             for text in batch.column(0):
-                total[word_sequences(text.as_py(), codes) % np.uint64(BUCKETS)] += 1  # once for each text
+                total[word_sequences(text.as_py()) % np.uint64(BUCKETS)] += 1  # once for each text
         parts = np.minimum(total, 255).astype(np.uint8).reshape(-1, _CHUNK)
         yield pa.record_batch({"part": pa.array(range(len(parts)), pa.int32()),
                                "counts": pa.array([p.tobytes() for p in parts], pa.binary())})
@@ -138,12 +167,12 @@ def shingle_sets(docs: DataFrame, scratch: Scratch) -> DataFrame:
                        ("rare", pa.list_(pa.int64())), ("items", pa.list_(pa.int32())), ("bits", pa.list_(pa.int64()))])
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, codes = set(), WordCodes()
+        seen = set()
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part, rows = batch.slice(start, 500), []
                 for text in part.column(1):
-                    found = shingles(text.as_py(), codes)
+                    found = shingles(text.as_py())
                     if not len(found):
                         rows.append((0, None, None, None, None))
                         continue
