@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.keys import row_hash, unit_interval
-from tessera.session import new_run_dir
+from tessera.session import delete_at_exit, new_run_dir
 
 _LOCAL_BITS = 33
 _LOCAL_MASK = (1 << _LOCAL_BITS) - 1
@@ -25,11 +25,12 @@ def number_rows(df: DataFrame, order_by: list[Column], name: str = "rank",
                 partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1-based position of each row in ``order_by`` (ties in any order).
 
-    The output keeps every input row. ``partitions`` sets the range partitions (default:
-    the session's shuffle partitions).
+    The output keeps every input row. ``partitions`` sets the range partitions; by default there are
+    as many as the input has, which grow with its size, and at least the session's shuffle partitions.
+    The intermediate table is deleted when the application ends, because the result reads it.
     """
     spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_parts = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
     cols = df.columns
     tagged = df.withColumn("_row", F.monotonically_increasing_id())
     order = list(order_by) + [F.col("_row").asc()]
@@ -38,6 +39,7 @@ def number_rows(df: DataFrame, order_by: list[Column], name: str = "rank",
      .sortWithinPartitions(*order)
      .withColumn("_pos", F.monotonically_increasing_id())
      .write.parquet(table))
+    delete_at_exit(spark, table)
     located = spark.read.parquet(table)
     part = F.shiftright(F.col("_pos"), _LOCAL_BITS)
     counts = located.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions.parsing import parse_event_time
-from tessera.operators import clean, features, profile, sales
+from tessera.operators import clean, features, ordering, profile, sales
 
 
 @pytest.mark.parametrize("labels", [["No.", "a`b", "value"], [None, None, None]])
@@ -50,3 +50,19 @@ def test_jobs_run_without_a_preset_checkpoint_folder(small_dir):
             "assert churn.churn_score_customers(s, sys.argv[1]).count() and trips.assign_trip_sequence(s, sys.argv[1]).count()")
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     subprocess.run([sys.executable, "-c", code, small_dir], check=True, cwd=root, timeout=300)
+
+
+def test_numbering_leaves_no_folder_behind(small_dir, tmp_path):
+    code = ("import os, sys; from tessera.session import build_session; from tessera.plans import trips; "
+            "s = build_session(master='local[2]', conf={'spark.checkpoint.dir': sys.argv[2]}); "
+            "assert trips.assign_trip_sequence(s, sys.argv[1]).count() and os.listdir(sys.argv[2])")
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    subprocess.run([sys.executable, "-c", code, small_dir, str(tmp_path)], check=True, cwd=root, timeout=300)
+    assert not list(tmp_path.rglob("*.parquet"))
+
+
+def test_numbering_uses_as_many_partitions_as_its_input(spark):
+    rows = spark.range(2000).repartition(20)
+    numbered = ordering.number_rows(rows, [F.col("id")])
+    assert len(numbered.inputFiles()) == 20
+    assert numbered.where("rank <> id + 1").count() == 0
