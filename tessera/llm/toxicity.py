@@ -110,16 +110,25 @@ def learn_lexicon(toxic: list[dict[str, float]], clean: list[dict[str, float]])
 
 @dataclass
 class ToxicityVoters:
-    """Lexicons of whole words and of word beginnings of each length."""
+    """Lexicons of whole words and of word beginnings of each length.
 
-    lexicons: list[WordValues]
+    A word's value counts it in 32 bits of its own for each lexicon, so one look-up serves them all.
+    """
+
+    hits: WordValues
+    size: int
+
+    @classmethod
+    def of(cls, lexicons: list[set[str]]) -> "ToxicityVoters":
+        return cls(WordValues({t: 1 << 32 * i for i, terms in enumerate(lexicons) for t in terms}), len(lexicons))
 
     def votes(self, text: str | None) -> bytes:
         """One vote for each lexicon, then one for hits in several lexicons and one for shouting."""
         found = words(text)
         if not found:
-            return bytes([ABSTAIN] * (len(self.lexicons) + 2))
-        shares = [lexicon.share(found) / 100.0 for lexicon in self.lexicons]
+            return bytes([ABSTAIN] * (self.size + 2))
+        total = sum(map(self.hits.__getitem__, found))
+        shares = [(total >> 32 * i & 0xFFFFFFFF) / len(found) for i in range(self.size)]
         out = [FOR if s >= _RATE else ABSTAIN if s >= _RATE / 2 else AGAINST for s in shares]
         out.append(FOR if sum(shares) >= 3 * _RATE else ABSTAIN if any(shares) else AGAINST)
         out.append(FOR if text.count("!") * 20 > len(text) else ABSTAIN)
@@ -152,7 +161,7 @@ def fit_toxicity_model(docs: DataFrame, labelled: DataFrame, sample_rows: int =
     lexicon = learn_lexicon(toxic, clean) if toxic and clean else set()
     lexicons = [{t for t in lexicon if t[-1] != "-"}]
     lexicons += [{t for t in lexicon if t[-1] == "-" and len(t) == n + 1} for n in _STEMS]
-    voters = ToxicityVoters([WordValues(dict.fromkeys(x, 1)) for x in lexicons if x])
+    voters = ToxicityVoters.of([x for x in lexicons if x])
     patterns, counts = vote_counts(docs, voters)
     if not lexicon or not len(counts):
         return ToxicityModel(WordValues({}), -10.0)
