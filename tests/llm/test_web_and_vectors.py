@@ -5,9 +5,10 @@ from __future__ import annotations
 from datetime import datetime
 
 import numpy as np
+import pytest
 
 from tessera.llm.near_vectors import near_vectors
-from tessera.llm.page_text import page_texts
+from tessera.llm.page_text import page_texts, page_tree
 from tessera.llm.revisits import resolve_revisits
 
 
@@ -43,6 +44,16 @@ def test_page_texts(spark):
     assert [got[i] for i in (10, 11, 12)] == ["", "", "plain text"]
 
 
+@pytest.mark.parametrize("start, kept", [
+    ("body class='single has-sidebar'", True), ("div class='content no-sidebar'", True), ("main id='comments'", True),
+    ("article class='post no-comments'", True), ("article class='related'", True), ("div class='navy'", True),
+    ("div class='wide sidebar'", False), ("div id='site-footer'", False), ("ul class='related-posts'", False),
+    ("div role='navigation'", False), ("div class='cookie-notice'", False)])
+def test_elements_left_out_by_name(start, kept):
+    """Only names that state an element's own purpose leave it out."""
+    assert ("words" in str(page_tree(f"<{start}>words</{start.split()[0]}>"))) == kept
+
+
 def test_revisits(spark):
     def at(minute):
         return datetime(2026, 1, 1, minute // 60, minute % 60)
