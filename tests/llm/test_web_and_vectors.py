@@ -44,6 +44,23 @@ def test_page_texts(spark):
     assert [got[i] for i in (10, 11, 12)] == ["", "", "plain text"]
 
 
+def test_templates_of_mixed_hosts(spark):
+    """Invented hosts: constant notices go although pages are short, of two layouts, copied, empty or errors."""
+    short = "<body><p>House rules apply</p><h1>Title {0}</h1><p>Story {0}</p><p>Call us any time</p></body>"
+    shop = "<body><div><section><p>Prices include tax</p><h2>Item {0}</h2></section><p>About {0}</p></div></body>"
+    error = "<body><h1>Not found</h1></body>"
+    rows, expected = [], {}
+    for host in range(6):
+        pages = [(short.format(i), f"Title {i} Story {i}") for i in range(20)] + [(shop.format(i), f"Item {i} About {i}") for i in range(20)]
+        pages += [(short.format(0), "Title 0 Story 0")] * 15 + [("", "")] * 10 + [(error, "Not found")] * 8
+        pages.append((short.format(99).replace("<h1>", "<ul><li>Extra</ul><h1>"), "Extra Title 99 Story 99"))
+        for html, text in pages:
+            expected[len(rows)] = text
+            rows.append((len(rows), f"http://h{host}.example/{len(rows)}", html))
+    got = page_texts(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == expected
+
+
 @pytest.mark.parametrize("start, kept", [
     ("body class='single has-sidebar'", True), ("div class='content no-sidebar'", True), ("main id='comments'", True),
     ("article class='post no-comments'", True), ("article class='related'", True), ("div class='navy'", True),
