@@ -1,9 +1,8 @@
 """Removal of passages of whole lines that repeat across or within documents.
 
-Prefix doubling ranks the suffixes of every document's line sequence: a suffix's rank over 2k lines
-combines its rank over k lines with that of the suffix k lines on. Suffixes of equal rank form an
-interval of common prefixes, and a run of any length is named by the two ranks that cover it. In
-each interval the run that comes first, by document id, stays, and later copies are deleted.
+Line hashes are doubled within every document: the hash of 2k lines combines that of the first k with
+that of the next k, and a run of any length is named by the two hashes that cover it. Of the runs of
+one name, the one that comes first, by document id, stays, and later copies are deleted.
 
 Only runs of at least ``MIN_WORDS`` words count, so common short lines stay. Each line of a longer
 repeated run lies in a shortest run of that many words that begins or ends within it, so these
