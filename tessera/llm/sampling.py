@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_GRAIN = 1_000_000
-
 
 def fold(key: Column, folds: int) -> Column:
     """Fold of a row: the CRC-32 of its key as text, modulo ``folds``; null keys have fold -1."""
@@ -20,8 +18,9 @@ def bounded_sample(rows: DataFrame, key: str, size: int, by: str | None = None)
     """
     group = F.col(by) if by else F.lit(0)
     counts = {r[0]: r[1] for r in rows.groupBy(group.alias("g")).count().collect()}
-    draw = F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(_GRAIN))
+    draw = F.xxhash64(F.col(key), F.lit("sample"))
     keep = F.lit(False)
     for value, n in counts.items():
-        keep = keep | (group.eqNullSafe(F.lit(value)) & (draw < int(_GRAIN * min(1.0, size / n))))
+        drawn = F.lit(True) if n <= size else draw < F.lit((size << 64) // n - (1 << 63))
+        keep = keep | (group.eqNullSafe(F.lit(value)) & drawn)
     return rows.where(keep)
