@@ -25,6 +25,8 @@ from tessera.sources.tables import table_path
 #: Documents with a score below this are rejected.
 THRESHOLD = 0.3
 WIDTH = 1 << 13
+#: Bytes from which a text is judged in full; a single short word says little.
+FULL_BYTES = 12
 _CLASSES = np.full(256, 1, np.uint16)  # other characters count as lower-case letters
 _CLASSES[list(b" \t\r")] = 0
 _CLASSES[list(b"\n")] = 2
@@ -50,10 +52,12 @@ def repeated_share(words: list[str]) -> float:
 
 class QualityLabellers:
     """Seven labellers that vote for junk where their own sign of it is strong, and one that votes
-    against it where all signs are weak. Texts of fewer than five words get no votes."""
+    against it where all signs are weak. Of texts of fewer than five words, only their symbols are judged."""
 
     #: Values up to which a sign is weak, and from which it is strong.
     LIMITS = np.array([[0.02, 0.01, 0.1, 0.02, 1.0, 3.0, 0.05], [0.2, 0.08, 0.4, 0.2, 2.0, 8.0, 0.3]])
+    #: Words that each labeller needs.
+    LEAST_WORDS = np.array([5, 1, 5, 5, 5, 5, 5])
 
     @staticmethod
     def signs(text: str, words: list[str]) -> list[float]:
@@ -66,11 +70,11 @@ class QualityLabellers:
 
     def votes(self, text: str | None) -> bytes:
         words = text.split() if text else []
-        if len(words) < 5:
+        if not words:
             return bytes([ABSTAIN] * 8)
-        signs = np.array(self.signs(text, words))
-        return bytes([*np.where(signs >= self.LIMITS[1], FOR, ABSTAIN),
-                      AGAINST if (signs <= self.LIMITS[0]).all() else ABSTAIN])
+        signs, able = np.array(self.signs(text, words)), len(words) >= self.LEAST_WORDS
+        return bytes([*np.where(able & (signs >= self.LIMITS[1]), FOR, ABSTAIN),
+                      AGAINST if (able & (signs <= self.LIMITS[0])).all() else ABSTAIN])
 
 
 @dataclass
@@ -79,10 +83,12 @@ class QualityModel:
     bias: float
 
     def score(self, text: str | None) -> float:
-        """Probability that a text is clean; texts of fewer than five words can't be judged and get 1."""
-        if not text or len(text.split(None, 5)) < 5:
+        """Probability that a text is clean. Null and blank texts get 1, and the score of texts of a few
+        bytes lies nearer to 1 the shorter they are."""
+        if not text or text.isspace():
             return 1.0
-        return float(1.0 - sigmoid(shape_features(text) @ self.weights + self.bias))
+        weight = min(1.0, len(text.encode("utf-8", "replace")) / FULL_BYTES)
+        return float(1.0 - weight * sigmoid(shape_features(text) @ self.weights + self.bias))
 
 
 def fit_quality_model(docs: DataFrame, sample_rows: int = 3000) -> QualityModel:
@@ -91,7 +97,7 @@ def fit_quality_model(docs: DataFrame, sample_rows: int = 3000) -> QualityModel:
     labellers = QualityLabellers()
     patterns, counts = vote_counts(docs, labellers)
     sample = bounded_sample(docs.where("text is not null"), "doc_id", sample_rows).select("text").collect()
-    texts = sorted(r.text for r in sample if len(r.text.split(None, 5)) >= 5)
+    texts = sorted(r.text for r in sample if r.text and not r.text.isspace())
     if not texts:
         return QualityModel(np.zeros(WIDTH), -10.0)
     labels = LabelModel(correlated=False).fit(patterns, counts)

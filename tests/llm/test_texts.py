@@ -12,7 +12,7 @@ import pytest
 import sentencepiece
 
 from tessera.llm import contamination, language, line_runs, pieces, quality, similar_texts, toxicity
-from tessera.llm.label_model import LabelModel
+from tessera.llm.label_model import FOR, LabelModel
 
 DOCS = "doc_id bigint, text string, row string, version string"
 RANDOM = np.random.default_rng(3)
@@ -140,6 +140,18 @@ def test_held_out_accuracy(spark, data_root, job, label, least):
     assert rows.selectExpr(f"avg(int({label}))").first()[0] >= least
 
 
+def test_junk_without_spaces_is_judged(spark):
+    """Invented documents, junk ones made up of symbols: few words don't save a text from being scored."""
+    junk = [" ".join("".join(RANDOM.choice(list("#*@~^|ab"), 12)) for _ in range(40)) for _ in range(60)]
+    clean = [". ".join(words(9).replace("w", "word").capitalize() for _ in range(6)) + "." for _ in range(240)]
+    table = spark.createDataFrame(list(enumerate(junk + clean)), "doc_id bigint, text string")
+    model = quality.fit_quality_model(table)
+    assert model.score("#*@~^|" * 500) < quality.THRESHOLD < model.score(clean[0])
+    assert model.score(None) == model.score(" \n") == 1.0
+    votes = quality.QualityLabellers().votes
+    assert FOR in votes("#*@~^|" * 500) and votes("\u6587" * 500) == votes("")
+
+
 def test_label_model_finds_the_better_labeller():
     """Votes drawn from known accuracies: the model ranks the labellers by them."""
     truth = RANDOM.random(4000) < 0.3
