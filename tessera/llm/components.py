@@ -5,14 +5,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.session import new_run_dir
+from tessera.session import delete_at_exit, new_run_dir
+
+#: Rows of a few numbers that may be sent to every executor.
+MOST_BROADCAST = 1_000_000
+#: Spark's setting that deletes a query's shuffle files as soon as the query has ended.
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def _write(df: DataFrame, path: str) -> DataFrame:
+    conf = df.sparkSession.conf
+    before = conf.get(_CLEAN_UP)
+    conf.set(_CLEAN_UP, "true")  # the written table replaces them
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(_CLEAN_UP, before)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
-    """The rows of ``df``, written to the session's shared folder and read again."""
+    """The rows of ``df``, written to the session's shared folder and read again; deleted when the application ends."""
     path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    rows = _write(df, path)
+    delete_at_exit(df.sparkSession, path)
+    return rows
+
+
+def small(table: DataFrame) -> DataFrame:
+    """A written table of short rows, sent to every executor in joins if it has at most ``MOST_BROADCAST`` rows."""
+    return F.broadcast(table) if table.count() <= MOST_BROADCAST else table
 
 
 class Scratch:
@@ -27,8 +49,7 @@ class Scratch:
     def write(self, df: DataFrame, name: str) -> DataFrame:
         path = new_run_dir(self.spark, name)
         self.paths.append(path)
-        df.write.parquet(path)
-        return self.spark.read.parquet(path)
+        return _write(df, path)
 
     def __exit__(self, *_) -> None:
         context = self.spark.sparkContext

@@ -1,14 +1,19 @@
 """Groups of documents whose sets of five-word shingles have a Jaccard similarity of 0.75 or more.
 
-A size-aware join. Two light sets (few shingles) that are similar share a subset of a fixed size, so
-all such subsets are enumerated and matched. A heavy set meets its partners in inverted lists of its
-rarest shingles: similar sets share one of them. The boundary between light and heavy is where the
-estimated cost of enumeration passes that of scanning lists.
-
-Equal sets are one node. First, each node is compared only with the one that most often is the
-smallest or largest of its lists; what these links join needs no further comparison, so a group of n
-near copies costs about n comparisons, not n squared. Then pairs of a list that still lie in different
-groups are compared. Every link is verified.
+First, sets are left out that can't have a partner: half of a set's shingles are looked up among those
+of all other sets, and a similar set shares at least half of these. Texts that merely have a passage in
+common go here.
+
+The rest meet in a size-aware join. Two light sets (few shingles) that are similar share a subset of a
+fixed size, so all such subsets are enumerated and matched. A heavy set meets its partners in inverted
+lists of its rarest shingles. The boundary between light and heavy is where the estimated cost of
+enumeration passes that of scanning lists.
+
+Equal sets are one node. In each list, nodes are first compared with the most central one, whose
+shingles most often occur elsewhere; what these links join needs no further comparison, so a group of
+n near copies costs about n comparisons, not n squared. A set that lies too far from its group's centre
+mostly has too many shingles of its own to be similar to any other, which its place in the list shows.
+What is left of each list is compared pair by pair, and every link is verified.
 """
 
 from __future__ import annotations
@@ -19,19 +24,19 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.components import Scratch, connected_components, written
+from tessera.llm.components import Scratch, connected_components, small, written
 from tessera.sources.tables import table_path
 
 SHINGLE = 5
 #: Sets up to this size may be light.
 MOST_LIGHT = 12
-#: Counters of the shingle frequency sketch; 4 MB for each task.
-BUCKETS = 1 << 22
-#: Node numbers, of 8 bytes each, that may be sent to every executor.
-MOST_BROADCAST = 5_000_000
+#: Shingles that a task gathers before it sends them on, 8 bytes each.
+GATHERED = 1 << 20
+#: Rounds in which groups that share lists are compared by one node each.
+ROUNDS = 3
 _CHUNK = 1 << 16
 _BITS = 1024
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5,
@@ -104,9 +109,9 @@ def shingles(text: str | None) -> np.ndarray:
     return found[np.diff(found, prepend=~found[:1]) != 0]
 
 
-def head_size(n: int) -> int:
-    """How many of the rarest of ``n`` shingles a similar set must share one of."""
-    return n - -(-3 * n // 4) + 1
+def set_code(found: np.ndarray) -> int:
+    """A 64-bit hash that names a set of shingles."""
+    return int(_mixed(np.add.reduce(_mixed(found * _MIX[2]), keepdims=True)).view(np.int64)[0])
 
 
 def shared_least(a: int, b: int) -> int:
@@ -119,87 +124,148 @@ def subset_sizes(size: int, most: int) -> set[int]:
     return {shared_least(size, b) for b in range(-(-3 * size // 4), min(most, 4 * size // 3) + 1)}
 
 
-def shingle_frequencies(docs: DataFrame) -> np.ndarray:
-    """How much more frequent than usual the shingles of each hash bucket are: 0 up to twice the
-    mean count, and one more with each doubling. Counts every document."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(BUCKETS, np.uint32)
-        for batch in batches:
-            for text in batch.column(0):
-                total[word_sequences(text.as_py()) % np.uint64(BUCKETS)] += 1  # once for each text
-        parts = np.minimum(total, 255).astype(np.uint8).reshape(-1, _CHUNK)
-        yield pa.record_batch({"part": pa.array(range(len(parts)), pa.int32()),
-                               "counts": pa.array([p.tobytes() for p in parts], pa.binary())})
+def looked_up(n: int) -> int:
+    """How many of ``n`` shingles, those with the smallest hashes, are looked up among other sets."""
+    return min(n, n // 2 + 2)
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for part, counts in zip(*(c.to_pylist() for c in batch.columns)):
-                sums[part] = sums.get(part, 0) + np.frombuffer(counts, np.uint8).astype(np.uint32)
-        yield pa.record_batch({"part": pa.array(list(sums), pa.int32()),
-                               "counts": pa.array([s.tobytes() for s in sums.values()], pa.binary())})
-
-    schema = "part int, counts binary"
-    rows = docs.select("text").mapInArrow(count, schema).repartition("part").mapInArrow(add, schema).collect()
-    total = np.zeros((BUCKETS // _CHUNK, _CHUNK), np.uint32)
-    for part, counts in rows:
-        total[part] = np.frombuffer(counts, np.uint32)
-    usual = max(2.0, 2.0 * total.mean())
-    return np.ceil(np.log2(np.maximum(total.ravel() / usual, 1.0))).astype(np.uint8)
-
-
-def shingle_sets(docs: DataFrame, scratch: Scratch) -> DataFrame:
-    """Shingle set of every row of ``docs``, written to the shared folder.
-
-    Columns ``doc_id``, ``version`` (hash of the text), ``n``, ``node`` (hash of the set; null if
-    empty), ``rare`` (the rarest shingles in order; all of a set that may be light), ``items`` (32 bits
-    of each shingle's hash) and ``bits`` (parity of the elements by hash slot). Rows whose set the same
-    task has met before lack the last three.
-
-    Short hashes halve what verification moves. Two shingles agree in them by chance once in 2**32, so a
-    count of common shingles is off by one in fewer than 1 of 20 pairs of texts of 20,000 words, and
-    that matters only to pairs at the very threshold.
+
+def found_least(n: int) -> int:
+    """How many of the ``looked_up`` shingles of a set are also among those of any similar set, at least."""
+    return n // 4 + 1
+
+
+def _packed(array: np.ndarray) -> bytes:
+    return array.tobytes()
+
+
+def _requests(parts: int):
+    """For ``mapInArrow``: shingles to look up, gathered by ``part``, the remainder of their hash.
+
+    ``nodes`` own ``sizes`` of the ``codes``. A shingle that several sets of the task have is sent once,
+    among ``common``, so that even one that every text has makes few entries; its owners get their count
+    (``known``) at once.
     """
-    levels = docs.sparkSession.sparkContext.broadcast(shingle_frequencies(docs))
-    schema = ("doc_id bigint, version bigint, n bigint, node bigint, rare array<bigint>, items array<int>, "
-              "bits array<bigint>")
-    kinds = pa.schema([("doc_id", pa.int64()), ("version", pa.int64()), ("n", pa.int64()), ("node", pa.int64()),
-                       ("rare", pa.list_(pa.int64())), ("items", pa.list_(pa.int32())), ("bits", pa.list_(pa.int64()))])
-
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = set()
+    def packed(nodes: list[int], found: list[np.ndarray]) -> pa.RecordBatch:
+        names, codes = np.array(nodes, np.int64), np.concatenate(found)
+        owner = np.repeat(np.arange(len(found)), [len(f) for f in found])
+        order = np.argsort(codes, kind="stable")
+        codes, owner = codes[order], owner[order]
+        same = codes[1:] == codes[:-1]
+        repeated = np.append(same, False) | np.insert(same, 0, False)
+        known = np.bincount(owner[repeated], minlength=len(found)).astype(np.int32)
+        common = np.unique(codes[repeated])
+        codes, owner = codes[~repeated], owner[~repeated]
+        part, common_part = (codes % np.uint64(parts)).astype(np.int64), common % np.uint64(parts)
+        order = np.argsort(part * len(found) + owner, kind="stable")
+        codes, owner, part = codes[order], owner[order], part[order]
+        rows = []
+        for k in range(parts):
+            begin, end = np.searchsorted(part, (k, k + 1))
+            mine, sizes = np.unique(owner[begin:end], return_counts=True)
+            told = np.flatnonzero(known) if k == nodes[0] % parts else known[:0]
+            rows.append((k, *map(_packed, (names[mine], sizes.astype(np.int32), codes[begin:end],
+                                           common[common_part == k], names[told], known[told]))))
+        return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32()] + [pa.binary()] * 6)],
+                               ["part", "nodes", "sizes", "codes", "common", "told", "known"])
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets: dict[int, np.ndarray] = {}
+        size = 0
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part, rows = batch.slice(start, 500), []
-                for text in part.column(1):
-                    found = shingles(text.as_py())
-                    if not len(found):
-                        rows.append((0, None, None, None, None))
-                        continue
-                    node = int(_mixed(np.add.reduce(_mixed(found * _MIX[2]), keepdims=True)).view(np.int64)[0])
-                    if node in seen:
-                        rows.append((len(found), node, None, None, None))
-                        continue
-                    if len(seen) < 1_000_000:
-                        seen.add(node)
-                    order = np.argsort(levels.value[found % np.uint64(BUCKETS)], kind="stable")
-                    odd = np.bincount((found >> np.uint64(40)) % np.uint64(_BITS), minlength=_BITS) & 1
-                    rare = order if len(found) <= MOST_LIGHT else order[:head_size(len(found))]
-                    rows.append((len(found), node, found[rare].view(np.int64), found.astype(np.uint32).view(np.int32),
-                                 np.packbits(odd.astype(np.uint8)).view(np.int64)))
-                yield pa.record_batch([part.column(0), part.column(2), *map(pa.array, zip(*rows), kinds.types[2:])],
-                                      schema=kinds)
-
-    return scratch.write(docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text")).mapInArrow(build, schema), "shingles")
-
-
-def _light_boundary(sets: DataFrame) -> int:
+            for text in batch.column(0):
+                found = shingles(text.as_py())
+                if len(found) and (node := set_code(found)) not in sets:
+                    sets[node] = found[:looked_up(len(found))].copy()
+                    size += len(sets[node])
+                if size >= GATHERED:
+                    yield packed(list(sets), list(sets.values()))
+                    sets, size = {}, 0
+        if sets:
+            yield packed(list(sets), list(sets.values()))
+
+    return gather
+
+
+def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For ``mapInArrow`` over all requests of a part: how many shingles of each node others have too."""
+    columns: list[list[np.ndarray]] = [[] for _ in range(6)]
+    for batch in batches:
+        for column, values in zip(columns, batch.columns[1:]):
+            column += [np.frombuffer(v.as_py(), np.uint8) for v in values]
+    kinds = (np.int64, np.int32, np.uint64, np.uint64, np.int64, np.int32)
+    nodes, sizes, codes, common, told, known = (
+        np.concatenate(c).view(kind) if c else np.zeros(0, kind) for c, kind in zip(columns, kinds))
+    del columns
+    order = np.argsort(codes)
+    ordered = codes[order]
+    same = ordered[1:] == ordered[:-1]
+    repeated = np.zeros(len(codes), bool)
+    repeated[order[:-1][same]] = repeated[order[1:][same]] = True
+    common = np.unique(common)
+    if len(common):
+        repeated |= common[np.minimum(np.searchsorted(common, codes), len(common) - 1)] == codes
+    counts = np.add.reduceat(repeated, np.cumsum(sizes) - sizes, dtype=np.int32) if len(sizes) else known[:0]
+    nodes, counts = np.append(nodes[counts > 0], told), np.append(counts[counts > 0], known)
+    for i in range(0, len(nodes), _CHUNK):
+        yield pa.record_batch({"node": nodes[i:i + _CHUNK], "found": counts[i:i + _CHUNK]})
+
+
+def shingles_elsewhere(docs: DataFrame) -> DataFrame:
+    """``node`` (hash of a shingle set) and ``found``, how many of its ``looked_up`` shingles other sets have."""
+    parts = max(2, docs.rdd.getNumPartitions())
+    asked = docs.select("text").mapInArrow(_requests(parts), "part int, nodes binary, sizes binary, codes binary, "
+                                                             "common binary, told binary, known binary")
+    found = asked.repartition(parts, "part").mapInArrow(_answers, "node bigint, found int")
+    return found.groupBy("node").agg(F.sum("found").alias("found"))
+
+
+def set_names(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``version`` (hash of the text), ``n`` shingles and ``node``, which names their set (null if empty)."""
+    def name(texts: pa.Array) -> pa.Array:
+        sets = (shingles(text.as_py()) for text in texts)
+        return pa.array([{"n": len(s), "node": set_code(s) if len(s) else None} for s in sets],
+                        pa.struct([("n", pa.int64()), ("node", pa.int64())]))
+
+    named = F.arrow_udf(name, "struct<n:bigint,node:bigint>")("text")
+    rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), named.alias("found"))
+    return rows.select("doc_id", "version", "found.*")
+
+
+def _row_code(doc_id: str | Column, version: str | Column) -> Column:
+    return F.xxhash64(doc_id, version)
+
+
+def possible_sets(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Sets that may have a similar one: ``node``, ``n``, ``items`` and ``bits`` (parity of the elements by hash slot).
+
+    Their texts are read again, one for each set.
+    """
+    def build(texts: pa.Array) -> pa.Array:
+        out = []
+        for text in texts:
+            found = shingles(text.as_py())
+            odd = np.bincount((found >> np.uint64(40)) % np.uint64(_BITS), minlength=_BITS) & 1
+            out.append({"node": set_code(found), "n": len(found), "items": found.view(np.int64),
+                        "bits": np.packbits(odd.astype(np.uint8)).view(np.int64)})
+        return pa.array(out, pa.struct([("node", pa.int64()), ("n", pa.int64()), ("items", pa.list_(pa.int64())),
+                                        ("bits", pa.list_(pa.int64()))]))
+
+    nodes = rows.where("n > 0").groupBy("node").agg(F.first("n").alias("n"), F.min(_row_code("doc_id", "version")).alias("code"))
+    least = F.floor(F.col("n") / 4) + 1
+    with Scratch(docs.sparkSession) as own:
+        chosen = own.write(nodes.join(shingles_elsewhere(docs), "node").where(F.col("found") >= least).select("code"), "chosen")
+        texts = docs.select("text", _row_code(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("code"))
+        texts = texts.join(small(chosen), "code", "left_semi")
+        built = texts.select(F.arrow_udf(build, "struct<node:bigint,n:bigint,items:array<bigint>,bits:array<bigint>>")("text").alias("s"))
+        return written(built.select("s.*").dropDuplicates(["node"]), "shingle-sets")
+
+
+def _light_boundary(sets: DataFrame, heavy: DataFrame) -> int:
     """Largest size for which enumerating subsets is estimated to cost less than scanning lists."""
-    light = sets.where(F.col("n") <= MOST_LIGHT)
-    heads = light.select("n", F.explode(_head()).alias("key"))
+    heads = heavy.where(F.col("n") <= MOST_LIGHT)
     lists = heads.groupBy("key").agg(F.count(F.lit(1)).alias("length"))
     scans = {r[0]: r[1] for r in heads.join(lists, "key").groupBy("n").agg(F.sum("length")).collect()}
-    counts = {r[0]: r[1] for r in light.groupBy("n").count().collect()}
+    counts = {r[0]: r[1] for r in sets.where(F.col("n") <= MOST_LIGHT).groupBy("n").count().collect()}
     best, least = 0, sum(scans.values())
     for most in range(1, MOST_LIGHT + 1):
         keys = sum(counts.get(n, 0) * comb(n, c) for n in range(1, most + 1) for c in subset_sizes(n, most))
@@ -209,54 +275,63 @@ def _light_boundary(sets: DataFrame) -> int:
     return best
 
 
-def _head() -> F.Column:
-    """The rarest shingles of a set; any similar set shares one of them among its own."""
-    return F.slice("rare", 1, (F.col("n") - F.ceil(F.col("n") * 3 / 4) + 1).cast("int"))
-
-
-def _keys(sets: DataFrame) -> DataFrame:
-    """What similar sets have in common one of: ``key`` and ``node``."""
-    most = _light_boundary(sets)
+def _list_entries(sets: DataFrame) -> DataFrame:
+    """Each set's rarest shingles, of which any similar set has one: ``key``, ``node``, ``n``, ``at`` and ``central``.
 
-    @F.udf("array<bigint>", useArrow=False)
-    def subsets(items: list[int]) -> list[int]:
-        codes = _mixed(np.array(items, np.int64).view(np.uint64)).tolist()
-        mask = (1 << 64) - 1
-        sums = [(sum(c) * (2 * size + 1) + size) & mask for size in subset_sizes(len(codes), most)
-                for c in combinations(codes, size)]
-        return np.array(sums, np.uint64).view(np.int64).tolist()
-
-    # A light set meets heavy ones in the lists only if it is at least 3/4 of their size.
-    heavy = sets.where(F.col("n") * 4 >= 3 * (most + 1)).select(F.explode(_head()).alias("key"), "node")
-    if not most:
-        return heavy
-    light = sets.where(F.col("n") <= most).select(F.explode(subsets("rare")).alias("key"), "node")
-    return heavy.unionByName(light)
-
-
-def _links(pairs: DataFrame, sets: DataFrame, sketches: DataFrame, scratch: Scratch) -> DataFrame:
+    All sets order their shingles alike, by the number of sets that have them. ``at`` is a shingle's
+    place; those that no other set has come first. ``central`` is the share of the others.
+    """
+    items = sets.select("node", "n", F.explode("items").alias("key"))
+    counts = items.groupBy("key").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
+    shared = items.join(counts, "key").groupBy("node", "n").agg(F.sort_array(F.collect_list(F.struct("sets", "key"))).alias("shared"))
+    entries = shared.select("node", "n", (F.size("shared") / F.col("n")).alias("central"), F.posexplode("shared").alias("place", "s"),
+                            (F.col("n") - F.size("shared")).alias("own"))
+    return entries.select("s.key", "node", "n", (F.col("own") + F.col("place")).alias("at"), "central").where((F.col("n") - F.col("at")) * 4 >= F.col("n") * 3)
+
+
+def _lists(sets: DataFrame, scratch: Scratch) -> DataFrame:
+    """What similar sets have in common one of; see ``_list_entries``. Light sets have subsets instead of shingles."""
+    heavy = scratch.write(_list_entries(sets), "entries")
+    most = _light_boundary(sets, heavy)
+
+    def subsets(rows: pa.Array) -> pa.Array:
+        mask, out = (1 << 64) - 1, []
+        for items in rows:
+            codes = _mixed(np.array(items.as_py(), np.int64).view(np.uint64)).tolist()
+            sums = [(sum(c) * (2 * size + 1) + size) & mask for size in subset_sizes(len(codes), most)
+                    for c in combinations(codes, size)]
+            out.append(np.array(sums, np.uint64).view(np.int64))
+        return pa.array(out, pa.list_(pa.int64()))
+
+    if most:
+        # A light set meets heavy ones in the lists only if it is at least 3/4 of their size.
+        light = sets.where(F.col("n") <= most).select(F.explode(F.arrow_udf(subsets, "array<bigint>")("items")).alias("key"), "node", "n")
+        heavy = heavy.where(F.col("n") * 4 >= 3 * (most + 1)).unionByName(
+            light.withColumns({"at": F.lit(0).cast("long"), "central": F.lit(1.0)}))
+    lists = heavy.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.min("n").alias("least"))
+    size = F.col("n") + F.greatest(F.col("least"), F.col("n") * 0.75)
+    return scratch.write(heavy.join(lists.where("low < high"), "key").where((F.col("n") - F.col("at")) * 7 >= size * 3)
+                         .select(*heavy.columns), "lists")
+
+
+def _links(pairs: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
     """The pairs of nodes (``a``, ``b``) that are similar.
 
     Slots whose parity differs bound the size of the difference from below, which rules out most
     pairs before their sets are read.
     """
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(*[F.col(c).alias(name if c == "node" else f"{c}_{name}") for c in rows.columns])
+    def side(columns: list[str], name: str) -> DataFrame:
+        return sets.select(F.col("node").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in columns])
 
     differing = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
                             F.lit(0), lambda total, x: total + x)
     size = F.col("n_a") + F.col("n_b")
     with Scratch(pairs.sparkSession) as own:
-        close = own.write(pairs.join(side(sketches, "a"), "a").join(side(sketches, "b"), "b")
+        close = own.write(pairs.join(side(["n", "bits"], "a"), "a").join(side(["n", "bits"], "b"), "b")
                           .where((F.least("n_a", "n_b") * 4 >= F.greatest("n_a", "n_b") * 3) & (differing * 7 <= size))
                           .select("a", "b"), "pairs")
-        needed = own.write(close.select(F.col("a").alias("node")).union(close.select("b")).distinct(), "needed")
-        if needed.count() <= MOST_BROADCAST:  # spares a shuffle of all sets; without it the join is the same
-            needed = F.broadcast(needed)
-        full = sets.select("node", "n", "items").join(needed, "node", "left_semi").dropDuplicates(["node"])
-        full = own.write(full, "sets")
         shared = F.size(F.array_intersect("items_a", "items_b"))
-        return scratch.write(close.join(side(full, "a"), "a").join(side(full, "b"), "b")
+        return scratch.write(close.join(side(["n", "items"], "a"), "a").join(side(["n", "items"], "b"), "b")
                              .where(shared * 7 >= size * 3).select("a", "b"), "links")
 
 
@@ -264,15 +339,14 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     """Group of every row of ``docs`` (``doc_id``, ``text``).
 
     Returns ``doc_id``, ``version`` (hash of the text), ``n_shingles``, ``component_id`` and ``first``,
-    which marks one document of each group, repeated rows of it included. ``component_id`` is the smallest id that links of similarity 0.75 or more reach. Texts that are
-    null or without words stand alone. Other columns are ignored.
+    which marks one document of each group, repeated rows of it included. ``component_id`` is the
+    smallest id that links of similarity 0.75 or more reach. Texts that are null or without words stand
+    alone. Other columns are ignored; texts may have any length.
     """
     with Scratch(docs.sparkSession) as scratch:
-        rows = shingle_sets(docs, scratch)
-        sets = rows.where("items is not null")
-        found = _connected_sets(sets, scratch)
-        members = written(rows.select("doc_id", "version", "n", "node").join(found, "node", "left")
-                          .withColumn("component", F.coalesce("component", "node")), "groups")
+        rows = scratch.write(set_names(docs), "set-names")
+        found = _connected_sets(possible_sets(docs, rows), scratch)
+        members = written(rows.join(found, "node", "left").withColumn("component", F.coalesce("component", "node")), "groups")
     place = F.struct("doc_id", "version")
     first = members.where("n > 0").groupBy("component").agg(F.min("doc_id").alias("least"), F.min(place).alias("head"))
     return members.join(first, "component", "left").select(
@@ -282,53 +356,57 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
 def _connected_sets(sets: DataFrame, scratch: Scratch) -> DataFrame:
     """Component of each node that is similar to another."""
-    sketches = scratch.write(sets.select("node", "n", "bits").dropDuplicates(["node"]), "sketches")
-    in_list = "over (partition by key)"
-    keys = _keys(sets).selectExpr("key", "node", f"min(node) {in_list} low", f"max(node) {in_list} high")
-    keys = scratch.write(keys.where("low <> high").distinct(), "keys")
-    ends = keys.select(F.col("node").alias("a"), F.explode(F.array("low", "high")).alias("b")).where("a <> b")
-    ends = ends.groupBy("a", "b").count().groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
-    links = _links(ends, sets, sketches, scratch)
+    lists = _lists(sets, scratch)
+    best = F.max_by("node", F.struct("central", "node"))
+    centers = lists.groupBy("key").agg(best.alias("b"))
+    pairs = lists.select("key", F.col("node").alias("a")).join(centers, "key").where("a <> b")
+    pairs = pairs.groupBy("a", "b").count().groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
+    links = _links(pairs, sets, scratch)
     found = connected_components(links, scratch)
 
-    # Groups that share a key are compared by one node each, as long as few links can join many of them.
-    for _ in range(2):
-        ends = _open_keys(keys, found, sketches).groupBy("key", "part").agg(F.min("node").alias("node"))
-        low = ends.groupBy("key").agg(F.min(F.struct("part", "node")).alias("low"))
-        ends = ends.join(low, "key").where(F.col("part") != F.col("low.part")).groupBy("part", "low.part").agg(
-            F.min(F.struct(F.col("node").alias("a"), F.col("low.node").alias("b"))).alias("pair"))
-        links = links.unionByName(_links(ends.select("pair.*"), sets, sketches, scratch))
+    # Groups that share a list are compared by one node each, as long as few links can join many of them.
+    for _ in range(ROUNDS):
+        parts = scratch.write(_open_lists(lists, found).groupBy("key", "part").agg(
+            best.alias("node"), F.max("central").alias("central")), "parts")
+        top = parts.groupBy("key").agg(F.max_by(F.struct("part", "node"), F.struct("central", "node")).alias("top"))
+        pairs = parts.join(top, "key").where(F.col("part") != F.col("top.part")).groupBy("part", "top.part").agg(
+            F.min(F.struct(F.col("node").alias("a"), F.col("top.node").alias("b"))).alias("pair"))
+        new = _links(pairs.select("pair.*"), sets, scratch)
+        if new.isEmpty():
+            break
+        links = links.unionByName(new)
         found = connected_components(links, scratch)
 
-    left, right = (_open_keys(keys, found, sketches).alias(side) for side in "lr")
+    rest = scratch.write(_open_lists(lists, found), "rest")
+    left, right = (rest.alias(side) for side in "lr")
+    reach = F.least(F.col("l.n") - F.col("l.at"), F.col("r.n") - F.col("r.at"))
     rest = left.join(right, (F.col("l.key") == F.col("r.key")) & (F.col("l.part") < F.col("r.part"))
-                     & (F.col("l.n") * 4 >= F.col("r.n") * 3) & (F.col("r.n") * 4 >= F.col("l.n") * 3))
+                     & (reach * 7 >= (F.col("l.n") + F.col("r.n")) * 3))
     rest = rest.select(F.col("l.node").alias("a"), F.col("r.node").alias("b")).distinct()
-    return connected_components(links.unionByName(_links(rest, sets, sketches, scratch)), scratch)
+    new = _links(rest, sets, scratch)
+    return found if new.isEmpty() else connected_components(links.unionByName(new), scratch)
 
 
-def _open_keys(keys: DataFrame, found: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Keys whose nodes lie in several groups so far: ``key``, ``node``, its group ``part`` and size ``n``."""
-    rows = keys.select("key", "node").join(found, "node", "left")
-    rows = rows.select("key", "node", F.coalesce("component", "node").alias("part"))
+def _open_lists(lists: DataFrame, found: DataFrame) -> DataFrame:
+    """Entries of ``lists`` whose nodes lie in several groups so far, each with its group ``part``."""
+    rows = lists.join(found, "node", "left").withColumn("part", F.coalesce("component", "node")).drop("component")
     mixed = rows.groupBy("key").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x <> y")
-    return rows.join(mixed.select("key"), "key").join(sketches.select("node", "n"), "node")
+    return rows.join(mixed.select("key"), "key")
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
     """``docs`` without near duplicates: of each group, the document with the smallest id stays, once.
 
-    Texts that are null or without words have no duplicates and all stay.
+    Texts that are null or without words have no duplicates and all stay. Of rows that agree in id and
+    text but not in other columns, the smallest as JSON stays.
     """
-    groups = similar_groups(docs)
-    chosen = groups.where(F.col("first") & (F.col("n_shingles") > 0)).select("doc_id", "version").distinct()
-    chosen = chosen.withColumnsRenamed({"doc_id": "_id", "version": "_version"})
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64("text").alias("version"))
-    blank = ~F.coalesce(F.col("row.text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
-    kept = rows.where(~blank).join(chosen, F.col("row.doc_id").eqNullSafe(chosen._id)
-                                   & (rows.version == chosen._version), "left_semi")
-    kept = kept.groupBy("row.doc_id", "version").agg(F.first("row").alias("row"))
-    return kept.select("row.*").unionByName(rows.where(blank).select("row.*"))
+    groups = similar_groups(docs).where("n_shingles > 0").groupBy(_row_code("doc_id", "version").alias("code"))
+    with_copies = groups.agg(F.first("first").alias("first"), F.count(F.lit(1)).alias("n")).where("not first or n > 1")
+    marks = small(written(with_copies.select("code", "first"), "copies"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), _row_code(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("code"))
+    repeated = rows.join(marks.where("first").select("code"), "code")
+    repeated = repeated.groupBy("code").agg(F.min_by("row", F.to_json("row")).alias("row"))
+    return rows.join(marks.select("code"), "code", "left_anti").select("row.*").unionByName(repeated.select("row.*"))
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -40,7 +40,8 @@ def docs(spark, rows):
     return spark.createDataFrame([(*r, "extra", "extra") for r in rows], DOCS)
 
 
-def test_similar_groups(docs, rows):
+def expected_groups(rows):
+    """Every pair compared: id, number of shingles and smallest id of the group of each row."""
     sets = []
     for _, text in rows:
         w = (text or "").encode().lower().split()
@@ -53,7 +54,11 @@ def test_similar_groups(docs, rows):
     least = defaultdict(list)
     for p, (i, _) in zip(part, rows):
         least[p] += [] if i is None else [i]
-    expected = [(i, len(s), min(least[p], default=None) if s else i) for (i, _), s, p in zip(rows, sets, part)]
+    return [(i, len(s), min(least[p], default=None) if s else i) for (i, _), s, p in zip(rows, sets, part)]
+
+
+def test_similar_groups(docs, rows):
+    expected = expected_groups(rows)
     got = [(r.doc_id, r.n_shingles, r.component_id) for r in similar_texts.similar_groups(docs).collect()]
     assert sorted(got, key=str) == sorted(expected, key=str)
     kept = similar_texts.one_of_each_group(docs)
@@ -61,6 +66,20 @@ def test_similar_groups(docs, rows):
     assert kept.where("text is not null").count() < docs.where("text is not null").count()
 
 
+def test_similar_groups_among_texts_that_share_much(spark):
+    """Invented texts: edited copies of one text, some too far from it, and others around one long passage."""
+    base, passage = words(150).split(), words(100)
+    texts = []
+    for k in range(150):
+        edits = set(RANDOM.integers(0, 150, k // 12).tolist())
+        texts.append(" ".join(f"x{k}" if i in edits else w for i, w in enumerate(base)))
+        texts.append(f"{passage} " + " ".join(f"y{k}-{i}" for i in range(5 + k // 4)))
+    rows = list(enumerate(texts))
+    table = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(6)
+    found = similar_texts.similar_groups(table).select("doc_id", "n_shingles", "component_id")
+    assert sorted(map(tuple, found.collect())) == sorted(expected_groups(rows))
+
+
 def test_repeated_lines(docs, rows):
     order = sorted({r for r in rows if r[1]}, key=lambda r: (r[0] is not None, r[0] or 0))
     seen, removed = set(), {}
