@@ -34,7 +34,7 @@ SHINGLE = 5
 #: Sets up to this size may be light.
 MOST_LIGHT = 12
 #: Shingles that a task gathers before it sends them on, 8 bytes each.
-GATHERED = 1 << 20
+GATHERED = 1 << 19
 #: Rounds in which groups that share lists are compared by one node each.
 ROUNDS = 3
 _CHUNK = 1 << 16
@@ -158,11 +158,11 @@ def _requests(parts: int):
         part, common_part = (codes % np.uint64(parts)).astype(np.int64), common % np.uint64(parts)
         order = np.argsort(part * len(found) + owner, kind="stable")
         codes, owner, part = codes[order], owner[order], part[order]
-        rows = []
-        for k in range(parts):
+        rows, told_part = [], nodes[0] % parts
+        for k in np.unique(np.concatenate([part, common_part, [told_part]])).tolist():
             begin, end = np.searchsorted(part, (k, k + 1))
             mine, sizes = np.unique(owner[begin:end], return_counts=True)
-            told = np.flatnonzero(known) if k == nodes[0] % parts else known[:0]
+            told = np.flatnonzero(known) if k == told_part else known[:0]
             rows.append((k, *map(_packed, (names[mine], sizes.astype(np.int32), codes[begin:end],
                                            common[common_part == k], names[told], known[told]))))
         return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32()] + [pa.binary()] * 6)],
@@ -186,28 +186,49 @@ def _requests(parts: int):
     return gather
 
 
-def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For ``mapInArrow`` over all requests of a part: how many shingles of each node others have too."""
-    columns: list[list[np.ndarray]] = [[] for _ in range(6)]
+def _unpacked(batches: Iterator[pa.RecordBatch], *kinds: type) -> list[np.ndarray]:
+    """All rows' packed columns but the first, joined to one array for each."""
+    columns: list[list[np.ndarray]] = [[] for _ in kinds]
     for batch in batches:
-        for column, values in zip(columns, batch.columns[1:]):
-            column += [np.frombuffer(v.as_py(), np.uint8) for v in values]
-    kinds = (np.int64, np.int32, np.uint64, np.uint64, np.int64, np.int32)
-    nodes, sizes, codes, common, told, known = (
-        np.concatenate(c).view(kind) if c else np.zeros(0, kind) for c, kind in zip(columns, kinds))
-    del columns
-    order = np.argsort(codes)
-    ordered = codes[order]
-    same = ordered[1:] == ordered[:-1]
-    repeated = np.zeros(len(codes), bool)
-    repeated[order[:-1][same]] = repeated[order[1:][same]] = True
-    common = np.unique(common)
-    if len(common):
-        repeated |= common[np.minimum(np.searchsorted(common, codes), len(common) - 1)] == codes
-    counts = np.add.reduceat(repeated, np.cumsum(sizes) - sizes, dtype=np.int32) if len(sizes) else known[:0]
-    nodes, counts = np.append(nodes[counts > 0], told), np.append(counts[counts > 0], known)
+        for column, values, kind in zip(columns, batch.columns[1:], kinds):
+            column += [np.frombuffer(v.as_py(), kind) for v in values]
+    return [np.concatenate(c) if c else np.zeros(0, kind) for c, kind in zip(columns, kinds)]
+
+
+def _answers(parts: int):
+    """For ``mapInArrow`` over all requests of a part: how many shingles of each node others have too.
+
+    The counts of many nodes are packed into one row, gathered by ``part`` of the nodes.
+    """
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nodes, sizes, codes, common, told, known = _unpacked(
+            batches, np.int64, np.int32, np.uint64, np.uint64, np.int64, np.int32)
+        order = np.argsort(codes)
+        same = np.diff(codes[order]) == 0
+        repeated = np.zeros(len(codes), bool)
+        repeated[order[:-1][same]] = repeated[order[1:][same]] = True
+        del order, same
+        common = np.unique(common)
+        if len(common):
+            repeated |= common[np.minimum(np.searchsorted(common, codes), len(common) - 1)] == codes
+        counts = np.add.reduceat(repeated, np.cumsum(sizes) - sizes, dtype=np.int32) if len(sizes) else known[:0]
+        nodes, counts = np.append(nodes[counts > 0], told), np.append(counts[counts > 0], known)
+        part = nodes % parts
+        order = np.argsort(part, kind="stable")
+        nodes, counts = nodes[order], counts[order]
+        found, starts = np.unique(part[order], return_index=True)
+        for k, n, c in zip(found, np.split(nodes, starts[1:]), np.split(counts, starts[1:])):
+            yield pa.record_batch({"part": pa.array([k], pa.int32()), "nodes": [_packed(n)], "counts": [_packed(c)]})
+
+    return answer
+
+
+def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    nodes, counts = _unpacked(batches, np.int64, np.int32)
+    nodes, at = np.unique(nodes, return_inverse=True)
+    found = np.bincount(at, counts, len(nodes)).astype(np.int64)
     for i in range(0, len(nodes), _CHUNK):
-        yield pa.record_batch({"node": nodes[i:i + _CHUNK], "found": counts[i:i + _CHUNK]})
+        yield pa.record_batch({"node": nodes[i:i + _CHUNK], "found": found[i:i + _CHUNK]})
 
 
 def shingles_elsewhere(docs: DataFrame) -> DataFrame:
@@ -215,8 +236,8 @@ def shingles_elsewhere(docs: DataFrame) -> DataFrame:
     parts = max(2, docs.rdd.getNumPartitions())
     asked = docs.select("text").mapInArrow(_requests(parts), "part int, nodes binary, sizes binary, codes binary, "
                                                              "common binary, told binary, known binary")
-    found = asked.repartition(parts, "part").mapInArrow(_answers, "node bigint, found int")
-    return found.groupBy("node").agg(F.sum("found").alias("found"))
+    answers = asked.repartition(parts, "part").mapInArrow(_answers(parts), "part int, nodes binary, counts binary")
+    return answers.repartition(parts, "part").mapInArrow(_sums, "node bigint, found bigint")
 
 
 def set_names(docs: DataFrame) -> DataFrame:
@@ -240,15 +261,17 @@ def possible_sets(docs: DataFrame, rows: DataFrame) -> DataFrame:
 
     Their texts are read again, one for each set.
     """
-    def build(texts: pa.Array) -> pa.Array:
-        out = []
-        for text in texts:
-            found = shingles(text.as_py())
-            odd = np.bincount((found >> np.uint64(40)) % np.uint64(_BITS), minlength=_BITS) & 1
-            out.append({"node": set_code(found), "n": len(found), "items": found.view(np.int64),
-                        "bits": np.packbits(odd.astype(np.uint8)).view(np.int64)})
-        return pa.array(out, pa.struct([("node", pa.int64()), ("n", pa.int64()), ("items", pa.list_(pa.int64())),
-                                        ("bits", pa.list_(pa.int64()))]))
+    kinds = pa.schema([("node", pa.int64()), ("n", pa.int64()), ("items", pa.list_(pa.int64())), ("bits", pa.list_(pa.int64()))])
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 500):
+                rows = []
+                for text in batch.column(0)[start:start + 500]:
+                    found = shingles(text.as_py())
+                    odd = np.bincount((found >> np.uint64(40)) % np.uint64(_BITS), minlength=_BITS) & 1
+                    rows.append((set_code(found), len(found), found.view(np.int64), np.packbits(odd.astype(np.uint8)).view(np.int64)))
+                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), kinds.types)], schema=kinds)
 
     nodes = rows.where("n > 0").groupBy("node").agg(F.first("n").alias("n"), F.min(_row_code("doc_id", "version")).alias("code"))
     least = F.floor(F.col("n") / 4) + 1
@@ -256,8 +279,8 @@ def possible_sets(docs: DataFrame, rows: DataFrame) -> DataFrame:
         chosen = own.write(nodes.join(shingles_elsewhere(docs), "node").where(F.col("found") >= least).select("code"), "chosen")
         texts = docs.select("text", _row_code(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("code"))
         texts = texts.join(small(chosen), "code", "left_semi")
-        built = texts.select(F.arrow_udf(build, "struct<node:bigint,n:bigint,items:array<bigint>,bits:array<bigint>>")("text").alias("s"))
-        return written(built.select("s.*").dropDuplicates(["node"]), "shingle-sets")
+        built = texts.select("text").mapInArrow(build, "node bigint, n bigint, items array<bigint>, bits array<bigint>")
+        return written(built.dropDuplicates(["node"]), "shingle-sets")
 
 
 def _light_boundary(sets: DataFrame, heavy: DataFrame) -> int:
