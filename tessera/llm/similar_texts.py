@@ -48,11 +48,11 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def _letter_codes() -> np.ndarray:
-    """A random number for each byte: 0 for white space, the same for both cases of an ASCII letter."""
+def letter_codes(between: bytes) -> np.ndarray:
+    """A random number for each byte: 0 for those ``between`` words, the same for both cases of an ASCII letter."""
     codes = _mixed(_mixed(np.arange(1, 257, dtype=np.uint64) * _MIX[0]))
     codes[ord("A"):ord("Z") + 1] = codes[ord("a"):ord("z") + 1]
-    codes[list(b" \t\n\v\f\r")] = 0
+    codes[list(between)] = 0
     return codes
 
 
@@ -61,22 +61,21 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(np.full(n, base, np.uint64))
 
 
-_LETTERS = _letter_codes()
-_INSIDE = _LETTERS != 0
+_LETTERS = letter_codes(b" \t\n\v\f\r")
 _BASE = int(_MIX[2])
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _TABLES = _powers(_BASE, 1 << 20), _powers(_INVERSE, 1 << 20)
 
 
-def word_codes(text: bytes) -> np.ndarray:
-    """64-bit hashes of the words of ``text``, which ASCII white space separates.
+def word_codes(text: bytes, letters: np.ndarray = _LETTERS) -> np.ndarray:
+    """64-bit hashes of the words of ``text``, which ASCII white space separates, or other ``letter_codes`` define.
 
     A word's hash sums its bytes' numbers, each times a power that grows with its place. Places count from
     the start of a block of words; dividing by the power at the word's start makes the hash independent of it.
     """
     raw = np.frombuffer(text, np.uint8)
     inside = np.zeros(len(raw) + 2, bool)
-    inside[1:-1] = _INSIDE[raw]
+    inside[1:-1] = letters[raw] != 0
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
     codes = np.empty(len(starts), np.uint64)
@@ -84,7 +83,7 @@ def word_codes(text: bytes) -> np.ndarray:
         begin, end = starts[i], ends[i:i + _CHUNK][-1]
         first, size = starts[i:i + _CHUNK] - begin, end - begin
         up, down = _TABLES if size <= len(_TABLES[0]) else (_powers(_BASE, size), _powers(_INVERSE, size))
-        codes[i:i + _CHUNK] = np.add.reduceat(_LETTERS[raw[begin:end]] * up[:size], first) * down[first]
+        codes[i:i + _CHUNK] = np.add.reduceat(letters[raw[begin:end]] * up[:size], first) * down[first]
     return _mixed(codes)
 
 
