@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.session import delete_at_exit, new_run_dir
@@ -37,6 +37,23 @@ def small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= MOST_BROADCAST else table
 
 
+def row_code(version: str | None = None) -> Column:
+    """A 64-bit name for all rows that agree in ``doc_id``, null or not, and ``text``, or its hash ``version``."""
+    return F.xxhash64(F.col("doc_id").cast("long"), version or F.xxhash64("text"))
+
+
+def with_marks(docs: DataFrame, marks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of ``docs`` as a struct ``row``: those whose ``row_code`` has ``marks``, with these, and all others.
+
+    While few rows are marked, only their texts are shuffled.
+    """
+    marks = written(marks, "marks")
+    codes = small(marks.select("code"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), row_code().alias("code"))
+    marked = rows.join(codes, "code", "left_semi").join(marks, "code")
+    return marked, rows.join(codes, "code", "left_anti").select("row")
+
+
 class Scratch:
     """Tables written to the shared folder for the length of a ``with`` block, then deleted."""
 

@@ -13,6 +13,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.components import row_code, with_marks
 from tessera.sources.tables import table_path
 
 WINDOW = 10
@@ -99,17 +100,19 @@ def cut_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     Documents of which no word remains are dropped. All columns are kept; ``n_chars`` is renewed.
     """
-    rows = docs.select("doc_id", F.xxhash64("text").alias("version"), F.struct(*docs.columns).alias("row"))
-    rows = _with_hits(rows, passage_hits(docs, items))
+    hits = passage_hits(docs, items).select(row_code("version").alias("code"), "hits")
+    marked, clean = with_marks(docs, hits)
     text, hits = F.col("row.text"), F.col("hits")
-    words = F.concat(split_words(text), F.array(F.lit("")))
-    gaps = F.transform(F.split(text, WORD, -1), lambda gap, i: F.struct(
-        gap.alias("gap"), F.array_contains(hits, i).alias("hit"), F.array_contains(hits, i - 1).alias("after")))
-    kept = F.zip_with(gaps, words, lambda g, word: F.concat(
-        F.when(g["hit"] & g["after"], "").otherwise(g["gap"]), F.when(g["hit"], "").otherwise(word)))
-    cut = F.when(F.size("hits") > 0, F.array_join(kept, "")).otherwise(text)
-    rows = rows.where(F.coalesce(F.size("hits") < F.size(split_words(text)), F.lit(True)) | F.col("hits").isNull())
-    return with_text(rows.withColumn("cut", cut), docs.columns)
+    gaps, words = F.split(text, WORD, -1), split_words(text)
+    # Kept are all other words with the gap before them, and the gap before each run of hit words. Even
+    # numbers stand for a gap alone, odd ones for a gap with its word; the gap at the end has none.
+    others = F.transform(F.array_except(F.sequence(F.lit(0), F.size(words)), hits), lambda i: i * 2 + 1)
+    starts = F.transform(F.array_except(hits, F.transform(hits, lambda i: i + 1)), lambda i: i * 2)
+    pieces = F.struct(gaps.alias("gaps"), words.alias("words"), F.sort_array(F.concat(others, starts)).alias("kept"))
+    marked = marked.where(F.size(hits) < F.size(words)).select("row", F.explode(F.array(pieces)).alias("p"))
+    cut = F.transform("p.kept", lambda i: F.concat(F.get("p.gaps", F.floor(i / 2).cast("int")), F.when(
+        i % 2 == 1, F.coalesce(F.get("p.words", F.floor(i / 2).cast("int")), F.lit(""))).otherwise("")))
+    return with_text(marked.withColumn("cut", F.array_join(cut, "")), docs.columns).unionByName(clean.select("row.*"))
 
 
 def with_text(rows: DataFrame, columns: list[str]) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.components import Scratch, written
+from tessera.llm.components import Scratch, row_code, with_marks, written
 from tessera.llm.contamination import with_text
 from tessera.sources.tables import table_path
 
@@ -23,19 +23,20 @@ MIN_WORDS = 50
 
 
 def text_lines(text: Column) -> Column:
-    """Lines of a text that hold more than white space."""
-    return F.filter(F.split(text, "\n", -1), lambda line: line.rlike(r"\S"))
+    """Lines of a text that hold more than white space, each with its place ``at`` among all lines."""
+    lines = F.transform(F.split(text, "\n", -1), lambda line, i: F.struct(line.alias("line"), i.alias("at")))
+    return F.filter(lines, lambda x: x["line"].rlike(r"\S"))
 
 
 def line_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """The shortest runs of at least ``min_words`` words that begin or end at each line.
 
-    Columns ``doc_id``, ``version`` (hash of the text), ``start`` and ``lines`` of the run, and
-    ``name`` and ``check``, which equal runs share.
+    Columns ``doc_id``, ``code`` (see ``row_code``), ``start`` of the run, the places ``at`` of its lines in
+    the text, and ``name`` and ``check``, which equal runs share.
     """
     levels = max(1, min_words.bit_length())
-    rows = docs.select("doc_id", F.xxhash64("text").alias("version"), text_lines(F.col("text")).alias("line"))
-    rows = rows.where("size(line) > 0").select(
+    rows = docs.select("doc_id", row_code().alias("code"), text_lines(F.col("text")).alias("x"))
+    rows = rows.where("size(x) > 0").select("doc_id", "code", F.col("x.line").alias("line"), F.col("x.at").alias("at")).select(
         "*", F.transform("line", lambda x: F.xxhash64(x)).alias("rank0"),
         F.transform("line", lambda x: F.regexp_count(x, F.lit(r"\S+"))).alias("words0"))
     for k in range(levels - 1):
@@ -61,8 +62,10 @@ def line_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         return F.transform(state, lambda s, i: F.struct(
             (i if forward else i - s["lines"]).alias("start"), (s["lines"] + 1).alias("lines")))
 
-    runs = F.filter(F.array_union(shortest(True), shortest(False)),
-                    lambda r: (r["start"] >= 0) & (r["start"] + r["lines"] <= F.size("line")))
+    # A run that ends at a line is left out if it is also the shortest one that begins where it does.
+    rows = rows.select("*", shortest(True).alias("forward"), shortest(False).alias("backward"))
+    other = F.filter("backward", lambda r: (r["start"] >= 0) & (F.get(F.col("forward"), r["start"])["lines"] != r["lines"]))
+    runs = F.filter(F.concat("forward", other), lambda r: r["start"] + r["lines"] <= F.size("line"))
 
     def name(run: Column) -> Column:
         out = F.lit(None).cast("long")
@@ -74,46 +77,44 @@ def line_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         return out
 
     named = F.transform(runs, lambda r: F.struct(
-        r["start"].alias("start"), r["lines"].alias("lines"), name(r).alias("name"),
+        r["start"].alias("start"), F.slice("at", r["start"] + 1, r["lines"]).alias("at"), name(r).alias("name"),
         F.hash(F.slice("line", r["start"] + 1, r["lines"])).alias("check")))
-    return rows.select("doc_id", "version", F.explode(named).alias("run")).select("doc_id", "version", "run.*")
+    return rows.select("doc_id", "code", F.explode(named).alias("run")).select("doc_id", "code", "run.*")
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Lines to delete: ``doc_id``, ``version`` and ``repeats``, positions among ``text_lines``."""
+    """Lines to delete: ``code`` (see ``row_code``) and ``repeats``, their places in the text, for documents that have any."""
     with Scratch(docs.sparkSession) as scratch:
         runs = scratch.write(line_runs(docs, min_words), "line-runs")
-        place = F.struct("doc_id", "version", "start")
+        place = F.struct("doc_id", "code", "start")
         first = (runs.groupBy("name", "check").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
                  .where("n > 1").drop("n"))
         later = runs.join(first, ["name", "check"]).where(~place.eqNullSafe(F.col("first")))
-        lines = F.explode(F.sequence("start", F.expr("start + lines - 1"))).alias("at")
-        repeats = later.select("doc_id", "version", lines).groupBy("doc_id", "version")
-        return written(repeats.agg(F.collect_set("at").alias("repeats")), "repeated-lines")
+        repeats = F.array_distinct(F.flatten(F.collect_set("at")))
+        return written(later.groupBy("code").agg(repeats.alias("repeats")), "repeated-lines")
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` as structs ``row``, with ``cut``, the text without later copies, and ``n_removed`` lines.
 
-    Documents without such copies keep their text unchanged, null and empty texts included; edited
-    documents also lose their blank lines. Rows that agree in id and text are one document: they
-    are no copies of each other and are edited alike.
+    All other lines stay as they are, blank ones too; null and empty texts are unchanged. Rows that agree
+    in id and text are one document: they are no copies of each other and are edited alike. The time that
+    a text takes grows with its length, whatever the number of its lines.
     """
-    marks = repeated_lines(docs, min_words).withColumnsRenamed({"doc_id": "_id", "version": "_version"})
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64("text").alias("version"))
-    rows = rows.join(marks, F.col("row.doc_id").eqNullSafe(marks._id) & (rows.version == marks._version), "left")
-    lines = text_lines(F.col("row.text"))
-    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("repeats"))
-    cut = F.array_join(F.transform(F.array_sort(left), lambda i: F.get(lines, i)), "\n")
-    removed = F.when(F.col("repeats").isNull(), 0).otherwise(F.size("repeats"))
-    return rows.select("row", removed.cast("long").alias("n_removed"),
-                       F.when(removed > 0, cut).otherwise(F.col("row.text")).alias("cut"))
+    marked, others = with_marks(docs, repeated_lines(docs, min_words))
+    lines = F.split("row.text", "\n", -1)
+    left = F.sort_array(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("repeats")))
+    marked = marked.select("row", F.size("repeats").cast("long").alias("n_removed"),
+                           F.explode(F.array(F.struct(lines.alias("lines"), left.alias("left")))).alias("t"))
+    cut = F.array_join(F.transform("t.left", lambda i: F.get("t.lines", i)), "\n")
+    return marked.select("row", "n_removed", cut.alias("cut")).unionByName(
+        others.select("row", F.lit(0).cast("long").alias("n_removed"), F.col("row.text").alias("cut")))
 
 
 def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` without later copies of passages; documents of which nothing remains are dropped."""
     rows = drop_repeated_lines(docs, min_words)
-    return with_text(rows.where((F.col("n_removed") == 0) | (F.col("cut") != "")), docs.columns)
+    return with_text(rows.where((F.col("n_removed") == 0) | F.col("cut").rlike(r"\S")), docs.columns)
 
 
 def document_lines(spark: SparkSession, sf_dir: str) -> DataFrame:

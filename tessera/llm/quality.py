@@ -25,8 +25,10 @@ from tessera.sources.tables import table_path
 #: Documents with a score below this are rejected.
 THRESHOLD = 0.3
 WIDTH = 1 << 13
-#: Bytes from which a text is judged in full; a single short word says little.
-FULL_BYTES = 12
+#: Classes in a hashed sequence.
+GRAM = 4
+#: Sequences and words of no kind that every text is given on top, so that a few characters are weak evidence.
+PRIOR = 4
 _CLASSES = np.full(256, 1, np.uint16)  # other characters count as lower-case letters
 _CLASSES[list(b" \t\r")] = 0
 _CLASSES[list(b"\n")] = 2
@@ -34,47 +36,52 @@ _CLASSES[ord("A"):ord("Z") + 1] = 3
 _CLASSES[ord("0"):ord("9") + 1] = 4
 _CLASSES[list(b".,;:?'\"()-")] = 5
 _CLASSES[list(b"!#$%&*+/<=>@[\\]^_`{|}~")] = 6
-_REPEATED = WIDTH - 8
 
 
 def shape_features(text: str) -> np.ndarray:
-    """Shares of the sequences of four character classes, hashed, and of words that repeat the last one."""
+    """Shares of the sequences of character classes, hashed, and of words that repeat the last one."""
     classes = _CLASSES[np.frombuffer(text.encode("utf-8", "replace"), np.uint8)]
-    grams = classes[:-3] + classes[1:-2] * 7 + classes[2:-1] * 49 + classes[3:] * 343
-    x = np.bincount(grams, minlength=WIDTH) / max(1, len(grams))
-    x[_REPEATED] = repeated_share(text.split())
+    grams = np.zeros(max(0, len(classes) - GRAM + 1), np.uint32)
+    for k in range(GRAM):
+        grams = grams * np.uint32(7) + classes[k:k + len(grams)]
+    slots = grams * np.uint32(0x9E3779B1) >> np.uint32(32 - WIDTH.bit_length() + 1)
+    x = np.bincount(slots, minlength=WIDTH + 1) / (len(grams) + PRIOR)
+    x[WIDTH] = repeated_share(text.split())
     return np.sqrt(x)
 
 
 def repeated_share(words: list[str]) -> float:
-    return sum(map(str.__eq__, words, words[1:])) / max(1, len(words))
+    return sum(map(str.__eq__, words, words[1:])) / (len(words) + PRIOR)
 
 
 class QualityLabellers:
     """Seven labellers that vote for junk where their own sign of it is strong, and one that votes
-    against it where all signs are weak. Of texts of fewer than five words, only their symbols are judged."""
+    against it where all signs are weak. Texts of any length are judged alike."""
 
     #: Values up to which a sign is weak, and from which it is strong.
     LIMITS = np.array([[0.02, 0.01, 0.1, 0.02, 1.0, 3.0, 0.05], [0.2, 0.08, 0.4, 0.2, 2.0, 8.0, 0.3]])
-    #: Words that each labeller needs.
-    LEAST_WORDS = np.array([5, 1, 5, 5, 5, 5, 5])
 
     @staticmethod
     def signs(text: str, words: list[str]) -> list[float]:
-        """Repeated words, symbols, capitals, lone marks, few distinct words, odd word lengths, shouting."""
-        n = len(words)
+        """Repeated words, symbols, capitals, lone marks, few distinct words, odd word lengths, shouting.
+
+        Scripts without spaces have no odd word lengths: beyond ASCII, seven characters a word count at most.
+        """
+        n = len(words) + PRIOR
         counts = np.bincount(_CLASSES[np.frombuffer(text.encode("utf-8", "replace"), np.uint8)], minlength=7)
-        return [repeated_share(words), counts[6] / max(1, counts[1] + counts[3]), sum(map(str.isupper, words)) / n,
-                sum(len(w) == 1 and not w.isalnum() for w in words) / n, n / len(set(words)) / (4.0 + n / 250),
-                abs(len(text) / n - 7.0), text.count("!") / n]
+        wide = 0 if text.isascii() else len(text) - len(text.encode("ascii", "ignore"))
+        length = len(text) - wide + min(wide, 7 * len(words))
+        return [repeated_share(words), counts[6] / (5 * PRIOR + counts[1] + counts[3]), sum(map(str.isupper, words)) / n,
+                sum(len(w) == 1 and not w.isalnum() for w in words) / n, len(words) / len(set(words)) / (4.0 + n / 250),
+                abs(length - 7.0 * len(words)) / n, text.count("!") / n]
 
     def votes(self, text: str | None) -> bytes:
         words = text.split() if text else []
         if not words:
             return bytes([ABSTAIN] * 8)
-        signs, able = np.array(self.signs(text, words)), len(words) >= self.LEAST_WORDS
-        return bytes([*np.where(able & (signs >= self.LIMITS[1]), FOR, ABSTAIN),
-                      AGAINST if (able & (signs <= self.LIMITS[0])).all() else ABSTAIN])
+        signs = np.array(self.signs(text, words))
+        return bytes([*np.where(signs >= self.LIMITS[1], FOR, ABSTAIN),
+                      AGAINST if (signs <= self.LIMITS[0]).all() else ABSTAIN])
 
 
 @dataclass
@@ -83,12 +90,10 @@ class QualityModel:
     bias: float
 
     def score(self, text: str | None) -> float:
-        """Probability that a text is clean. Null and blank texts get 1, and the score of texts of a few
-        bytes lies nearer to 1 the shorter they are."""
+        """Probability that a text is clean; null and blank texts get 1."""
         if not text or text.isspace():
             return 1.0
-        weight = min(1.0, len(text.encode("utf-8", "replace")) / FULL_BYTES)
-        return float(1.0 - weight * sigmoid(shape_features(text) @ self.weights + self.bias))
+        return float(1.0 - sigmoid(shape_features(text) @ self.weights + self.bias))
 
 
 def fit_quality_model(docs: DataFrame, sample_rows: int = 3000) -> QualityModel:
@@ -99,7 +104,7 @@ def fit_quality_model(docs: DataFrame, sample_rows: int = 3000) -> QualityModel:
     sample = bounded_sample(docs.where("text is not null"), "doc_id", sample_rows).select("text").collect()
     texts = sorted(r.text for r in sample if r.text and not r.text.isspace())
     if not texts:
-        return QualityModel(np.zeros(WIDTH), -10.0)
+        return QualityModel(np.zeros(WIDTH + 1), -10.0)
     labels = LabelModel(correlated=False).fit(patterns, counts)
     belief = labels.posterior(np.array([list(labellers.votes(t)) for t in texts]))
     features = []
@@ -107,7 +112,7 @@ def fit_quality_model(docs: DataFrame, sample_rows: int = 3000) -> QualityModel:
         x = shape_features(text)
         at = np.flatnonzero(x)
         features.append((at, x[at]))
-    return QualityModel(*fit_linear(SparseRows.stack(features, WIDTH), belief, "logistic", l2=1e-5, steps=300))
+    return QualityModel(*fit_linear(SparseRows.stack(features, WIDTH + 1), belief, "logistic", l2=1e-5, steps=300))
 
 
 def quality_score(docs: DataFrame, model: QualityModel, text: str = "text") -> F.Column:

@@ -24,10 +24,10 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.components import Scratch, connected_components, small, written
+from tessera.llm.components import Scratch, connected_components, row_code, small, with_marks, written
 from tessera.sources.tables import table_path
 
 SHINGLE = 5
@@ -240,19 +240,14 @@ def shingles_elsewhere(docs: DataFrame) -> DataFrame:
 
 
 def set_names(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``version`` (hash of the text), ``n`` shingles and ``node``, which names their set (null if empty)."""
+    """``doc_id``, ``code`` (see ``row_code``), ``n`` shingles and ``node``, which names their set (null if empty)."""
     def name(texts: pa.Array) -> pa.Array:
         sets = (shingles(text.as_py()) for text in texts)
         return pa.array([{"n": len(s), "node": set_code(s) if len(s) else None} for s in sets],
                         pa.struct([("n", pa.int64()), ("node", pa.int64())]))
 
     named = F.arrow_udf(name, "struct<n:bigint,node:bigint>")("text")
-    rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), named.alias("found"))
-    return rows.select("doc_id", "version", "found.*")
-
-
-def _row_code(doc_id: str | Column, version: str | Column) -> Column:
-    return F.xxhash64(doc_id, version)
+    return docs.select(F.col("doc_id").cast("long"), row_code().alias("code"), named.alias("found")).select("doc_id", "code", "found.*")
 
 
 def possible_sets(docs: DataFrame, rows: DataFrame) -> DataFrame:
@@ -272,11 +267,11 @@ def possible_sets(docs: DataFrame, rows: DataFrame) -> DataFrame:
                     rows.append((set_code(found), len(found), found.view(np.int64), np.packbits(odd.astype(np.uint8)).view(np.int64)))
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), kinds.types)], schema=kinds)
 
-    nodes = rows.where("n > 0").groupBy("node").agg(F.first("n").alias("n"), F.min(_row_code("doc_id", "version")).alias("code"))
+    nodes = rows.where("n > 0").groupBy("node").agg(F.first("n").alias("n"), F.min("code").alias("code"))
     least = F.floor(F.col("n") / 4) + 1
     with Scratch(docs.sparkSession) as own:
         chosen = own.write(nodes.join(shingles_elsewhere(docs), "node").where(F.col("found") >= least).select("code"), "chosen")
-        texts = docs.select("text", _row_code(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("code"))
+        texts = docs.select("text", row_code().alias("code"))
         texts = texts.join(small(chosen), "code", "left_semi")
         built = texts.select("text").mapInArrow(build, "node bigint, n bigint, items array<bigint>, bits array<bigint>")
         return written(built.dropDuplicates(["node"]), "shingle-sets")
@@ -360,7 +355,7 @@ def _links(pairs: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
 def similar_groups(docs: DataFrame) -> DataFrame:
     """Group of every row of ``docs`` (``doc_id``, ``text``).
 
-    Returns ``doc_id``, ``version`` (hash of the text), ``n_shingles``, ``component_id`` and ``first``,
+    Returns ``doc_id``, ``code`` (see ``row_code``), ``n_shingles``, ``component_id`` and ``first``,
     which marks one document of each group, repeated rows of it included. ``component_id`` is the
     smallest id that links of similarity 0.75 or more reach. Texts that are null or without words stand
     alone. Other columns are ignored; texts may have any length.
@@ -369,10 +364,10 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         rows = scratch.write(set_names(docs), "set-names")
         found = _connected_sets(possible_sets(docs, rows), scratch)
         members = written(rows.join(found, "node", "left").withColumn("component", F.coalesce("component", "node")), "groups")
-    place = F.struct("doc_id", "version")
+    place = F.struct("doc_id", "code")
     first = members.where("n > 0").groupBy("component").agg(F.min("doc_id").alias("least"), F.min(place).alias("head"))
     return members.join(first, "component", "left").select(
-        "doc_id", "version", F.col("n").alias("n_shingles"), F.coalesce("least", "doc_id").alias("component_id"),
+        "doc_id", "code", F.col("n").alias("n_shingles"), F.coalesce("least", "doc_id").alias("component_id"),
         (F.col("head").isNull() | place.eqNullSafe(F.col("head"))).alias("first"))
 
 
@@ -422,13 +417,11 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
     Texts that are null or without words have no duplicates and all stay. Of rows that agree in id and
     text but not in other columns, the smallest as JSON stays.
     """
-    groups = similar_groups(docs).where("n_shingles > 0").groupBy(_row_code("doc_id", "version").alias("code"))
-    with_copies = groups.agg(F.first("first").alias("first"), F.count(F.lit(1)).alias("n")).where("not first or n > 1")
-    marks = small(written(with_copies.select("code", "first"), "copies"))
-    rows = docs.select(F.struct(*docs.columns).alias("row"), _row_code(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("code"))
-    repeated = rows.join(marks.where("first").select("code"), "code")
-    repeated = repeated.groupBy("code").agg(F.min_by("row", F.to_json("row")).alias("row"))
-    return rows.join(marks.select("code"), "code", "left_anti").select("row.*").unionByName(repeated.select("row.*"))
+    groups = similar_groups(docs).where("n_shingles > 0").groupBy("code")
+    copies = groups.agg(F.first("first").alias("first"), F.count(F.lit(1)).alias("n")).where("not first or n > 1")
+    marked, alone = with_marks(docs, copies)
+    kept = marked.where("first").groupBy("code").agg(F.min_by("row", F.to_json("row")).alias("row"))
+    return alone.select("row.*").unionByName(kept.select("row.*"))
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -168,7 +168,27 @@ def test_junk_without_spaces_is_judged(spark):
     assert model.score("#*@~^|" * 500) < quality.THRESHOLD < model.score(clean[0])
     assert model.score(None) == model.score(" \n") == 1.0
     votes = quality.QualityLabellers().votes
-    assert FOR in votes("#*@~^|" * 500) and votes("\u6587" * 500) == votes("")
+    assert FOR in votes("#*@~^|" * 500) and FOR not in votes("\u6587" * 500)
+
+
+def test_short_junk_is_judged_like_long_junk():
+    """Invented texts: the signs of junk count from the first words on."""
+    votes = quality.QualityLabellers().votes
+    for junk in ("@#$% ^&*~", "BUY NOW CHEAP PILLS", "free free free free"):
+        assert FOR in votes(junk) and FOR in votes(" ".join([junk] * 100))
+    for clean in ("Yes.", "USA", "See the next page.", "Hello!"):
+        assert FOR not in votes(clean)
+
+
+def test_very_long_texts(spark):
+    """Texts of 100,000 repeated lines and hit words take seconds, and lose only these."""
+    lines = "\n".join(f"line {i}\n" for i in range(50_000))
+    docs = spark.createDataFrame([(1, lines), (2, f"before\n\n{lines}after\n")], "doc_id bigint, text string")
+    found = {r.row.doc_id: (r.n_removed, r.cut) for r in line_runs.drop_repeated_lines(docs).collect()}
+    assert found == {1: (0, lines), 2: (50_000, "before\n" + "\n" * 50_000 + "after\n")}
+    items = spark.createDataFrame([(1, "w1 w2")], "item_id bigint, text string")
+    table = spark.createDataFrame([(1, "start, " + "w1 w2 " * 50_000 + "the end.")], "doc_id bigint, text string")
+    assert contamination.cut_passages(table, items).first().text == "start,  the end."
 
 
 def test_label_model_finds_the_better_labeller():
