@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tessera.llm.near_vectors import near_vectors
-from tessera.llm.page_text import page_texts, page_tree
+from tessera.llm.page_text import _texts, page_texts, page_tree
 from tessera.llm.revisits import resolve_revisits
 
 
@@ -44,6 +44,31 @@ def test_page_texts(spark):
     assert [got[i] for i in (10, 11, 12)] == ["", "", "plain text"]
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<head><title>t</title><body><p>hello", "hello"),
+    ("<title>t</title><p>hello", "hello"),
+    ("<head><meta charset=x>hello", "hello"),
+    ("<body><nav><ul><li>menu</ul><p>hello</body></html>", "hello"),
+    ("<nav><a>menu</a><article><h1>Title</h1>hello", "Title hello"),
+    ("<nav>menu</nav><article><header><h1>Headline</h1></header><p>hello</article><footer>f</footer>", "Headline hello"),
+    ("<header>site</header><script>x = '<p>no</p>'</script></div></p>hello</b>", "hello"),
+])
+def test_pages_with_omitted_tags(html, text):
+    """Invented pages that browsers read without fault."""
+    assert " ".join(_texts(page_tree(html))) == text
+
+
+def test_deep_and_long_pages(spark):
+    """Invented pages: no text is lost to nesting or length, and long pages are aligned in seconds."""
+    deep = "".join(f"<div>a{i}" for i in range(5000)) + "</div>" * 2500 + "end"
+    assert " ".join(_texts(page_tree(deep))) == " ".join(f"a{i}" for i in range(5000)) + " end"
+    rows = [(i, "http://h.example/", "<p>House rules" + "".join(f"<p>{i} {k}" for k in range(20_000)) + "<p>Call us") for i in range(8)]
+    rows.append((8, "http://h.example/", deep))
+    got = {r.page_id: r.text for r in page_texts(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert all(got[i] == " ".join(f"{i} {k}" for k in range(20_000)) for i in range(8))
+    assert got[8].endswith("a4999 end")
+
+
 def test_templates_of_mixed_hosts(spark):
     """Invented hosts: constant notices go although pages are short, of two layouts, copied, empty or errors."""
     short = "<body><p>House rules apply</p><h1>Title {0}</h1><p>Story {0}</p><p>Call us any time</p></body>"
