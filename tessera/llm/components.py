@@ -9,18 +9,22 @@ from tessera.session import delete_at_exit, new_run_dir
 
 #: Rows of a few numbers that may be sent to every executor.
 MOST_BROADCAST = 1_000_000
-#: Spark's setting that deletes a query's shuffle files as soon as the query has ended.
-_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Settings while a table is written: its shuffle files go as soon as it is complete, and Python gets
+#: few of the texts, which may be long, at a time.
+_WRITING = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+            "spark.sql.execution.arrow.maxRecordsPerBatch": "2000"}
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:
     conf = df.sparkSession.conf
-    before = conf.get(_CLEAN_UP)
-    conf.set(_CLEAN_UP, "true")  # the written table replaces them
+    before = {key: conf.get(key) for key in _WRITING}
     try:
+        for key, value in _WRITING.items():
+            conf.set(key, value)
         df.write.parquet(path)
     finally:
-        conf.set(_CLEAN_UP, before)
+        for key, value in before.items():
+            conf.set(key, value)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

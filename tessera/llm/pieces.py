@@ -13,6 +13,7 @@ import re
 from collections.abc import Iterator
 from hashlib import sha256
 from heapq import heapify, heappop, heappush
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -94,10 +95,10 @@ class PieceCodec:
                 raise ValueError(f"the library encodes {segment!r} as {expected}, not as {ids}")
             self.known[segment] = len(ids), ",".join(map(str, ids)), b"".join(map(self.surface.__getitem__, ids))
 
-    def encode_texts(self, texts: pa.Array) -> Iterator[list[tuple[int, str, bytes]]]:
+    def encode_texts(self, texts: pa.Array) -> Iterator[list[list[tuple[int, str, bytes]]]]:
         """``encode_batch`` in small steps, so that only few texts are held in segments."""
         for start in range(0, len(texts), _TEXTS):
-            yield from self.encode_batch(texts.slice(start, _TEXTS).to_pylist())
+            yield self.encode_batch(texts.slice(start, _TEXTS).to_pylist())
 
     def encode_batch(self, texts: list[str | None]) -> list[list[tuple[int, str, bytes]]]:
         """Per text, its segments as (number of ids, ids joined by commas, decoded bytes)."""
@@ -141,11 +142,12 @@ def encode_pieces(docs: DataFrame, model: bytes, text: str = "text") -> F.Column
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = PieceCodec(model)  # one for each task, so that what it keeps goes with the task
         for texts in batches:
-            rows = []
-            for parts in codec.encode_texts(texts):
-                ids = np.array(",".join([p[1] for p in parts]).split(",") if parts else [], np.int32)
-                rows.append({"ids": ids, "decoded": b"".join([p[2] for p in parts])[1:].decode("utf-8", "replace")})
-            yield pa.array(rows, kind)
+            done = [pa.array([], kind)]
+            for some in codec.encode_texts(texts):
+                done.append(pa.array([{
+                    "ids": np.array(",".join([p[1] for p in parts]).split(",") if parts else [], np.int32),
+                    "decoded": b"".join([p[2] for p in parts])[1:].decode("utf-8", "replace")} for parts in some], kind))
+            yield pa.concat_arrays(done)
 
     return encode(docs[text])
 
@@ -160,7 +162,7 @@ def piece_digests(docs: DataFrame, model: bytes, text: str = "text") -> F.Column
         codec = PieceCodec(model)
         for texts in batches:
             rows = []
-            for parts in codec.encode_texts(texts):
+            for parts in chain.from_iterable(codec.encode_texts(texts)):
                 decoded = b"".join([p[2] for p in parts])[1:]
                 rows.append({"n_tokens": sum(p[0] for p in parts),
                              "ids_sha256": sha256(",".join([p[1] for p in parts]).encode()).hexdigest(),
