@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from tessera.functions.parsing import parse_event_time, read_double
 from tessera.operators.ordering import number_rows
+from tessera.sources.documents import newest
 
 SECONDS_PER_DAY = 86400
 
@@ -58,6 +59,11 @@ def assign_sequence(pickups: DataFrame) -> DataFrame:
     return number_rows(timed, sequence_order(timed), "uuid")
 
 
+#: Columns of a stored trip document.
+DOCUMENT_FIELDS = ("uuid bigint, lat double, lon double, date_time string, date string, day string, time string, "
+                   "timestamp timestamp, epoch_s bigint, location string")
+
+
 def trip_documents(sequenced: DataFrame) -> DataFrame:
     """The stored document: id, coordinates, raw time, calendar parts, time, location."""
     parts = calendar_parts("epoch_s")
@@ -67,6 +73,19 @@ def trip_documents(sequenced: DataFrame) -> DataFrame:
         "epoch_s", location_text().alias("location"))
 
 
+def corrected_documents(messages: DataFrame) -> DataFrame:
+    """The document of each ``uuid`` by its latest message, as in ``trip_documents``, missing coordinates included.
+
+    Latest is the highest message timestamp, then offset, partition and topic. A ``Date/Time`` that isn't
+    text counts as missing.
+    """
+    when = F.try_variant_get(F.try_parse_json(message_text("value")), '$["Date/Time"]', "variant")
+    decoded = decode_messages(messages.withColumn("is_text", F.schema_of_variant(when) == "STRING"), "topic", "is_text")
+    latest = newest(decoded.where("uuid is not null"), "uuid", "timestamp", "offset", "partition", "topic")
+    return trip_documents(with_event_time(latest.select(
+        "uuid", F.col("Lat").alias("lat"), F.col("Lon").alias("lon"), F.when(F.col("is_text"), F.col("Date/Time")).alias("date_time"))))
+
+
 def encode_messages(sequenced: DataFrame, topic: str | None = None) -> DataFrame:
     """Keyless messages: UTF-8 JSON with Date/Time, Lat, Lon, Base as text and uuid as a
     number (nulls written as JSON null), stamped with the event time."""
@@ -92,15 +111,23 @@ def message_text(value: str | Column = "value") -> Column:
     return F.make_valid_utf8(v.cast("string"))
 
 
+def read_message(text: Column) -> Column:
+    """The fields of a text that is one complete JSON object; null for any other text."""
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    # As an array, text that goes on after the first object has two elements or none.
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(MESSAGE_FIELDS), strict)
+    return F.when(text.rlike(r"^\s*\{[\s\S]*\}\s*$") & (F.size(parsed) == 1), F.get(parsed, F.lit(0)))
+
+
 def decode_messages(messages: DataFrame, *keep: str) -> DataFrame:
     """Parse each message's JSON into typed trip fields.
 
     The fields are read as text (a JSON number becomes its text) and then as doubles,
     so quoted and unquoted coordinates both decode; key order does not matter and
-    truncated JSON yields null fields instead of failing the batch. Columns named in ``keep``
-    are passed through.
+    text that is not one complete JSON object yields null fields instead of failing the batch.
+    Columns named in ``keep`` are passed through.
     """
-    body = F.from_json(message_text("value"), MESSAGE_FIELDS)
+    body = read_message(message_text("value"))
     return messages.select(
         *keep, "partition", "offset", "timestamp", body["uuid"].alias("uuid"),
         body["Date/Time"].alias("Date/Time"), read_double(body["Lat"]).alias("Lat"),

@@ -16,6 +16,7 @@ from tessera.operators import cluster, trips
 from tessera.plans.trips import (_LOC, _TS, DEFAULT_CENTERS, PARSE_TRIP_TIMES_SQL,
                                  TRIP_DOCUMENTS_SQL, _nearest_sql, train_hashed_models)
 from tessera.session import new_run_dir
+from tessera.sources.documents import fill_documents, read_documents, replace_documents
 from tessera.sources.messages import MessageSink, MessageSource
 from tessera.sources.tables import read_table
 from tessera.streaming import trips as stream_jobs
@@ -90,11 +91,23 @@ def republish_scored_trips(spark: SparkSession, data_dir: str, model_path: str |
 
 
 def backfill_trip_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write one scored document per pickup to ``output``, a folder that must not exist yet."""
+    """Empty the document table at ``output`` and store one scored document for each pickup."""
     output = output or new_run_dir(spark, "trip-documents")
     docs = trips.trip_documents(trips.assign_sequence(read_table(spark, data_dir, "ride_pickups")))
-    docs.withColumn("prediction", cluster.nearest_center(DEFAULT_CENTERS)).write.parquet(output)
-    return spark.read.parquet(output)
+    fields = f"{trips.DOCUMENT_FIELDS}, prediction int"
+    fill_documents(docs.withColumn("prediction", cluster.nearest_center(DEFAULT_CENTERS)), output, fields, "uuid")
+    return read_documents(spark, output, fields)
+
+
+def refresh_trip_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Empty the document table at ``output``, fill it from the pickups, and let the topic's messages
+    replace documents or add new ones."""
+    output = output or new_run_dir(spark, "trip-documents")
+    docs = trips.trip_documents(trips.assign_sequence(read_table(spark, data_dir, "ride_pickups")))
+    fill_documents(docs, output, trips.DOCUMENT_FIELDS, "uuid")
+    corrected = trips.corrected_documents(read_table(spark, data_dir, "ride_messages"))
+    replace_documents(corrected, output, trips.DOCUMENT_FIELDS, "uuid")
+    return read_documents(spark, output, trips.DOCUMENT_FIELDS)
 
 
 def index_trip_stream(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
@@ -200,6 +213,20 @@ SELECT uuid, lat, lon, date_time, strftime(ts, '%Y-%m-%d') AS date,
        {_nearest_sql(DEFAULT_CENTERS)} AS prediction
 FROM p"""
 
+REFRESH_TRIP_DOCUMENTS_SQL = f"""
+WITH m AS (SELECT *, CASE WHEN json_type({_TEXT}, '$."Date/Time"') = 'VARCHAR' THEN 1 END AS is_text,
+                  topic AS t FROM ride_messages WHERE json_valid({_TEXT})),
+d AS (SELECT s.uuid, s.Lat AS lat, s.Lon AS lon, CASE WHEN is_text = 1 THEN s."Date/Time" END AS date_time,
+             ROW_NUMBER() OVER (PARTITION BY s.uuid ORDER BY s."timestamp" DESC, s."offset" DESC, s."partition" DESC) AS r
+      FROM ({DECODE_TRIP_MESSAGES_SQL}) s JOIN m ON s."partition" = m."partition" AND s."offset" = m."offset"
+      WHERE s.uuid IS NOT NULL),
+p AS (SELECT *, {_TS} AS ts FROM d WHERE r = 1),
+new AS (SELECT uuid, lat, lon, date_time, strftime(ts, '%Y-%m-%d') AS date, CAST(day(ts) AS VARCHAR) AS day,
+               strftime(ts, '%H:%M:%S') AS time, ts AS timestamp, CAST(floor(epoch(ts)) AS BIGINT) AS epoch_s,
+               {_LOC} AS location FROM p)
+SELECT * FROM new
+UNION ALL SELECT * FROM ({TRIP_DOCUMENTS_SQL}) WHERE uuid NOT IN (SELECT uuid FROM new)"""
+
 QUERY_TRIP_STREAM_VIEWS_SQL = f"""
 SELECT topic, "partition", count(*) AS messages, count(s."offset") AS points, max("timestamp") AS last_time
 FROM ride_messages LEFT JOIN ({SCORE_TRIP_STREAM_SQL}) s USING ("partition", "offset")

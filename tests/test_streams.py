@@ -7,6 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.sources import documents
 from tessera.sources.tables import SCHEMAS
 from tessera.plans import trips as trips_plan
 from tessera.operators import cluster, trips as trip_ops
@@ -35,6 +36,38 @@ def test_decode_edge_cases(spark):
     assert rows[2].uuid is None and rows[2].Lat is None and rows[3].Lat is None
 
 
+def test_only_complete_json_objects_decode(spark):
+    # Messages made up for the test: text around and between objects, quotes that JSON doesn't have.
+    good = '{"uuid": 7, "Lat": "1.5", "Lon": "2", "Base": "]} {"}'
+    values = [good, f" {good}\n", f"{good} tail", f"{good}{good}", f"{good},{good}", f"[{good}]", "{'uuid': 7}", "7", "null", ""]
+    df = spark.createDataFrame([(0, i, v.encode()) for i, v in enumerate(values)], "partition int, offset long, value binary")
+    rows = trip_ops.decode_messages(df.withColumn("timestamp", F.current_timestamp())).orderBy("offset").collect()
+    assert [r.uuid for r in rows] == [7, 7] + [None] * 8 and rows[1].Base == "]} {"
+
+
+def test_documents_are_replaced_by_id(spark, small_dir, tmp_path):
+    fields, path = "id bigint, v string", str(tmp_path / "store")
+    documents.fill_documents(spark.createDataFrame([(i, "old") for i in range(100)], fields), path, fields, "id")
+    for _ in range(2):
+        new = spark.createDataFrame([("new", 5, 1), (None, 7, 1), ("added", 200, 1), ("lost", None, 1)], "v string, id int, more int")
+        documents.replace_documents(new, path, fields, "id")
+        got = {r.id: r.v for r in documents.read_documents(spark, path, fields).collect()}
+        assert got == {i: "old" for i in range(100)} | {5: "new", 7: None, 200: "added"}
+    documents.fill_documents(spark.createDataFrame([(1, "only")], fields), path, fields, "id")
+    assert [tuple(r) for r in documents.read_documents(spark, path, fields).collect()] == [(1, "only")]
+    other = str(tmp_path / "other")
+    spark.range(3).write.parquet(other)
+    with pytest.raises(ValueError):
+        documents.fill_documents(spark.createDataFrame([(1, "only")], fields), other, fields, "id")
+
+
+def test_refresh_twice_into_one_table(spark, small_dir, tmp_path):
+    out = str(tmp_path / "store")
+    streams.refresh_trip_documents(spark, small_dir, out)
+    assert_same(streams.refresh_trip_documents(spark, small_dir, out), duck(small_dir), streams.REFRESH_TRIP_DOCUMENTS_SQL)
+    assert_same(streams.backfill_trip_documents(spark, small_dir, out), duck(small_dir), streams.BACKFILL_TRIP_DOCUMENTS_SQL)
+
+
 def test_publish_round_trip(spark, small_dir):
     out = streams.publish_trip_messages(spark, small_dir).collect()
     assert sorted(r.uuid for r in out) == list(range(1, len(out) + 1))

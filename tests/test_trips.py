@@ -251,7 +251,7 @@ def test_hashed_training_sweep(spark, small_dir, tmp_path):
     scored = PipelineModel.load(model_dir).transform(
         cluster.usable_points(spark.read.option("header", "true").option("inferSchema", "true").csv(csv))
         .where("base is not null"))
-    assert scored.select("prediction").distinct().count() == 5
+    assert scored.select("cluster").distinct().count() == 5
 
 
 def test_exact_sample_edges(spark):
