@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -180,3 +180,16 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
         F.array(F.struct("a", "b", "r"),
                 F.struct(F.col("b").alias("a"), F.col("a").alias("b"), "r")))
     return tri.select(F.explode(both).alias("c")).select("c.*")
+
+
+def survival_curve(rows: DataFrame, group: str, time: str, left: str) -> DataFrame:
+    """Product-limit estimate of the share that is still there after each ``time``, per ``group``.
+
+    ``left`` tells whether a row's subject left at its time or was still there. Rows are counted per time
+    first, so only different times are put in order.
+    """
+    times = rows.groupBy(group, time).agg(F.count(F.lit(1)).alias("n"), F.count_if(left).alias("churned"))
+    later = Window.partitionBy(group).orderBy(F.desc(time))
+    times = times.withColumn("at_risk", F.sum("n").over(later))
+    earlier = Window.partitionBy(group).orderBy(time).rowsBetween(Window.unboundedPreceding, 0)
+    return times.select(group, time, "at_risk", "churned", F.product(1 - F.col("churned") / F.col("at_risk")).over(earlier).alias("survival"))

@@ -289,3 +289,25 @@ def duplicate_report(df: DataFrame, col: str) -> DataFrame:
                 F.col("n_distinct").cast("bigint"),
                 (F.coalesce("n_rows", F.lit(0)) - F.col("n_distinct")).cast("bigint")
                 .alias("n_duplicates"))
+
+
+def abc_classes(sales: DataFrame, products: DataFrame, a_pct: float = 80, b_pct: float = 95) -> DataFrame:
+    """Every catalog row with its revenue, rank, cumulative share of all revenue and class.
+
+    ``products`` keeps its text ids. Products that together bring in ``a_pct`` of all revenue are A, those
+    up to ``b_pct`` B, all others C. Orders are summed per product first; only the catalog, which doesn't
+    grow with the orders, is ranked in one task.
+    """
+    orders = sales.select("order_id", F.col("product_id").alias("id"), "num_pieces_sold").dropDuplicates(["order_id"])
+    pieces = orders.groupBy("id").agg(F.sum("num_pieces_sold").alias("pieces"))
+    catalog = products.select("product_id", "product_name", read_integer("product_id").alias("id"), read_integer("price").alias("price"))
+    revenue = F.coalesce(F.col("pieces") * F.col("price"), F.lit(0)).cast("long")
+    rows = catalog.join(pieces, "id", "left").select("product_id", "product_name", revenue.alias("revenue"))
+    ranked = Window.orderBy(F.desc("revenue"), "product_id")
+    whole, so_far = F.sum("revenue").over(Window.partitionBy()), F.sum("revenue").over(ranked.rowsBetween(Window.unboundedPreceding, 0))
+    rows = rows.select("*", F.row_number().over(ranked).cast("long").alias("rank"), so_far.alias("so_far"), whole.alias("whole"))
+    better = (F.col("so_far") - F.col("revenue")) * 100
+    kind = F.when(better < F.col("whole") * a_pct, "A").when(better < F.col("whole") * b_pct, "B").otherwise("C")
+    return rows.select("product_id", "product_name", "revenue", "rank",
+                       F.when(F.col("whole") > 0, F.col("so_far") * 100 / F.col("whole")).alias("cum_pct"),
+                       F.when(F.col("whole") > 0, kind).alias("class"))

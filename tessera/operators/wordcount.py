@@ -93,3 +93,14 @@ def count_lines(counts: DataFrame, style: str) -> Column:
     if style == "colon":
         return F.concat(F.col("word"), F.lit(": "), F.col("n").cast("string"))
     raise ValueError(f"unknown style {style!r}")
+
+
+def text_index(lines: DataFrame) -> DataFrame:
+    """For every word and file that holds it, its occurrences ``n`` and the ``lines`` that hold it, in order.
+
+    Words are those that ``stop_word_lines`` leaves. They are counted per line first, so that a line
+    number is gathered once however often it has the word.
+    """
+    words = stop_word_lines(lines, ["path", "line_no"]).select("path", "line_no", F.explode(F.split("text", " ")).alias("word"))
+    counts = words.where("word <> ''").groupBy("word", "path", "line_no").agg(F.count(F.lit(1)).alias("n"))
+    return counts.groupBy("word", "path").agg(F.sum("n").alias("n"), F.sort_array(F.collect_list(F.col("line_no").cast("int"))).alias("lines"))

@@ -57,6 +57,14 @@ def churn_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.distinct_values(_raw(spark, data_dir), DOMAIN_COLUMNS)
 
 
+def churn_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of customers still there after each month of tenure, per contract type; copies count once."""
+    white = F.lit(" \t\n\x0b\x0c\r")
+    rows = _typed(spark, data_dir).dropDuplicates(["customerID"]).where("tenure >= 0 and not isnan(tenure) and Label in ('Yes', 'No')")
+    rows = rows.select(F.lower(F.trim("Contract", white)).alias("contract"), "tenure", (F.col("Label") == "Yes").alias("left"))
+    return profile.survival_curve(rows.where("contract is not null"), "contract", "tenure", "left")
+
+
 def churn_label_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """(column, value, label, n, pct): label shares within each category value."""
     return profile.label_crosstab(_raw(spark, data_dir), CROSSTAB_COLUMNS, "Label")
@@ -500,3 +508,12 @@ CHURN_ONE_HOT_SQL = "WITH " + ", ".join(
     f"""list_transform(range(k_{i}), lambda j: CAST(CASE WHEN j = i_{i} THEN 1 ELSE 0 END AS DOUBLE))
         AS "{c}_vec\""""
     for i, c in enumerate(SERVICE_COLUMNS)) + " FROM x"
+
+CHURN_SURVIVAL_CURVE_SQL = f"""
+WITH c AS (SELECT DISTINCT ON (customerID) lower(trim(Contract, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) AS contract,
+                  tenure, Label FROM ({TYPED_CUSTOMERS_SQL})),
+t AS (SELECT contract, tenure, count(*) AS n, count(*) FILTER (WHERE Label = 'Yes') AS churned FROM c
+      WHERE contract IS NOT NULL AND tenure >= 0 AND NOT isnan(tenure) AND Label IN ('Yes', 'No') GROUP BY ALL),
+r AS (SELECT *, CAST(SUM(n) OVER (PARTITION BY contract ORDER BY tenure DESC) AS BIGINT) AS at_risk FROM t)
+SELECT a.contract, a.tenure, a.at_risk, a.churned, product(1 - b.churned / b.at_risk) AS survival
+FROM r a JOIN r b ON a.contract = b.contract AND b.tenure <= a.tenure GROUP BY ALL"""

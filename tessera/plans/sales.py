@@ -50,6 +50,11 @@ def daily_target_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.daily_target_report(_sales(spark, data_dir), read_table(spark, data_dir, "shop_sellers"))
 
 
+def product_abc_classes(spark: SparkSession, data_dir: str, a_pct: float = 80, b_pct: float = 95) -> DataFrame:
+    """The catalog by revenue, best sellers first, in classes that bring in 80%, 15% and 5% of it."""
+    return ops.abc_classes(_sales(spark, data_dir), read_table(spark, data_dir, "shop_products"), a_pct, b_pct)
+
+
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """(name, n): row count of each table of the sales star, repeats included."""
     names = ["shop_orders", "shop_products", "shop_sellers"]
@@ -319,3 +324,16 @@ SELECT s.seller_id, d.date, s.daily_target, CAST(coalesce(sum(num_pieces_sold),
 FROM shop_sellers s CROSS JOIN (SELECT DISTINCT date FROM shop_orders WHERE date IS NOT NULL) d
 LEFT JOIN sold ON sold.seller_id = s.seller_id AND sold.date = d.date
 GROUP BY s.seller_id, d.date, s.daily_target"""
+
+PRODUCT_ABC_CLASSES_SQL = f"""
+WITH s AS (SELECT product_id, SUM(num_pieces_sold) AS pieces
+           FROM (SELECT DISTINCT ON (order_id) * FROM ({TYPED_SALES_SQL})) GROUP BY product_id),
+p AS (SELECT product_id, product_name, {_int('product_id')} AS id, {_int('price')} AS price FROM shop_products),
+r AS (SELECT p.product_id, product_name, CAST(COALESCE(pieces * price, 0) AS BIGINT) AS revenue
+      FROM p LEFT JOIN s ON s.product_id = p.id),
+c AS (SELECT *, ROW_NUMBER() OVER w AS rank, SUM(revenue) OVER w AS so_far, SUM(revenue) OVER () AS whole
+      FROM r WINDOW w AS (ORDER BY revenue DESC, product_id ROWS UNBOUNDED PRECEDING))
+SELECT product_id, product_name, revenue, rank, CASE WHEN whole > 0 THEN 100.0 * so_far / whole END AS cum_pct,
+       CASE WHEN whole > 0 THEN CASE WHEN (so_far - revenue) * 100 < whole * 80 THEN 'A'
+                                     WHEN (so_far - revenue) * 100 < whole * 95 THEN 'B' ELSE 'C' END END AS class
+FROM c"""

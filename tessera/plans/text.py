@@ -53,6 +53,17 @@ def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return wc.stop_word_lines(_lines(spark, data_dir), ["path", "line_no"])
 
 
+def build_text_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the full-text index of all files to ``output``, a new folder, and return it.
+
+    Its files hold ranges of words in order, so a search for a word reads only the part that has it.
+    """
+    output = output or new_run_dir(spark, "text-index")
+    index = wc.text_index(_lines(spark, data_dir))
+    index.repartitionByRange("word", "path").sortWithinPartitions("word", "path").write.parquet(output)
+    return spark.read.parquet(output)
+
+
 def file_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """(path, rank, word, n, files, score): the ten words that best set each file apart."""
     return wc.keywords(_lines(spark, data_dir))
@@ -184,3 +195,8 @@ scored AS (SELECT *, count(*) OVER (PARTITION BY word) AS files,
            FROM counts)
 SELECT path, row_number() OVER (PARTITION BY path ORDER BY score DESC, word) AS rank, word, n, files, score
 FROM scored QUALIFY rank <= 10"""
+
+BUILD_TEXT_INDEX_SQL = f"""
+WITH w AS (SELECT path, line_no, unnest(string_split(text, ' ')) AS word FROM ({REMOVE_STOP_WORDS_SQL}))
+SELECT word, path, count(*) AS n, list_sort(list(DISTINCT CAST(line_no AS INTEGER))) AS lines
+FROM w WHERE word <> '' GROUP BY ALL"""
