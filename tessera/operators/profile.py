@@ -9,7 +9,10 @@ grouped once, so the number of scans does not grow with the number of columns.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -102,9 +105,8 @@ def label_density(df: DataFrame, cols: list[str], label: str, points: int = 1000
     """Gaussian kernel density per (column, label) on an evenly spaced grid.
 
     Bandwidth h = sample stddev x m^(-1/5); the grid spans min - R/2 .. max + R/2.
-    Repeated values are weighted once, and each distinct value adds its kernel to the
-    ``points`` grid cells, so the work is linear in the number of distinct values and
-    the grid sums are combined map-side before the shuffle.
+    Repeated values are weighted once. Every task adds the kernels of its values to one grid per
+    column and label, and only these grids are shuffled and added up.
     """
     values = _usable_values(df, cols, label)
     weighted = values.groupBy("column", "label", "x").agg(F.count(F.lit(1)).alias("k"))
@@ -116,53 +118,78 @@ def label_density(df: DataFrame, cols: list[str], label: str, points: int = 1000
                      (F.col("sd") * F.pow(F.col("m").cast("double"), -0.2)).alias("h"),
                      (F.col("mn") - (F.col("mx") - F.col("mn")) / 2).alias("g0"),
                      ((F.col("mx") - F.col("mn")) * 2 / (points - 1)).alias("step")))
-    spread = weighted.join(F.broadcast(stats), ["column", "label"]).select(
-        "column", "label", "m", "h", "g0", "step", "x", "k",
-        F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i"))
+    place = np.arange(points)
+
+    def add_kernels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grids: dict[tuple, np.ndarray] = {}
+        for batch in batches:
+            rows = batch.to_pandas()
+            for key, part in rows.groupby(["column", "label", "m", "h", "g0", "step"], dropna=False):
+                h, g0, step = key[3:]
+                grid = grids.setdefault(key, np.zeros(points))
+                for i in range(0, len(part), 1024):
+                    x, k = (part[c].to_numpy(float)[i:i + 1024] for c in ("x", "k"))
+                    grid += k @ np.exp(-((g0 + place * step - x[:, None]) ** 2) / (2 * h * h))
+        if grids:
+            yield pa.record_batch([*map(pa.array, zip(*grids)), pa.array(list(grids.values()), pa.list_(pa.float64()))],
+                                  ["column", "label", "m", "h", "g0", "step", "grid"])
+
+    grids = weighted.join(F.broadcast(stats), ["column", "label"]).select(
+        "column", "label", "m", "h", "g0", "step", "x", "k").mapInArrow(
+        add_kernels, "column string, label string, m bigint, h double, g0 double, step double, grid array<double>")
+    spread = grids.select("column", "label", "m", "h", "g0", "step", F.posexplode("grid").alias("i", "s"))
     grid_x = F.col("g0") + F.col("i") * F.col("step")
-    kernel = F.col("k") * F.exp(-F.pow(grid_x - F.col("x"), 2) / (2 * F.col("h") * F.col("h")))
     sums = spread.groupBy("column", "label", "i", "m", "h", "g0", "step").agg(
-        F.sum(kernel).alias("s"))
+        F.sum("s").alias("s"))
     return sums.select("column", "label", F.col("i").cast("int"), grid_x.alias("x"),
                        (F.col("s") / (F.col("m") * F.col("h") * math.sqrt(2 * math.pi)))
                        .alias("density"))
 
 
-def _sql_str(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _ident(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 def _pair_correlations(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
-    """(a, b, r) for the given column pairs in one pass.
+    """(a, b, r) for the given column pairs.
 
-    Each row is exploded into one (a, b, x, y) entry per pair where both values are
-    present and not NaN; grouping by the pair then needs one partial aggregate per pair
-    in each task, whatever the number of rows. r is null for a constant side or fewer
-    than two rows, and exactly 1 on the diagonal of a varying column.
+    One pass finds each column's mean. In the next, every task adds up squares and products of the
+    distances from these means, for all pairs at once and over rows where both values are present and
+    not NaN, and hands on one row for each pair. r is null for a constant side or fewer than two rows,
+    and exactly 1 on the diagonal of a varying column.
     """
     cols = sorted({c for p in pairs for c in p})
-    typed = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
-    # One SQL expression for all pairs: building hundreds of Column objects one by one
-    # costs a driver round trip each.
-    entries = F.expr("array(" + ", ".join(
-        f"named_struct('a', {_sql_str(a)}, 'b', {_sql_str(b)}, 'x', {_ident(a)}, 'y', {_ident(b)})"
-        for a, b in pairs) + ")")
-    cells = typed.select(F.explode(entries).alias("e")).select("e.*")
-    usable = cells.where(F.col("x").isNotNull() & ~F.isnan("x")
-                         & F.col("y").isNotNull() & ~F.isnan("y"))
-    stats = usable.groupBy("a", "b").agg(F.covar_samp("x", "y").alias("cov"),
-                                        F.stddev_samp("x").alias("sx"),
-                                        F.stddev_samp("y").alias("sy"))
-    r = F.when(F.col("a") == F.col("b"), F.when(F.col("sx") > 0, F.lit(1.0))) \
-        .otherwise(F.try_divide(F.col("cov"), F.col("sx") * F.col("sy")))
-    found = stats.select("a", "b", r.alias("r"))
-    spark = df.sparkSession
-    every = spark.createDataFrame(pairs, "a string, b string")
-    return every.join(found, ["a", "b"], "left")
+    typed = df.select(*[F.nanvl(F.col(c).cast("double"), F.lit(None)).alias(f"c{i}") for i, c in enumerate(cols)])
+    means = np.array([m or 0.0 for m in typed.agg(*[F.avg(c) for c in typed.columns]).first()])
+    at = np.array([(cols.index(a), cols.index(b)) for a, b in pairs]).T
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shape = len(cols), len(cols)
+        n, total, squares, products = (np.zeros(shape) for _ in range(4))
+        low, high = np.full(shape, np.inf), np.full(shape, -np.inf)
+        for batch in batches:
+            x = np.column_stack([c.to_numpy(zero_copy_only=False).astype(float) for c in batch.columns]) - means
+            there = ~np.isnan(x)
+            x[~there] = 0
+            held = there.astype(float)
+            n += held.T @ held
+            total += x.T @ held
+            squares += (x * x).T @ held
+            products += x.T @ x
+            for j in range(len(cols)):
+                both = there & there[:, [j]]
+                low[:, j] = np.minimum(low[:, j], np.where(both, x, np.inf).min(axis=0, initial=np.inf))
+                high[:, j] = np.maximum(high[:, j], np.where(both, x, -np.inf).max(axis=0, initial=-np.inf))
+        a, b = at
+        yield pa.record_batch({"pair": np.arange(len(a)), "n": n[a, b], "p": products[a, b]} | {
+            f"{name}{side}": values[i, j] for name, values in (("s", total), ("q", squares), ("low", low), ("high", high))
+            for side, i, j in (("a", a, b), ("b", b, a))})
+
+    sums = ["n", "p", "sa", "sb", "qa", "qb"]
+    ends = {"lowa": F.min, "lowb": F.min, "higha": F.max, "highb": F.max}
+    names = ["n", "p", "sa", "sb", "qa", "qb", "lowa", "lowb", "higha", "highb"]
+    parts = typed.mapInArrow(add_up, "pair bigint, " + ", ".join(f"{c} double" for c in names))
+    stats = parts.groupBy("pair").agg(*[F.sum(c).alias(c) for c in sums], *[f(c).alias(c) for c, f in ends.items()])
+    r = F.expr("(p - sa * sb / n) / sqrt((qa - sa * sa / n) * (qb - sb * sb / n))")
+    varies = F.expr("n >= 2 and lowa < higha and lowb < highb")
+    every = df.sparkSession.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pairs)], "pair bigint, a string, b string")
+    return every.join(stats, "pair", "left").select("a", "b", F.when(varies, F.when(F.col("a") == F.col("b"), 1.0).otherwise(r)).alias("r"))
 
 
 def correlations_with(df: DataFrame, cols: list[str], target: str) -> DataFrame:
