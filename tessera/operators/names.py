@@ -14,7 +14,7 @@ def non_empty(df: DataFrame, col: str = "value") -> DataFrame:
 
 
 def names_in_order(names: DataFrame) -> DataFrame:
-    return number_rows(names, [F.col("pos").asc()], "rank").select("rank", "pos", "value")
+    return number_rows(names, [F.col("pos")], "rank").select("rank", "pos", "value")
 
 
 def uppercase_names(names: DataFrame) -> DataFrame:

@@ -1,12 +1,11 @@
-"""Gapless numbering in a total order, without a single-partition window.
-
-A global ``row_number()`` over an unpartitioned window moves every row into one task.
-Here the rows are range-partitioned on the sort key (plus a unique row id, so even a run
-of identical rows that holds a third of the table is split across tasks), sorted within
-each partition and tagged with (partition, position in partition). That tagged table is
-written once as Parquet in the session's shared folder, so the per-partition counts and
-the numbering read exactly the same rows; the counts, one row per partition, give each
-partition its offset through a broadcast join.
+"""Gapless numbering in a total order, without a single-partition window or a stored copy.
+
+A global ``row_number()`` over an unpartitioned window moves every row into one task. Here equal
+rows are counted first, and the counts cut into blocks, so a row that makes up a third of the table
+is still spread. A weighted sample of the blocks divides the order into ranges of like size. Each
+range is numbered on its own, starts behind the rows of the ranges before it, and gives back the
+copies of each row. Every step depends on the values alone, so a task that runs again finds the
+same ranges and the same numbers.
 """
 
 from __future__ import annotations
@@ -15,41 +14,50 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.keys import row_hash, unit_interval
-from tessera.session import delete_at_exit, new_run_dir
 
-_LOCAL_BITS = 33
-_LOCAL_MASK = (1 << _LOCAL_BITS) - 1
+#: Copies of one row that stay together.
+BLOCK = 1000
+#: Ranges at most; their bounds are sent to every task. Beyond it, ranges grow and are sorted on disk.
+MOST_RANGES = 16384
+_SAMPLED_PER_RANGE = 8
+
+
+def _in_ranges(df: DataFrame, order_by: list[Column], partitions: int) -> DataFrame:
+    """Each different row as ``row``, in blocks of ``_n`` copies with their ``_place`` in the order and ``_range``."""
+    keys = [part for c in order_by for part in (c.isNull(), c)]
+    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    blocks = copies.select("*", F.explode(F.sequence(F.lit(0), F.expr(f"(_copies - 1) div {BLOCK}"))).alias("_block"))
+    placed = blocks.select(
+        F.struct(*df.columns).alias("row"), F.least(F.lit(BLOCK), F.col("_copies") - F.col("_block") * BLOCK).alias("_n"),
+        F.struct(*[k.alias(f"k{i}") for i, k in enumerate([*keys, F.xxhash64(*df.columns), F.col("_block")])]).alias("_place"))
+    # The smallest of exponential draws with rate n are a sample weighted by n.
+    draw = -F.log(unit_interval(F.xxhash64("_place")) + 1e-18) / F.col("_n")
+    sample = placed.select("_place", draw.alias("draw")).orderBy("draw").limit(partitions * _SAMPLED_PER_RANGE)
+    bounds = sample.agg(F.filter(F.sort_array(F.collect_list("_place")),
+                                 lambda _, i: i % _SAMPLED_PER_RANGE == _SAMPLED_PER_RANGE - 1)).scalar()
+    halves = F.array(*[F.lit(1 << i) for i in reversed(range(partitions.bit_length()))])
+    return placed.withColumn("_bounds", bounds).withColumn("_range", F.aggregate(
+        halves, F.lit(0), lambda low, step: F.when(
+            F.get(F.col("_bounds"), low + step - 1) < F.col("_place"), low + step).otherwise(low))).drop("_bounds")
 
 
 def number_rows(df: DataFrame, order_by: list[Column], name: str = "rank",
                 partitions: int | None = None) -> DataFrame:
-    """Add ``name`` = 1-based position of each row in ``order_by`` (ties in any order).
+    """Add ``name`` = 1-based position of each row by ``order_by``, ascending with nulls last.
 
-    The output keeps every input row. ``partitions`` sets the range partitions; by default there are
-    as many as the input has, which grow with its size, and at least the session's shuffle partitions.
-    The intermediate table is deleted when the application ends, because the result reads it.
+    Ties are ordered by a hash of the row. The output keeps every input row; -0.0 becomes 0.0. ``partitions`` sets the
+    number of ranges; by default there are as many as the input has partitions, which grow with its
+    size, and at least the session's shuffle partitions.
     """
-    spark = df.sparkSession
-    n_parts = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
-    cols = df.columns
-    tagged = df.withColumn("_row", F.monotonically_increasing_id())
-    order = list(order_by) + [F.col("_row").asc()]
-    table = new_run_dir(spark, "numbered")
-    (tagged.repartitionByRange(n_parts, *order)
-     .sortWithinPartitions(*order)
-     .withColumn("_pos", F.monotonically_increasing_id())
-     .write.parquet(table))
-    delete_at_exit(spark, table)
-    located = spark.read.parquet(table)
-    part = F.shiftright(F.col("_pos"), _LOCAL_BITS)
-    counts = located.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition: a bounded table, summed in order and broadcast back.
-    offsets = counts.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"))
-    numbered = located.join(F.broadcast(offsets), part == F.col("_part"))
-    position = F.col("_offset") + F.col("_pos").bitwiseAND(F.lit(_LOCAL_MASK)) + 1
-    return numbered.select(position.alias(name), *cols)
+    n_parts = partitions or max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
+    rows = _in_ranges(df, order_by, min(n_parts, MOST_RANGES))
+    # One row per range: a bounded table, summed in order and broadcast back.
+    sizes = rows.groupBy("_range").agg(F.sum("_n").alias("_size"))
+    before = sizes.select("_range", (F.sum("_size").over(Window.orderBy("_range")) - F.col("_size")).alias("_before"))
+    up_to = F.sum("_n").over(Window.partitionBy("_range").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0))
+    last = F.col("_before") + F.col("_up_to")
+    numbered = rows.withColumn("_up_to", up_to).join(F.broadcast(before), "_range")
+    return numbered.select(F.explode(F.sequence(last - F.col("_n") + 1, last)).alias(name), "row.*")
 
 
 def seeded_permutation(df: DataFrame, seed: int, name: str = "rank") -> DataFrame:
@@ -57,8 +65,7 @@ def seeded_permutation(df: DataFrame, seed: int, name: str = "rank") -> DataFram
     permutation depends on the seed and the data only, never on partitioning."""
     cols = df.columns
     keyed = df.withColumn("_h", row_hash(seed, cols))
-    ranked = number_rows(keyed, [F.col("_h")] + [F.col(c).asc_nulls_last() for c in cols],
-                         name)
+    ranked = number_rows(keyed, [F.col("_h"), *map(F.col, cols)], name)
     return ranked.drop("_h")
 
 
@@ -92,7 +99,7 @@ def exact_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     band = keyed.where((F.col("_u") >= lo) & (F.col("_u") < hi))
     if hi == 1.0:
         band = keyed.where(F.col("_u") >= lo)
-    order = [F.col("_u"), F.col("_h")] + [F.col(c).asc_nulls_last() for c in cols]
+    order = [F.col("_u"), F.col("_h"), *map(F.col, cols)]
     ranked = number_rows(band, order, "_rank")
     return inside.unionByName(ranked.where(F.col("_rank") <= need).select(*cols))
 

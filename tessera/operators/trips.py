@@ -46,17 +46,15 @@ def location_text(lat: str = "lat", lon: str = "lon", order: str = "lat,lon") ->
     return F.concat(fixed4(first), F.lit(","), fixed4(second))
 
 
-def sequence_order(df: DataFrame) -> list[Column]:
+def sequence_order() -> list[Column]:
     """The publisher's total order: event time, then the raw columns, nulls last."""
-    return [F.col("ts").asc_nulls_last(), F.col("date_time").asc_nulls_last(),
-            F.col("base").asc_nulls_last(), F.col("lat").asc_nulls_last(),
-            F.col("lon").asc_nulls_last()]
+    return [F.col(c) for c in ("ts", "date_time", "base", "lat", "lon")]
 
 
 def assign_sequence(pickups: DataFrame) -> DataFrame:
     """uuid 1..n in the publisher's order, plus ts and epoch_s."""
     timed = with_event_time(pickups)
-    return number_rows(timed, sequence_order(timed), "uuid")
+    return number_rows(timed, sequence_order(), "uuid")
 
 
 #: Columns of a stored trip document.

@@ -145,6 +145,12 @@ def stream_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_jobs.hourly_demand(spark, message_source(data_dir), f"{run}/out", f"{run}/checkpoint")
 
 
+def follow_trip_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every correction of a streamed trip, with its new and old coordinates and base."""
+    run = new_run_dir(spark, "trip-corrections")
+    return stream_jobs.follow_corrections(spark, message_source(data_dir), f"{run}/out", f"{run}/checkpoint")
+
+
 # ---- expected results as DuckDB SQL --------------------------------------------------
 
 _TEXT = "decode(value)"
@@ -236,6 +242,15 @@ STREAM_HOURLY_DEMAND_SQL = f"""
 SELECT date_trunc('hour', "timestamp") AS hour, Base AS base, count(DISTINCT uuid) AS trips
 FROM ({DECODE_TRIP_MESSAGES_SQL}) WHERE uuid IS NOT NULL GROUP BY ALL"""
 
+FOLLOW_TRIP_CORRECTIONS_SQL = f"""
+WITH firsts AS (SELECT topic, "partition", uuid, Lat, Lon, Base, min("offset") AS "offset"
+                FROM ({DECODE_TRIP_MESSAGES_SQL}) JOIN ride_messages USING ("partition", "offset")
+                WHERE uuid IS NOT NULL GROUP BY ALL)
+SELECT topic, "partition", "offset", uuid, Lat, Lon, Base,
+       lag(Lat) OVER trip AS old_Lat, lag(Lon) OVER trip AS old_Lon, lag(Base) OVER trip AS old_Base
+FROM firsts WINDOW trip AS (PARTITION BY topic, "partition", uuid ORDER BY "offset")
+QUALIFY row_number() OVER trip > 1"""
+
 
 def _item(i: int, mark: str = ":") -> str:
     value = f"string_split(string_split({_TEXT}, ',')[{i}], '{mark}')[2]"

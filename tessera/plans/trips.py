@@ -12,8 +12,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.operators import cluster, features, ordering, trips
-from tessera.session import new_run_dir
+from tessera.operators import cluster, demand, features, ordering, trips
+from tessera.session import delete_at_exit, new_run_dir
 from tessera.sources.csv import read_csv_inferred
 from tessera.sources.tables import read_table
 
@@ -66,6 +66,18 @@ def sample_trips_exact(spark: SparkSession, data_dir: str, fraction: float = 0.2
     return ordering.exact_sample(_pickups(spark, data_dir), fraction, seed)
 
 
+def forecast_trip_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Real and expected trips per dispatch base and hour of the last seven days.
+
+    The pickups are read once; their hourly counts are written to the shared folder and deleted when the
+    application ends.
+    """
+    path = new_run_dir(spark, "hourly-trips")
+    demand.hourly_trips(trips.with_event_time(_pickups(spark, data_dir))).write.parquet(path)
+    delete_at_exit(spark, path)
+    return demand.forecast_demand(spark.read.parquet(path))
+
+
 def trip_base_dummies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickups with one 0/1 indicator column per dispatch base."""
     return features.dummy_columns(_pickups(spark, data_dir), "base", "base_")

@@ -8,6 +8,7 @@ output. Documents are appended as they come, and reading them picks the newest o
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -147,6 +148,55 @@ def hourly_demand(spark: SparkSession, source: MessageSource, output: str, check
     return spark.read.parquet(output).groupBy("hour", "base").agg(F.count_distinct("uuid").alias("trips"))
 
 
+_VALUES = "Lat double, Lon double, Base string"
+
+
+def _new_values(key: tuple, batches, state):
+    """Values that a trip has not had before, each with those it had until then; ``state`` holds all it has had."""
+    first = {}
+    for batch in batches:
+        for offset, values in zip(batch["offset"], batch["values"]):
+            first[values] = min(offset, first.get(values, offset))
+    seen = list(state.get[0]) if state.exists else []
+    new = sorted((offset, values) for values, offset in first.items() if values not in seen)
+    if new:
+        history = seen + [values for _, values in new]
+        state.update((history,))
+        before = [None, *history][len(seen):-1]
+        rows = [(*key, offset, values, old) for (offset, values), old in zip(new, before) if old is not None]
+        yield pd.DataFrame(rows, columns=["topic", "partition", "uuid", "offset", "values", "old"])
+
+
+def follow_corrections(spark: SparkSession, source: MessageSource, output: str, checkpoint: str) -> DataFrame:
+    """Append every correction of a trip to ``output``: its place in the topic, new values and old ones.
+
+    A message corrects its trip (topic, partition and uuid) if the trip never had its coordinates and base
+    before; any other is a replay and ignored. All values of a trip are kept as state, on disk, for good,
+    because a replay may come at any time. Messages must arrive in the order of their offsets, as a topic
+    delivers them; within a batch any order will do.
+    """
+    decoded = trips.decode_messages(source.read_stream(spark), "topic").where("uuid is not null")
+    # Text keeps nulls and NaN apart; adding zero makes -0.0 equal to 0.0.
+    values = F.to_json(F.struct((F.col("Lat") + F.lit(0.0)).alias("Lat"), (F.col("Lon") + F.lit(0.0)).alias("Lon"), "Base"))
+    found = (decoded.select("topic", "partition", "uuid", "offset", values.alias("values"))
+             .groupBy("topic", "partition", "uuid").applyInPandasWithState(
+                 _new_values, "topic string, partition int, uuid bigint, offset bigint, values string, old string",
+                 "history array<string>", "append", "NoTimeout"))
+    new, old = F.from_json("values", _VALUES), F.from_json("old", _VALUES)
+    corrections = found.select(
+        "topic", "partition", "offset", "uuid", *[new[c].alias(c) for c in ("Lat", "Lon", "Base")],
+        *[old[c].alias(f"old_{c}") for c in ("Lat", "Lon", "Base")])
+    store = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(store)
+    spark.conf.set(store, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        run_to_end(corrections.writeStream.format("parquet").option("path", output)
+                   .option("checkpointLocation", checkpoint), processing_time=None)
+    finally:
+        spark.conf.set(store, before)
+    return spark.read.schema(corrections.schema).parquet(output)
+
+
 def monitor_stream(scored: DataFrame, interval: str = TRIGGER, num_rows: int = 20):
     """Print scored micro-batches to the console in update mode until stopped; returns
     the running query."""

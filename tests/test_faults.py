@@ -7,6 +7,7 @@ import subprocess
 import sys
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tessera.functions.parsing import parse_event_time
@@ -61,8 +62,19 @@ def test_numbering_leaves_no_folder_behind(small_dir, tmp_path):
     assert not list(tmp_path.rglob("*.parquet"))
 
 
-def test_numbering_uses_as_many_partitions_as_its_input(spark):
-    rows = spark.range(2000).repartition(20)
+def test_numbering_spreads_rows_over_as_many_ranges_as_the_input_has(spark):
+    ids = spark.range(200_000).select(F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("id"))
+    rows = ids.repartition(20)
+    sizes = ordering._in_ranges(rows, [F.col("id")], 20).groupBy("_range").agg(F.sum("_n")).collect()
+    assert len(sizes) in (20, 21) and max(n for _, n in sizes) < 40_000 and sum(n for _, n in sizes) == 200_000
     numbered = ordering.number_rows(rows, [F.col("id")])
-    assert len(numbered.inputFiles()) == 20
-    assert numbered.where("rank <> id + 1").count() == 0
+    assert numbered.agg(F.count_distinct("rank"), F.min("rank"), F.max("rank")).first() == (200_000, 1, 200_000)
+    before = F.lag("id").over(Window.partitionBy(F.floor(F.col("rank") / 5000)).orderBy("rank"))
+    assert numbered.select("id", before.alias("before")).where("id < before").count() == 0
+
+
+def test_numbering_puts_nulls_last_and_takes_empty_tables(spark):
+    rows = spark.createDataFrame([(None, "a"), (2, None), (2, None), (1, "b"), (None, None)], "n int, v string")
+    got = ordering.number_rows(rows, [F.col("n"), F.col("v")]).orderBy("rank").collect()
+    assert [tuple(r) for r in got] == [(1, 1, "b"), (2, 2, None), (3, 2, None), (4, None, "a"), (5, None, None)]
+    assert ordering.number_rows(rows.limit(0), [F.col("n")]).count() == 0

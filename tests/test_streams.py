@@ -237,3 +237,25 @@ def test_index_stream_restart_keeps_one_document_per_uuid(spark, small_dir):
         .where("uuid is not null and Lat is not null and Lon is not null")
     assert docs.count() == docs.select("uuid").distinct().count() == \
         decoded.select("uuid").distinct().count()
+
+
+def test_corrections_do_not_depend_on_batches(spark, small_dir):
+    root, chunks, _ = _split_messages(spark, small_dir, 3)
+    source = MessageSource.folder(f"{root}/src", files_per_batch=1)
+    for i, chunk in enumerate(chunks):
+        chunk.coalesce(1).write.parquet(f"{root}/src/batch={i}")
+        got = stream_jobs.follow_corrections(spark, source, f"{root}/out", f"{root}/ckpt")
+    assert_same(got, duck(small_dir), streams.FOLLOW_TRIP_CORRECTIONS_SQL)
+    assert got.count() > 0
+
+
+def test_corrections_of_one_trip(spark, tmp_path):
+    # Messages made up for the test: a missing, a not-a-number and a changed coordinate, and replays of each.
+    texts = ['{"uuid": 1, "Lat": "1", "Lon": "2", "Base": "a"}', '{"uuid": 1, "Lon": "2", "Base": "a"}',
+             '{"uuid": 1, "Lat": "NaN", "Lon": "2", "Base": "a"}', '{"uuid": 1, "Lat": 1.0, "Lon": "2", "Base": "a"}',
+             '{"uuid": 1, "Lat": "1", "Lon": "2", "Base": "a "}', '{"Lat": "1"}', '{"uuid": 1, "Lat": null, "Lon": 2, "Base": "a"}']
+    rows = [(None, t.encode(), "t", 0, i, datetime(2026, 4, 1), 0) for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, SCHEMAS["ride_messages"]).repartition(3).write.parquet(str(tmp_path / "in"))
+    got = stream_jobs.follow_corrections(spark, MessageSource.folder(str(tmp_path / "in")), str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    assert [(r.offset, str(r.Lat), r.Base, str(r.old_Lat), r.old_Base) for r in got.orderBy("offset").collect()] == [
+        (1, "None", "a", "1.0", "a"), (2, "nan", "a", "None", "a"), (4, "1.0", "a ", "nan", "a")]

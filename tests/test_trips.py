@@ -5,8 +5,9 @@ import struct
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.operators import cluster, ordering, trips as trip_ops
+from tessera.operators import cluster, demand, ordering, trips as trip_ops
 from tessera.plans import trips
+from tests.oracle import duck
 
 
 def _murmur3_32(data: bytes, seed: int = 42) -> int:
@@ -262,3 +263,30 @@ def test_exact_sample_edges(spark):
     assert len(got) == 35 and sum(1 for r in got if r.v == "x") <= 40
     again = ordering.exact_sample(df.repartition(7), 0.35, 2).collect()
     assert sorted(r.v for r in got) == sorted(r.v for r in again)
+
+
+def test_demand_forecast(spark, data_root, small_dir):
+    for folder in (small_dir, f"{data_root}/sf0.1"):
+        got = trips.forecast_trip_demand(spark, folder).toPandas()
+        con = duck(folder)
+        past = con.sql(f"""WITH p AS (SELECT base, ts, CAST(ts AS DATE) AS day FROM ({trips.PARSE_TRIP_TIMES_SQL}) WHERE ts IS NOT NULL),
+            l AS (SELECT min(day) AS first, max(day) - 6 AS split FROM p)
+            SELECT base, hour(ts) AS h, count(*) / (any_value(split) - any_value(first)) AS plain FROM p, l WHERE day < split GROUP BY ALL""").df()
+        real = con.sql(f"""SELECT base, date_trunc('hour', ts) AS hour, count(*) AS n FROM ({trips.PARSE_TRIP_TIMES_SQL})
+            WHERE ts IS NOT NULL GROUP BY ALL""").df()
+        assert len(got) == 168 * got.base.nunique() == 168 * past.base.nunique() and not got.duplicated(["base", "hour"]).any()
+        both = got.assign(h=got.hour.dt.hour).merge(past, "left", ["base", "h"]).merge(real, "left", ["base", "hour"]).fillna(0)
+        assert (both.trips == both.n).all() and (both.forecast >= 0).all()
+        error, plain = ((both[c] - both.trips).pow(2).sum() for c in ("forecast", "plain"))
+        print("squared errors", error, plain)
+        assert error <= 1.1 * plain
+
+
+def test_demand_learns_weekdays(spark):
+    # Invented pickups: twice as many on every seventh day, none at night.
+    rows = [("b", (day * 24 + hour) * 3600) for day in range(100, 135) for hour in (8, 9) for _ in range(20 if day % 7 == 0 else 10)]
+    timed = spark.createDataFrame(rows + [(None, 5), ("b", None)], "base string, epoch_s long")
+    got = demand.forecast_demand(demand.hourly_trips(timed)).collect()
+    assert len(got) == 168 and max(abs(r.trips - r.forecast) for r in got) < 1e-6
+    assert demand.forecast_demand(demand.hourly_trips(timed.limit(0))).count() == 0
+    assert demand.forecast_demand(demand.hourly_trips(timed.limit(20))).count() == 0
