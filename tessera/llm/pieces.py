@@ -141,13 +141,11 @@ def encode_pieces(docs: DataFrame, model: bytes, text: str = "text") -> F.Column
     @F.arrow_udf("ids array<int>, decoded string")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = PieceCodec(model)  # one for each task, so that what it keeps goes with the task
-        for texts in batches:
-            done = [pa.array([], kind)]
-            for some in codec.encode_texts(texts):
-                done.append(pa.array([{
-                    "ids": np.array(",".join([p[1] for p in parts]).split(",") if parts else [], np.int32),
-                    "decoded": b"".join([p[2] for p in parts])[1:].decode("utf-8", "replace")} for parts in some], kind))
-            yield pa.concat_arrays(done)
+        for some in chain.from_iterable(map(codec.encode_texts, batches)):
+            # Handed over in small arrays, so that neither side holds the pieces of a whole batch.
+            yield pa.array([{
+                "ids": np.fromstring(",".join([p[1] for p in parts]), np.int32, sep=","),
+                "decoded": b"".join([p[2] for p in parts])[1:].decode("utf-8", "replace")} for parts in some], kind)
 
     return encode(docs[text])
 
