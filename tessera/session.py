@@ -70,3 +70,10 @@ def delete_at_exit(spark: SparkSession, path: str) -> None:
     context = spark.sparkContext
     folder = context._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(context._jsc.hadoopConfiguration()).deleteOnExit(folder)
+
+
+def delete_now(spark: SparkSession, path: str) -> None:
+    """Delete ``path``, a folder that this application wrote and no longer needs."""
+    context = spark.sparkContext
+    folder = context._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)

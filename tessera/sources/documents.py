@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.session import delete_at_exit, new_run_dir
+from tessera.session import delete_now, new_run_dir
 
 #: Parts of a table. All updates of one table must agree on it.
 PARTS = 32
@@ -47,11 +47,19 @@ def fill_documents(docs: DataFrame, path: str, schema: str, key: str) -> None:
     _with_part(docs, schema, key).repartition(_PART).write.mode("overwrite").partitionBy(_PART).parquet(path)
 
 
-def replace_documents(docs: DataFrame, path: str, schema: str, key: str) -> None:
+def create_documents(spark: SparkSession, path: str, schema: str) -> None:
+    """Make an empty table at ``path`` unless there is one; a folder that holds other data is refused."""
+    if _is_other_data(spark, path):
+        raise ValueError(f"{path} holds other data than stored documents")
+    spark.createDataFrame([], f"{schema}, {_PART} int").write.mode("ignore").partitionBy(_PART).parquet(path)
+
+
+def replace_documents(docs: DataFrame, path: str, schema: str, key: str, order: tuple[str, ...] = ()) -> None:
     """Store ``docs`` in the table at ``path``: each replaces the one with its ``key`` as a whole, or is added.
 
-    ``docs`` have each key once. The changed parts are written beside the table first and take the place of
-    the old ones when complete, so storing the same documents again changes nothing.
+    ``docs`` have each key once. With ``order``, a stored document that is greater in these columns stays.
+    The changed parts are written beside the table first and take the place of the old ones when complete,
+    so storing the same documents again changes nothing. If that last step fails, the parts beside remain.
     """
     spark = docs.sparkSession
     new = _with_part(docs, schema, key)
@@ -59,12 +67,15 @@ def replace_documents(docs: DataFrame, path: str, schema: str, key: str) -> None
     if not parts:
         return
     old = spark.read.schema(f"{schema}, {_PART} int").parquet(path).where(F.col(_PART).isin(parts))
-    merged = old.join(new.select(key), key, "left_anti").select(*new.columns).unionByName(new)
+    if order:
+        merged = newest(old.unionByName(new), key, *order)
+    else:
+        merged = old.join(new.select(key), key, "left_anti").select(*new.columns).unionByName(new)
     beside = new_run_dir(spark, "changed-documents")
     merged.write.partitionBy(_PART).parquet(beside)
-    delete_at_exit(spark, beside)
     (spark.read.schema(f"{schema}, {_PART} int").parquet(beside).repartition(_PART)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(_PART).parquet(path))
+    delete_now(spark, beside)
 
 
 def newest(docs: DataFrame, key: str, *order: str | Column) -> DataFrame:

@@ -3,7 +3,7 @@ index as documents.
 
 Every query keeps its progress in a checkpoint folder. File sinks commit each micro-batch
 through their metadata log, so a stopped and restarted query neither loses nor repeats
-output. Documents are appended as they come, and reading them picks the newest of each uuid.
+output. Documents are kept in a table that holds the newest of each uuid.
 """
 
 from __future__ import annotations
@@ -14,9 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import trips
+from tessera.sources.documents import create_documents, newest, read_documents, replace_documents
 from tessera.sources.messages import MessageSink, MessageSource
 
 TRIGGER = "5 seconds"
+#: Stored documents of the stream, with their place in the topic.
+INDEXED_FIELDS = f"{trips.DOCUMENT_FIELDS}, prediction int, partition int, offset bigint"
 
 
 def message_texts(stream: DataFrame) -> DataFrame:
@@ -113,24 +116,26 @@ def sink_messages(spark: SparkSession, sink: MessageSink) -> DataFrame:
                           F.col("value").cast("string").alias("value"))
 
 
-def newest_documents(docs: DataFrame) -> DataFrame:
-    """One document per uuid: that of the highest offset, then partition.
+def index_trip_stream(spark: SparkSession, source: MessageSource, model_path: str,
+                      output: str, checkpoint: str) -> DataFrame:
+    """Keep the newest scored document of each uuid in the table at ``output``; returns the table.
 
-    Corrections carry the time of the original, so only their offset tells that they are newer.
+    The newest is that of the highest offset, then partition: corrections carry the time of the original,
+    so only their offset tells that they are newer. Each batch takes all messages that wait and rewrites the
+    parts of the table that hold its trips, so reading never goes through replaced documents. A batch that
+    runs again after a failure changes nothing.
     """
-    newest = docs.groupBy("uuid").agg(F.max_by(F.struct(*docs.columns), F.struct("offset", "partition")).alias("doc"))
-    return newest.select("doc.*")
+    model = PipelineModel.load(model_path)
+    docs = stream_documents(scored_trips(source.read_stream(spark), model)).where(F.col("uuid").isNotNull())
+    create_documents(spark, output, INDEXED_FIELDS)
 
+    def store(batch: DataFrame, _: int) -> None:
+        latest = newest(batch, "uuid", "offset", "partition").persist()
+        replace_documents(latest, output, INDEXED_FIELDS, "uuid", ("offset", "partition"))
+        latest.unpersist()
 
-def index_trip_stream(spark: SparkSession, source: MessageSource, model_path: str,
-                      output: str, checkpoint: str) -> DataFrame:
-    """Append the scored documents of the stream to ``output``; returns the newest per uuid."""
-    model = PipelineModel.load(model_path)
-    docs = stream_documents(scored_trips(source.read_stream(spark), model)) \
-        .where(F.col("uuid").isNotNull())
-    run_to_end(docs.writeStream.format("parquet").option("path", output)
-               .option("checkpointLocation", checkpoint))
-    return newest_documents(spark.read.parquet(output))
+    run_to_end(docs.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint), processing_time=None)
+    return read_documents(spark, output, INDEXED_FIELDS)
 
 
 def hourly_demand(spark: SparkSession, source: MessageSource, output: str, checkpoint: str) -> DataFrame:

@@ -189,6 +189,7 @@ def test_newest_document_survives_late_delivery(spark, tmp_path):
         spark.createDataFrame([row], SCHEMAS["ride_messages"]).coalesce(1).write.parquet(str(tmp_path / "in" / f"b={i}"))
         docs = stream_jobs.index_trip_stream(spark, source, model, str(tmp_path / "out"), str(tmp_path / "ckpt"))
     assert [(r.uuid, r.lat) for r in docs.collect()] == [(7, 5.0)]
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 1  # replaced documents are gone from the files
 
 
 def test_stream_scores_with_trained_model(spark, small_dir, tmp_path):
