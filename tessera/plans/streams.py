@@ -25,8 +25,9 @@ MESSAGE_TABLE = "ride_messages.parquet"
 
 
 def message_source(data_dir: str) -> MessageSource:
-    """The message table of a data folder as a stream source."""
-    return MessageSource.folder(data_dir, glob=MESSAGE_TABLE)
+    """The message table of a data folder, one file or a folder of files, as a stream source."""
+    # As a pattern, since a stream takes a plain path only for a folder.
+    return MessageSource.folder(f"{data_dir}/{{{MESSAGE_TABLE}}}")
 
 
 def default_model(spark: SparkSession) -> str:

@@ -8,9 +8,8 @@ output. Documents are kept in a table that holds the newest of each uuid.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import trips
@@ -77,13 +76,18 @@ def run_to_end(writer, processing_time: str | None = TRIGGER):
     return query
 
 
+def _stored(stream: DataFrame, output: str) -> DataFrame:
+    """What ``stream`` has written to ``output``; without rows if no message has come yet."""
+    return stream.sparkSession.read.schema(stream.schema).parquet(output)
+
+
 def read_message_stream(spark: SparkSession, source: MessageSource, output: str,
                         checkpoint: str) -> DataFrame:
     """Drain ``source`` into a Parquet folder of (partition, offset, timestamp, text)."""
     texts = message_texts(source.read_stream(spark))
     run_to_end(texts.writeStream.format("parquet").option("path", output)
                .option("checkpointLocation", checkpoint), processing_time=None)
-    return spark.read.parquet(output)
+    return _stored(texts, output)
 
 
 def score_trip_stream(spark: SparkSession, source: MessageSource, model_path: str,
@@ -93,7 +97,7 @@ def score_trip_stream(spark: SparkSession, source: MessageSource, model_path: st
     scored = scored_trips(source.read_stream(spark), model)
     run_to_end(scored.writeStream.format("parquet").option("path", output)
                .option("checkpointLocation", checkpoint))
-    return spark.read.parquet(output)
+    return _stored(scored, output)
 
 
 def republish_scored_trips(spark: SparkSession, source: MessageSource, model_path: str,
@@ -106,11 +110,7 @@ def republish_scored_trips(spark: SparkSession, source: MessageSource, model_pat
         return republished(scored_trips(source.read(spark), model)).withColumns(
             {c: F.col(c).cast("string") for c in ("key", "value")})
     run_to_end(sink.write_stream(out, checkpoint))
-    return sink_messages(spark, sink)
-
-
-def sink_messages(spark: SparkSession, sink: MessageSink) -> DataFrame:
-    written = spark.read.format(sink.format).load(sink.path)
+    written = _stored(out, sink.path)
     return written.select("source_partition", "source_offset",
                           F.col("key").cast("string").alias("key"),
                           F.col("value").cast("string").alias("value"))
@@ -150,56 +150,26 @@ def hourly_demand(spark: SparkSession, source: MessageSource, output: str, check
     used = used.select(hour.alias("hour"), F.col("Base").alias("base"), "uuid")
     run_to_end(used.writeStream.format("parquet").option("path", output)
                .option("checkpointLocation", checkpoint), processing_time=None)
-    return spark.read.parquet(output).groupBy("hour", "base").agg(F.count_distinct("uuid").alias("trips"))
-
-
-_VALUES = "Lat double, Lon double, Base string"
-
-
-def _new_values(key: tuple, batches, state):
-    """Values that a trip has not had before, each with those it had until then; ``state`` holds all it has had."""
-    first = {}
-    for batch in batches:
-        for offset, values in zip(batch["offset"], batch["values"]):
-            first[values] = min(offset, first.get(values, offset))
-    seen = list(state.get[0]) if state.exists else []
-    new = sorted((offset, values) for values, offset in first.items() if values not in seen)
-    if new:
-        history = seen + [values for _, values in new]
-        state.update((history,))
-        before = [None, *history][len(seen):-1]
-        rows = [(*key, offset, values, old) for (offset, values), old in zip(new, before) if old is not None]
-        yield pd.DataFrame(rows, columns=["topic", "partition", "uuid", "offset", "values", "old"])
+    return _stored(used, output).groupBy("hour", "base").agg(F.count_distinct("uuid").alias("trips"))
 
 
 def follow_corrections(spark: SparkSession, source: MessageSource, output: str, checkpoint: str) -> DataFrame:
-    """Append every correction of a trip to ``output``: its place in the topic, new values and old ones.
+    """Append the place and values of each trip message to ``output``; returns every correction of a trip: its
+    place in the topic, new values and old ones.
 
     A message corrects its trip (topic, partition and uuid) if the trip never had its coordinates and base
-    before; any other is a replay and ignored. All values of a trip are kept as state, on disk, for good,
-    because a replay may come at any time. Messages must arrive in the order of their offsets, as a topic
-    delivers them; within a batch any order will do.
+    before; any other is a replay and ignored. Both are told apart on reading, so a replay or an earlier
+    message may come at any time, and no state is held in memory between batches.
     """
+    trip, values = ["topic", "partition", "uuid"], ["Lat", "Lon", "Base"]
     decoded = trips.decode_messages(source.read_stream(spark), "topic").where("uuid is not null")
-    # Text keeps nulls and NaN apart; adding zero makes -0.0 equal to 0.0.
-    values = F.to_json(F.struct((F.col("Lat") + F.lit(0.0)).alias("Lat"), (F.col("Lon") + F.lit(0.0)).alias("Lon"), "Base"))
-    found = (decoded.select("topic", "partition", "uuid", "offset", values.alias("values"))
-             .groupBy("topic", "partition", "uuid").applyInPandasWithState(
-                 _new_values, "topic string, partition int, uuid bigint, offset bigint, values string, old string",
-                 "history array<string>", "append", "NoTimeout"))
-    new, old = F.from_json("values", _VALUES), F.from_json("old", _VALUES)
-    corrections = found.select(
-        "topic", "partition", "offset", "uuid", *[new[c].alias(c) for c in ("Lat", "Lon", "Base")],
-        *[old[c].alias(f"old_{c}") for c in ("Lat", "Lon", "Base")])
-    store = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(store)
-    spark.conf.set(store, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    try:
-        run_to_end(corrections.writeStream.format("parquet").option("path", output)
-                   .option("checkpointLocation", checkpoint), processing_time=None)
-    finally:
-        spark.conf.set(store, before)
-    return spark.read.schema(corrections.schema).parquet(output)
+    decoded = decoded.select(*trip, "offset", *values)
+    run_to_end(decoded.writeStream.format("parquet").option("path", output)
+               .option("checkpointLocation", checkpoint), processing_time=None)
+    first = _stored(decoded, output).groupBy(*trip, *values).agg(F.min("offset").alias("offset"))
+    order = Window.partitionBy(*trip).orderBy("offset")
+    changes = first.withColumns({"change": F.row_number().over(order), **{f"old_{c}": F.lag(c).over(order) for c in values}})
+    return changes.where("change > 1").select("topic", "partition", "offset", "uuid", *values, *[f"old_{c}" for c in values])
 
 
 def monitor_stream(scored: DataFrame, interval: str = TRIGGER, num_rows: int = 20):
@@ -226,8 +196,8 @@ def stream_to_views(spark: SparkSession, source: MessageSource, raw_view: str,
                    .option("checkpointLocation", f"{root}/_checkpoints/{name}"),
                    processing_time=None)
     out = []
-    for name in (raw_view, decoded_view):
-        view = spark.read.parquet(f"{root}/{name}")
+    for name, df in ((raw_view, stream), (decoded_view, decoded)):
+        view = _stored(df, f"{root}/{name}")
         view.createOrReplaceTempView(name)
         out.append(view)
     return out[0], out[1]

@@ -260,3 +260,17 @@ def test_corrections_of_one_trip(spark, tmp_path):
     got = stream_jobs.follow_corrections(spark, MessageSource.folder(str(tmp_path / "in")), str(tmp_path / "out"), str(tmp_path / "ckpt"))
     assert [(r.offset, str(r.Lat), r.Base, str(r.old_Lat), r.old_Base) for r in got.orderBy("offset").collect()] == [
         (1, "None", "a", "1.0", "a"), (2, "nan", "a", "None", "a"), (4, "1.0", "a ", "nan", "a")]
+
+
+def _in_parts(spark, data_dir, folder):
+    """A copy of the trip tables whose messages are a folder of files."""
+    _messages(spark, data_dir).repartition(3).write.parquet(f"{folder}/ride_messages.parquet")
+    os.symlink(f"{data_dir}/ride_pickups.parquet", f"{folder}/ride_pickups.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", [
+    "query_trip_stream_views", "index_trip_stream", "follow_trip_corrections"])
+def test_messages_stored_in_several_files(spark, small_dir, tmp_path, name):
+    got = getattr(streams, name)(spark, _in_parts(spark, small_dir, tmp_path))
+    assert_same(got, duck(small_dir), getattr(streams, f"{name.upper()}_SQL"))
