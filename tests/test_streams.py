@@ -274,3 +274,9 @@ def _in_parts(spark, data_dir, folder):
 def test_messages_stored_in_several_files(spark, small_dir, tmp_path, name):
     got = getattr(streams, name)(spark, _in_parts(spark, small_dir, tmp_path))
     assert_same(got, duck(small_dir), getattr(streams, f"{name.upper()}_SQL"))
+
+
+def test_trained_model_scores_messages_in_several_files(spark, small_dir, tmp_path):
+    scored = streams.score_stream_with_trained_model(spark, _in_parts(spark, small_dir, tmp_path))
+    decoded = trip_ops.decode_messages(_messages(spark, small_dir)).where("Lat + Lon is not null and Base is not null")
+    assert scored.count() == decoded.count() > 0
