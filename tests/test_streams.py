@@ -270,7 +270,7 @@ def _in_parts(spark, data_dir, folder):
 
 
 @pytest.mark.parametrize("name", [
-    "query_trip_stream_views", "index_trip_stream", "follow_trip_corrections", "read_message_stream", "score_trip_stream", "republish_scored_trips"])
+    "query_trip_stream_views", "index_trip_stream", "follow_trip_corrections", "read_message_stream", "stream_hourly_demand", "score_trip_stream", "republish_scored_trips"])
 def test_messages_stored_in_several_files(spark, small_dir, tmp_path, name):
     got = getattr(streams, name)(spark, _in_parts(spark, small_dir, tmp_path))
     assert_same(got, duck(small_dir), getattr(streams, f"{name.upper()}_SQL"))
