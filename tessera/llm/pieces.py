@@ -1,8 +1,8 @@
 """Encoding to and decoding from the pieces of a merge-type (BPE) SentencePiece vocabulary.
 
 A text is cut before each run of spaces and between letters and other characters; no piece reaches
-across such a cut, so equal segments are encoded once per task. Within a segment an agenda holds the adjacent symbol pairs that
-form a piece, best score first, then leftmost, and merges them until none is left. The
+across such a cut, so equal segments are encoded once per task. Within a segment the adjacent symbol pairs that form a piece are
+merged, best score first, then leftmost, until none is left; in long segments an agenda holds them in this order. The
 SentencePiece library encodes every new segment of an Arrow batch too, and must agree.
 """
 
@@ -64,6 +64,27 @@ class PieceCodec:
     def merge(self, segment: str) -> list[int]:
         """Piece ids of one segment, by merging its best adjacent pair again and again."""
         symbols = list(segment.replace(" ", SPACE))
+        merged = self._merged_by_scan(symbols) if len(symbols) <= _LONGEST_KEPT else self._merged_by_agenda(symbols)
+        out = []
+        for s in merged:
+            out += [self.ids[s]] if s in self.ids else [self.bytes[b] for b in s.encode()]
+        return out
+
+    def _merged_by_scan(self, symbols: list[str]) -> list[str]:
+        """The same as with an agenda, with less bookkeeping: all pairs' scores are looked through for each merge."""
+        score, none = self.scores.get, float("-inf")
+        pairs = [score(a + b, none) for a, b in zip(symbols, symbols[1:])]
+        while pairs and (best := max(pairs)) > none:
+            i = pairs.index(best)
+            symbols[i] += symbols[i + 1]
+            del symbols[i + 1], pairs[i]
+            if i:
+                pairs[i - 1] = score(symbols[i - 1] + symbols[i], none)
+            if i < len(pairs):
+                pairs[i] = score(symbols[i] + symbols[i + 1], none)
+        return symbols
+
+    def _merged_by_agenda(self, symbols: list[str]) -> list[str]:
         before, after = list(range(-1, len(symbols) - 1)), list(range(1, len(symbols) + 1))
         end, scores = len(symbols), self.scores
         agenda = [(-scores[pair], i, pair) for i in range(end - 1)
@@ -82,10 +103,7 @@ class PieceCodec:
                     heappush(agenda, (-scores[new], left, new))
             if before[left] >= 0 and (new := symbols[before[left]] + pair) in scores:
                 heappush(agenda, (-scores[new], before[left], new))
-        out = []
-        for s in filter(None, symbols):
-            out += [self.ids[s]] if s in self.ids else [self.bytes[b] for b in s.encode()]
-        return out
+        return list(filter(None, symbols))
 
     def learn(self, segments: list[str]) -> None:
         """Encode new segments and compare them with the library."""

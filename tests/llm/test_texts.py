@@ -133,6 +133,16 @@ def test_pieces_match_the_library():
         assert codec.decode(ids) == library.decode(ids)
 
 
+def test_short_and_long_segments_merge_alike():
+    """Both ways to find the best pair give the same pieces; letters drawn at random, with repeated pairs."""
+    codec = pieces.PieceCodec(pieces.default_model())
+    for size in (0, 1, 2, 9, 64, 65, 300):
+        for letters in ("a", "ab", "etaoinshrdlu"):
+            text = "".join(RANDOM.choice(list(letters), size))
+            assert codec._merged_by_scan(list(text)) == codec._merged_by_agenda(list(text))
+            assert codec.encode(text) == codec.library.encode(text)
+
+
 def test_empty_tables_and_missing_labels(spark, docs):
     """Without rows or labels, models still score; texts without letters have no language."""
     empty = docs.limit(0)
