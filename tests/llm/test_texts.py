@@ -143,6 +143,14 @@ def test_short_and_long_segments_merge_alike():
             assert codec.encode(text) == codec.library.encode(text)
 
 
+def test_many_segments_are_merged_together():
+    """Texts drawn at random, with characters that are no piece and words of all lengths in one batch."""
+    codec = pieces.PieceCodec(pieces.default_model())
+    letters = list("etaoinshrdlu" * 3 + "  .,\n\x00é日😀\u0378")
+    texts = ["".join(RANDOM.choice(letters, size)) for size in RANDOM.integers(0, 400, 300)] + [None, "", "a" * 70]
+    assert codec.encode_batch(texts) == [codec.library.encode(text or "") for text in texts]
+
+
 def test_empty_tables_and_missing_labels(spark, docs):
     """Without rows or labels, models still score; texts without letters have no language."""
     empty = docs.limit(0)
