@@ -82,10 +82,15 @@ class _Tree(HTMLParser):
         self.root: list = ["html"]
         self.open, self.text, self.tags = [_Element("html", self.root)], [], Counter()
 
+    def updatepos(self, i: int, j: int) -> int:
+        """Line numbers aren't needed, so none are counted."""
+        return j
+
     def flush(self) -> None:
-        if text := " ".join("".join(self.text).split()):
-            self.open[-1].node.append(text)
-        self.text = []
+        if self.text:
+            if text := " ".join("".join(self.text).split()):
+                self.open[-1].node.append(text)
+            self.text = []
 
     def pop(self, ended: bool = True) -> None:
         """End the last element. One that is left out but has no end tag ends before its first content."""
@@ -150,6 +155,9 @@ def _reference_tree(tree: str | None) -> list:
     return json.loads(tree) if tree else ["html"]
 
 
+_written = json.JSONEncoder(ensure_ascii=False, check_circular=False).encode
+
+
 def _label(node) -> str:
     return "" if isinstance(node, str) else node[0]
 
@@ -160,7 +168,9 @@ def _matching(a: list, b: list) -> list[tuple[int, int]]:
     Equal children that occur once are paired first, those between them by their tags: from the start, from the
     end, then each with the next of its tag. The work grows with the size of a page and not with its square.
     """
-    names = [[json.dumps(x) for x in side[1:]] for side in (a, b)]
+    if len(a) == len(b) == 2:
+        return _matching_tags(a, b, 1, 1, 2, 2)
+    names = [[x if isinstance(x, str) else (_written(x),) for x in side[1:]] for side in (a, b)]
     once = [{n for n, times in Counter(side).items() if times == 1} for side in names]
     place = {n: j for j, n in enumerate(names[1], 1) if n in once[1]}
     equal = [(i, place[n]) for i, n in enumerate(names[0], 1) if n in once[0] and n in place]
@@ -249,7 +259,7 @@ def typical_page(trees: list[list]) -> int:
 def _parsed_pages(pages: pa.Array) -> pa.Array:
     """Trees as JSON, and the tag paths of those with text."""
     trees = [page_tree(p.as_py()) for p in pages]
-    return pa.array([{"tree": json.dumps(t, ensure_ascii=False), "paths": tag_paths(t) if _texts(t) else None} for t in trees],
+    return pa.array([{"tree": _written(t), "paths": tag_paths(t) if _texts(t) else None} for t in trees],
                     pa.struct([("tree", pa.string()), ("paths", pa.list_(pa.int64()))]))
 
 

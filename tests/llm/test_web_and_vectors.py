@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import json
 from datetime import datetime
 
 import numpy as np
 import pytest
 
+from tessera.llm import page_text
 from tessera.llm.near_vectors import near_vectors
 from tessera.llm.page_text import _texts, aligned_texts, page_texts, page_tree
 from tessera.llm.revisits import resolve_revisits
@@ -118,3 +120,13 @@ def test_revisits(spark):
     got = {r.record_id: r for r in resolve_revisits(table).collect()}
     assert {k: r.outcome for k, r in got.items()} == {"b": "missing", "c": "resolved", "d": "changed", "e": "missing"}
     assert got["c"].response_id == "a" and got["c"].headers == {"etag": "W/1", "server": "s", "date": "new"}
+
+
+def test_alignment_writes_nested_pages_once(monkeypatch):
+    """However deep a page's text is nested, comparing its blocks doesn't write it out again at each level."""
+    written, write = [], json.JSONEncoder.encode
+    monkeypatch.setattr(json.JSONEncoder, "encode", lambda self, tree: written.append(write(self, tree)) or written[-1])
+    monkeypatch.setattr(page_text, "_written", json.JSONEncoder().encode, raising=False)
+    page, other = (page_tree("<div>" * 40 + f"<p>{text}</p><p>end</p>") for text in ("word " * 200, "other"))
+    assert aligned_texts(page, other) == [(("word " * 200).strip(), 0, False), ("end", 1, True)]
+    assert sum(map(len, written)) < 2 * len("word " * 200)
