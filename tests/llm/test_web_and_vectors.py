@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from tessera.llm import page_text
-from tessera.llm.near_vectors import near_vectors
+from tessera.llm.near_vectors import Regions, near_vectors
 from tessera.llm.page_text import _texts, aligned_texts, page_texts, page_tree
 from tessera.llm.revisits import resolve_revisits
 
@@ -35,6 +35,36 @@ def test_near_vectors(spark):
     assert sorted([tuple(r)[:3] for r in got], key=str) == sorted(expected, key=str)
 
 
+def test_vectors_in_regions(spark):
+    """Tables divided into regions keep the links within regions and across their borders."""
+    random = np.random.default_rng(6)
+    base = random.standard_normal((900, 24))
+    near = base[:500] + 0.2 * random.standard_normal((500, 24))
+    x = np.vstack([base, near, base[7] + 0.05 * random.standard_normal((60, 24)), base[:9]])
+    units = x / np.linalg.norm(x, axis=1, keepdims=True)
+    linked = units @ units.T >= 0.95
+    first = np.arange(len(x))
+    while (least := np.where(linked, first, len(x)).min(axis=1)).tolist() != first.tolist():
+        first = least
+    rows = [*enumerate(x.tolist()), (5000, [1.0, 2.0]), (5001, [2.0, 4.0])]
+    got = near_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), shard_rows=100,
+                       whole_rows=100).orderBy("vec_id").collect()
+    assert [tuple(r)[1:3] for r in got[-2:]] == [(1, 5000), (1, 5000)]
+    found = sum(r.n_links for r in got[:-2])
+    assert 0.995 * (linked.sum() - len(x)) <= found <= linked.sum() - len(x)
+    assert np.mean([r.component_id == f for r, f in zip(got, first)]) >= 0.99
+
+
+def test_vectors_visit_few_regions():
+    """However many regions there are, a vector is sent to a few."""
+    random = np.random.default_rng(7)
+    x = random.standard_normal((6000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    row, region = Regions(x, 0.95, 100, 0).visits(x)
+    assert sorted(set(row)) == list(range(6000)) and set(region) <= set(range(100))
+    assert len(row) < 8 * 6000
+
+
 def test_page_texts(spark):
     """Invented pages of one host: a constant notice is template, whatever its markup."""
     page = ("<html><head><title>t{0}</title></head><body><nav>menu {0}</nav><div>Read our house rules</div><article><h1>Title {0}"
