op3_benchmark_decontamination: hash word windows as rows

Symptom: Looking for benchmark passages took 752 JVM CPU seconds per GB of documents, nearly all of it in the stage that hashes word windows.
Evidence: The windows were built and hashed inside lambda functions over arrays, which Spark interprets one element at a time, and then exploded for the join.
Fix: Each window becomes a row first; cutting out its words and hashing them is then compiled together with the join. Windows, hashes and results are the same, and a text's windows are no longer held in memory all at once.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 931 -> 353 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 48 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 8024 -> 1895 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 118 -> 34 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 0.6 GB of input CPU 427 -> 219 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 20 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -31,26 +31,22 @@ def word_codes(text: Column) -> Column:
     return F.transform(split_words(lower), lambda w: F.xxhash64(w))
 
 
-def _windows(codes: Column, length: int) -> Column:
-    """All runs of ``length`` words as structs (``at``, ``length``, ``code``, ``check``)."""
-    starts = F.when(F.size(codes) >= length, F.sequence(F.lit(1), F.size(codes) - (length - 1)))
+def _windows(texts: DataFrame) -> DataFrame:
+    """All runs of ``length`` words: ``codes`` gives way to ``at``, a run's first word, ``code`` and ``check``.
 
-    def window(at: Column) -> Column:
-        run = F.slice(codes, at, length)
-        return F.struct((at - 1).alias("at"), F.lit(length).alias("length"),
-                        F.xxhash64(run).alias("code"), F.hash(run).alias("check"))
-
-    return F.coalesce(F.transform(starts, window), F.array().cast("array<struct<at:int,length:int,code:bigint,check:int>>"))
+    Each run is a row before it is hashed, so that Spark compiles the hashing together with the join.
+    """
+    starts = F.when(F.size("codes") >= F.col("length"), F.sequence(F.lit(0), F.size("codes") - F.col("length")))
+    run = F.slice("codes", F.col("at") + 1, F.col("length"))
+    return (texts.withColumn("at", F.explode(starts))
+            .withColumns({"code": F.xxhash64(run), "check": F.hash(run)}).drop("codes"))
 
 
 def _benchmark_windows(items: DataFrame) -> DataFrame:
     """Distinct windows of all items, each with the ids of the items that hold it."""
     codes = items.select("item_id", word_codes(F.col("text")).alias("codes")).where("size(codes) > 0")
-    windows = F.concat(_windows(F.col("codes"), WINDOW),
-                       *[F.filter(_windows(F.col("codes"), n), lambda w: F.size("codes") == w["length"])
-                         for n in range(1, WINDOW)])
-    return (codes.select("item_id", F.explode(windows).alias("w"))
-            .groupBy("w.length", "w.code", "w.check").agg(F.collect_set("item_id").alias("items")))
+    return (_windows(codes.withColumn("length", F.least(F.size("codes"), F.lit(WINDOW))))
+            .groupBy("length", "code", "check").agg(F.collect_set("item_id").alias("items")))
 
 
 def passage_hits(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -62,9 +58,8 @@ def passage_hits(docs: DataFrame, items: DataFrame) -> DataFrame:
     known = _benchmark_windows(items)
     lengths = sorted(r[0] for r in known.select("length").distinct().collect())
     codes = docs.select("doc_id", F.xxhash64("text").alias("version"), word_codes(F.col("text")).alias("codes"))
-    windows = [_windows(F.col("codes"), n) for n in lengths or [WINDOW]]
-    found = (codes.select("doc_id", "version", F.explode(F.concat(*windows)).alias("w"))
-             .select("doc_id", "version", "w.*").join(known, ["length", "code", "check"]))
+    lengths = F.array(*map(F.lit, lengths or [WINDOW]))
+    found = _windows(codes.withColumn("length", F.explode(lengths))).join(known, ["length", "code", "check"])
     inside = F.flatten(F.transform(F.collect_set(F.struct("at", "length")),
                                    lambda w: F.sequence(w["at"], w["at"] + w["length"] - 1)))
     return found.groupBy("doc_id", "version").agg(

@@ -122,6 +122,14 @@ def test_contamination(spark, docs, rows):
     assert not contamination.contamination(cut, table).where("contaminated").count()
 
 
+def test_windows_are_hashed_as_rows(spark, docs, capsys):
+    """Spark interprets the lambda functions of arrays, while it compiles what it does with rows."""
+    items = spark.createDataFrame([(1, "one"), (2, words(30))], "item_id bigint, text string")
+    contamination.passage_hits(docs, items).explain()
+    plan = capsys.readouterr().out
+    assert "xxhash64(slice(" in plan and "lambdafunction(struct(" not in plan
+
+
 def test_pieces_match_the_library():
     model = pieces.default_model()
     codec, library = pieces.PieceCodec(model), sentencepiece.SentencePieceProcessor(model_proto=model)
