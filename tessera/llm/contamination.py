op3_benchmark_decontamination: match words by a plain list of ranges

Symptom: After windows were hashed as rows, cutting texts into words was the main cost: 483 JVM CPU seconds per GB of documents were left.
Evidence: Words were matched by a negated character set. Counting the words of 32 MB of text took 21 to 25 CPU seconds with it and 2 to 4 with the same set written as a list of ranges.
Fix: The set is now that list, lower-case letters first. It matches the same characters, so the words are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 931 -> 353 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 48 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 8024 -> 1895 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 118 -> 34 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 0.6 GB of input CPU 427 -> 219 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 20 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -17,8 +17,9 @@ from tessera.llm.components import row_code, with_marks
 from tessera.sources.tables import table_path
 
 WINDOW = 10
-#: Runs of ASCII letters and digits and of all characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: Runs of ASCII letters and digits and of all characters beyond ASCII. Java matches this list of ranges
+#: several times as fast as the same set written as a negation.
+WORD = r"[a-z0-9A-Z\x{80}-\x{10FFFF}]+"
 
 
 def split_words(text: Column) -> Column:

@@ -122,6 +122,15 @@ def test_contamination(spark, docs, rows):
     assert not contamination.contamination(cut, table).where("contaminated").count()
 
 
+def test_words_are_runs_of_letters_digits_and_all_beyond_ascii(spark):
+    """Every ASCII character and the ends of the longer encodings, alone between two letters; the set is a list of ranges."""
+    signs = [*map(chr, range(128)), "\x80", "é", "\u07ff", "\u0800", "\ud7ff", "\ue000", "\uffff", "\U00010000", "\U0010ffff"]
+    table = spark.createDataFrame([(c, f"a{c}b") for c in signs], "sign string, text string")
+    found = {r.sign: r.words for r in table.select("sign", contamination.split_words(table.text).alias("words")).collect()}
+    assert found == {c: [f"a{c}b"] if c > "\x7f" or c.isalnum() else ["a", "b"] for c in signs}
+    assert "^" not in contamination.WORD
+
+
 def test_windows_are_hashed_as_rows(spark, docs, capsys):
     """Spark interprets the lambda functions of arrays, while it compiles what it does with rows."""
     items = spark.createDataFrame([(1, "one"), (2, words(30))], "item_id bigint, text string")
