op4_toxicity: spend less Python time on each word

Symptom: Voting on and scoring texts took 477 Python CPU seconds per GB of documents, of 646 CPU seconds in all.
Evidence: Over 3.9 million words, summing the terms' values took 4.0 CPU seconds, most of it for words not seen before: five terms were built and looked up for each, though hardly any word has one. Cutting the ASCII texts among them into words by a pattern took 1.4 seconds.
Fix: Terms are only looked up for words whose first letters begin a known term. ASCII texts are split at spaces after all other signs have become spaces; other texts keep the pattern. Words, votes and scores are the same.
Effect: at 0.6 GB of input CPU 535 -> 377 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3590 -> 2082 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 49 -> 28 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 261 -> 199 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -28,13 +28,18 @@ from tessera.sources.tables import table_path
 
 THRESHOLD = 0.7
 _WORD = re.compile(r"[^\W\d_]+")
+#: Makes a space of each ASCII character that is no letter.
+_SPACES = {i: " " for i in range(128) if not chr(i).isalpha()}
 _STEMS = (4, 5, 6, 7)
 #: A text is suspect to a lexicon when this share of its words is in it.
 _RATE = 0.01
 
 
 def words(text: str | None) -> list[str]:
-    return _WORD.findall(text.lower()) if text else []
+    """Runs of letters, in lower case. Splitting at spaces is faster than the pattern, but only ASCII allows it."""
+    if not text:
+        return []
+    return text.lower().translate(_SPACES).split() if text.isascii() else _WORD.findall(text.lower())
 
 
 def word_terms(word: str) -> list[str]:
@@ -53,16 +58,21 @@ def term_shares(text: str | None) -> dict[str, float]:
 
 
 class WordValues(dict):
-    """Sum over a word's terms of their values, kept for words seen before."""
+    """Sum over a word's terms of their values, kept for words seen before.
+
+    Terms are only looked up for words that begin like one of them, which few words do.
+    """
 
     def __init__(self, values: dict[str, float]):
         super().__init__()
         self.values_of_terms = values
+        self.beginnings = {t[:_STEMS[0]] for t in values}
 
     def __missing__(self, word: str) -> float:
         if len(self) > 500_000:
             self.clear()
-        value = self[word] = sum(self.values_of_terms.get(t, 0) for t in word_terms(word))
+        known = word[:_STEMS[0]] in self.beginnings
+        value = self[word] = sum(self.values_of_terms.get(t, 0) for t in word_terms(word)) if known else 0
         return value
 
     def __reduce__(self):

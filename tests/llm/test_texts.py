@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import pickle
 import re
 from collections import defaultdict
 from hashlib import sha256
@@ -215,6 +216,27 @@ def test_short_junk_is_judged_like_long_junk():
         assert FOR not in votes(clean)
 
 
+def test_words_of_ascii_and_other_texts():
+    signs = "".join(map(chr, range(128)))
+    for text in (None, "", " \n", signs, "One,two_three 4four\x1cFIVE", signs + "é", "ÉTÉ été² “Tést” a\u3000b ½ Σ ΑΣ İ"):
+        assert toxicity.words(text) == re.findall(r"[^\W\d_]+", (text or "").lower())
+
+
+def test_terms_are_looked_up_for_words_that_begin_like_one():
+    class Terms(dict):
+        asked = 0
+
+        def get(self, *args):
+            self.asked += 1
+            return super().get(*args)
+
+    terms = Terms({"ab": 1, "badly": 2, "badl-": 4, "badly-": 8, "worstof-": 16})
+    values = toxicity.WordValues(terms)
+    assert [values[w] for w in ("good", "a", "abc", "bad", "work", "été")] == [0] * 6 and not terms.asked
+    assert [values[w] for w in ("ab", "badly", "badlyy", "badl", "worstof", "worstoff")] == [1, 6, 12, 0, 0, 16]
+    assert pickle.loads(pickle.dumps(toxicity.WordValues({"badl-": 4})))["badly"] == 4
+
+
 def test_very_long_texts(spark):
     """Texts of 100,000 repeated lines and hit words take seconds, and lose only these."""
     lines = "\n".join(f"line {i}\n" for i in range(50_000))
